@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import kpis
+from tripyard.operators import kpis, reports
 from tripyard.plans.inputs import TripTables
 
 
@@ -53,3 +53,110 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = TripTables(spark, folder)
     fact = t.fact()
     return kpis.table_counts({"fact_trips": fact, "daily_kpis": kpis.daily_kpis(fact, t.clock())})
+
+
+def _daily(t: TripTables) -> DataFrame:
+    return kpis.daily_kpis(t.fact(), t.clock())
+
+
+def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.headline_metrics(TripTables(spark, folder).fact())
+
+
+def daily_p99(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_p99(TripTables(spark, folder).fact())
+
+
+def daily_p99_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_p99_approx(TripTables(spark, folder).fact())
+
+
+def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_trend(_daily(TripTables(spark, folder)))
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_mix(TripTables(spark, folder).fact())
+
+
+def top_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_companies(TripTables(spark, folder).fact())
+
+
+def company_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.company_concentration(TripTables(spark, folder).fact())
+
+
+def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.company_scorecard(TripTables(spark, folder).fact())
+
+
+def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hour_profile(TripTables(spark, folder).fact())
+
+
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekday_profile(_daily(TripTables(spark, folder)))
+
+
+def top_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_zones(kpis.zone_kpis(TripTables(spark, folder).fact()))
+
+
+def zone_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.zone_ticket(kpis.zone_kpis(TripTables(spark, folder).fact()))
+
+
+def geo_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.geo_demand(TripTables(spark, folder).fact())
+
+
+def premium_trips(spark: SparkSession, folder: str) -> DataFrame:
+    fact = TripTables(spark, folder).fact()
+    return reports.premium_trips(fact, reports.daily_p99(fact))
+
+
+def premium_summary(spark: SparkSession, folder: str) -> DataFrame:
+    fact = TripTables(spark, folder).fact()
+    return reports.premium_summary(fact, reports.daily_p99(fact))
+
+
+def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.month_over_month(_daily(TripTables(spark, folder)))
+
+
+def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.week_over_week(_daily(TripTables(spark, folder)))
+
+
+def weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekday_hour_demand(TripTables(spark, folder).fact())
+
+
+def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.zone_flows(TripTables(spark, folder).fact())
+
+
+def company_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.company_monthly_share(TripTables(spark, folder).fact())
+
+
+def tip_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tip_behaviour(TripTables(spark, folder).fact())
+
+
+def company_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.company_daily_kpis(TripTables(spark, folder).fact())
+
+
+def revenue_components(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_components(TripTables(spark, folder).fact())
+
+
+def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = TripTables(spark, folder)
+    fact = t.fact()
+    return reports.kpi_reconciliation(
+        kpis.daily_kpis(fact, t.clock()), kpis.hourly_kpis(fact), kpis.payment_kpis(fact),
+        kpis.zone_kpis(fact), fact,
+    )
