@@ -80,3 +80,10 @@ def stage_records(
     typed = type_records(keyed, keep=order)
     staged = with_audit(latest_per_key(typed, order), load_ts)
     return staged, set_aside(records)
+
+
+def stage_lines(parsed: DataFrame, load_ts: Column, order: Sequence[str] = schemas.LINE_ORDER) -> DataFrame:
+    """Staging rows from parsed archive lines: valid, keyed lines, the latest per trip id winning."""
+    keyed = parsed.where(F.col("valid") & has_key(F.col("trip_id")))
+    typed = type_records(keyed, keep=order)
+    return with_audit(latest_per_key(typed, order), load_ts)

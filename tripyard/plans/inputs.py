@@ -12,8 +12,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.coercion import wall_clock
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import merge, staging
+from tripyard.sources.json_lines import parse_lines
 from tripyard.sources.tables import read_table
 
 TRIP_DATASET = "m7tq-4rcz"  # dataset whose landed pages are trip_records
@@ -59,3 +61,26 @@ class TripTables:
 
     def fact(self) -> DataFrame:
         return fact_ops.build_fact(self.merged())
+
+    def archive_clock(self) -> Column:
+        """Replay clock of the archive: the newest run's since_date, at midnight."""
+        return self.lines.select(F.max("since_date").cast("date").cast("timestamp_ntz")).scalar()
+
+    def parsed_lines(self) -> DataFrame:
+        return parse_lines(self.lines)
+
+    def staged_lines(self) -> DataFrame:
+        return staging.stage_lines(self.parsed_lines(), self.archive_clock())
+
+    def record_starts(self) -> DataFrame:
+        """Distinct landed records with their typed start as `start`."""
+        recs = staging.distinct_records(self.records)
+        return recs.withColumn("start", wall_clock(F.col("trip_start_timestamp")))
+
+    def line_starts(self) -> DataFrame:
+        """Valid archive lines with their typed start as `start`."""
+        parsed = self.parsed_lines().where(F.col("valid"))
+        return parsed.withColumn("start", wall_clock(F.col("trip_start_timestamp")))
+
+    def dataset_starts(self) -> dict[str, DataFrame]:
+        return {TRIP_DATASET: self.record_starts(), ARCHIVE_DATASET: self.line_starts()}

@@ -7,10 +7,16 @@ They compose the operators in `tripyard.operators` over the landed pages
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripyard.operators import kpis, reports
-from tripyard.plans.inputs import TripTables
+from tripyard import schemas
+from tripyard.functions.coercion import typed_field
+from tripyard.functions.fingerprint import source_hash
+from tripyard.operators import kpis, merge, paging, quality, reports, staging
+from tripyard.operators import state as state_ops
+from tripyard.plans.inputs import TRIP_DATASET, TripTables
+from tripyard.sources.json_lines import quarantine_reason
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,3 +166,178 @@ def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         kpis.daily_kpis(fact, t.clock()), kpis.hourly_kpis(fact), kpis.payment_kpis(fact),
         kpis.zone_kpis(fact), fact,
     )
+
+
+# Ingestion state and incremental selection.
+
+NEW_DATASETS = ["m7tq-4rcz", "vx2e-9kbn", "p5rt-0new"]
+OVERLAP = "INTERVAL 24 HOURS"
+
+
+def register_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The state table after registering the known dataset ids."""
+    return state_ops.register(TripTables(spark, folder).state, NEW_DATASETS)
+
+
+def source_max_probe(spark: SparkSession, folder: str) -> DataFrame:
+    return state_ops.source_max(TripTables(spark, folder).dataset_starts())
+
+
+def bootstrap_window(spark: SparkSession, folder: str) -> DataFrame:
+    t = TripTables(spark, folder)
+    bounds = state_ops.start_bounds(t.state, state_ops.source_max(t.dataset_starts()))
+    return bounds.select("dataset", "start_bound", "from_watermark")
+
+
+def _slice(t: TripTables, lower: Column) -> DataFrame:
+    starts = t.record_starts()
+    return starts.where(F.col("start") > lower).select(
+        "page_id", "row_in_page", "run_id", "trip_id", F.col("start").alias("trip_start_timestamp")
+    )
+
+
+def incremental_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed records starting strictly after the committed watermark."""
+    t = TripTables(spark, folder)
+    return _slice(t, state_ops.watermark_of(t.state, TRIP_DATASET))
+
+
+def overlap_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """As incremental_slice, re-reading 24 hours before the watermark."""
+    t = TripTables(spark, folder)
+    return _slice(t, state_ops.watermark_of(t.state, TRIP_DATASET) - F.expr(OVERLAP))
+
+
+def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """The state after committing the strict incremental slice."""
+    t = TripTables(spark, folder)
+    batch = incremental_slice(spark, folder).select(F.col("trip_start_timestamp").alias("start"))
+    return state_ops.advance(t.state, TRIP_DATASET, batch, t.clock())
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: records fetched after the last commit that start at or before the watermark."""
+    t = TripTables(spark, folder)
+    row = t.state.where(F.col("dataset") == TRIP_DATASET)
+    wm = row.select(F.max("last_watermark_ts")).scalar()
+    committed = row.select(F.max("last_run_at")).scalar()
+    late = t.record_starts().where(
+        (F.col("fetched_at") > committed) & F.col("start").isNotNull() & (F.col("start") <= wm)
+    )
+    return late.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.count_distinct("trip_id").alias("late_trips"),
+        F.min("start").alias("oldest_start"),
+        F.max("start").alias("newest_start"),
+    )
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    t = TripTables(spark, folder)
+    return merge.insert_if_absent(t.snapshot, t.staged(), t.clock())
+
+
+def upsert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = TripTables(spark, folder)
+    return merge.merge_outcomes(t.snapshot, t.records)
+
+
+def ingestion_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset: bound, newest source start, records pending after the bound and the lag."""
+    t = TripTables(spark, folder)
+    starts = t.dataset_starts()
+    maxima = state_ops.source_max(starts)
+    bounds = state_ops.start_bounds(t.state, maxima, strict=False)
+    pending = None
+    for dataset, rows in starts.items():
+        one = rows.where(F.col("start").isNotNull()).select(F.lit(dataset).alias("dataset"), "start")
+        pending = one if pending is None else pending.unionByName(one)
+    counted = (
+        pending.join(F.broadcast(bounds.select("dataset", "start_bound")), "dataset")
+        .where(F.col("start") > F.col("start_bound"))
+        .groupBy("dataset").agg(F.count(F.lit(1)).alias("pending_records"))
+    )
+    out = bounds.join(counted, "dataset", "left")
+    lag = F.floor(quality.seconds_between(F.col("start_bound"), F.col("max_start")) / 60).cast("long")
+    return out.select(
+        "dataset", "start_bound", F.col("max_start").alias("source_max"),
+        F.coalesce(F.col("pending_records"), F.lit(0)).cast("long").alias("pending_records"),
+        lag.alias("lag_minutes"),
+    )
+
+
+# Typing and quality of landed records.
+
+
+def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid archive lines reduced to the 18 source fields as text."""
+    parsed = TripTables(spark, folder).parsed_lines()
+    return parsed.where(F.col("valid")).select("line_id", *schemas.SOURCE_FIELDS)
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    recs = staging.distinct_records(TripTables(spark, folder).records)
+    return recs.select(*schemas.RECORD_KEY, *[typed_field(f).alias(f) for f in schemas.TIME_FIELDS])
+
+
+def coerce_numerics(spark: SparkSession, folder: str) -> DataFrame:
+    recs = staging.distinct_records(TripTables(spark, folder).records)
+    return recs.select(*schemas.RECORD_KEY, *[typed_field(f).alias(f) for f in schemas.NUMERIC_FIELDS])
+
+
+def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Content fingerprint of every staged trip."""
+    return TripTables(spark, folder).staged().select("trip_id", source_hash().alias("source_hash"))
+
+
+def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.violations(TripTables(spark, folder).records)
+
+
+def json_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed staging rows from the JSON-lines archive."""
+    return TripTables(spark, folder).staged_lines()
+
+
+def json_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines that cannot be staged, with the reason."""
+    parsed = TripTables(spark, folder).parsed_lines()
+    reason = quarantine_reason(parsed)
+    return parsed.where(reason.isNotNull()).select("line_id", "run_id", reason.alias("reason"))
+
+
+def trip_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.trip_versions(TripTables(spark, folder).records)
+
+
+def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(TripTables(spark, folder).records)
+
+
+def extra_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    t = TripTables(spark, folder)
+    return quality.extra_fields(t.records, t.lines)
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_variants(TripTables(spark, folder).records)
+
+
+def repeated_landings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_landings(TripTables(spark, folder).records)
+
+
+def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.arrival_delay(TripTables(spark, folder).records)
+
+
+def approx_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_distinct_trips(TripTables(spark, folder).records)
+
+
+PAGE_OFFSET, PAGE_LIMIT = 1000, 10000
+
+
+def ordered_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged trips at positions offset+1 .. offset+limit of (start, trip_id) order."""
+    return paging.page(TripTables(spark, folder).staged(), PAGE_OFFSET, PAGE_LIMIT)
