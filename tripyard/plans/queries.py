@@ -15,7 +15,9 @@ from tripyard.functions.coercion import typed_field
 from tripyard.functions.fingerprint import source_hash
 from tripyard.operators import kpis, merge, paging, quality, reports, staging
 from tripyard.operators import state as state_ops
-from tripyard.plans.inputs import TRIP_DATASET, TripTables
+from tripyard.plans import jobs
+from tripyard.plans.inputs import ARCHIVE_DATASET, TRIP_DATASET, TripTables
+from tripyard.session import fresh_dir
 from tripyard.sources.json_lines import quarantine_reason
 
 
@@ -341,3 +343,35 @@ PAGE_OFFSET, PAGE_LIMIT = 1000, 10000
 def ordered_page(spark: SparkSession, folder: str) -> DataFrame:
     """Staged trips at positions offset+1 .. offset+limit of (start, trip_id) order."""
     return paging.page(TripTables(spark, folder).staged(), PAGE_OFFSET, PAGE_LIMIT)
+
+
+# Jobs that write tables: each run keeps its tables in a new folder under the
+# session's shared checkpoint folder and returns what it wrote, read back.
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of the landed pages into the stored staging, then the watermark commit."""
+    t = TripTables(spark, folder)
+    tables = jobs.Tables(fresh_dir(spark, "incremental_load"))
+    return jobs.incremental_load(
+        spark, t.records, tables, TRIP_DATASET, t.clock(), initial_staging=t.snapshot, initial_state=t.state
+    )
+
+
+def initial_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the never-loaded archive dataset into empty staging."""
+    t = TripTables(spark, folder)
+    tables = jobs.Tables(fresh_dir(spark, "initial_backfill"))
+    return jobs.initial_backfill(spark, t.lines, tables, ARCHIVE_DATASET, t.archive_clock(), initial_state=t.state)
+
+
+def rebuild_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the fact and KPI tables from merged staging; row count per table."""
+    t = TripTables(spark, folder)
+    return jobs.rebuild_analytics(spark, t.merged(), fresh_dir(spark, "rebuild_analytics"), t.clock())
+
+
+def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed record as one JSON line in a folder per run; lines per run."""
+    t = TripTables(spark, folder)
+    return jobs.raw_landing(spark, t.records, fresh_dir(spark, "raw_landing"))
