@@ -28,14 +28,16 @@ def positions(
     groups: Sequence[str] = (),
     name: str = "position",
     weight: str | None = None,
+    combine: str = "sum",
 ) -> DataFrame:
     """Add `name`, the 1-based position of each row in `order` within its group.
 
     Also adds `group_rows` (rows of the group). With `weight`, also adds
-    `running_weight` (sum of `weight` over rows up to and including this one)
-    and `group_weight`. The order should be total (end with a unique column)
-    for positions to be deterministic.
+    `running_weight` (the `combine` of `weight`, "sum" or "max", over rows up to
+    and including this one) and `group_weight` (over the whole group). The order
+    should be total (end with a unique column) for positions to be deterministic.
     """
+    agg = {"sum": F.sum, "max": F.max}[combine]
     keys = _cols(list(groups)) + _cols(order)
     ranked = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
@@ -50,8 +52,8 @@ def positions(
         in_part = Window.partitionBy("_pid", *groups).orderBy("_loc").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        ranked = ranked.withColumn("_wrun", F.sum(weight).over(in_part))
-        aggs.append(F.sum(weight).alias("_w"))
+        ranked = ranked.withColumn("_wrun", agg(weight).over(in_part))
+        aggs.append(agg(weight).alias("_w"))
     stats = ranked.groupBy("_pid", *groups).agg(*aggs)
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
@@ -63,16 +65,18 @@ def positions(
     )
     keep = ["_pid", *groups, "_before", "_first", "group_rows"]
     if weight:
+        before = agg("_w").over(earlier)
         stats = stats.withColumns(
             {
-                "_wbefore": F.coalesce(F.sum("_w").over(earlier), F.lit(0)),
-                "group_weight": F.sum("_w").over(whole),
+                "_wbefore": F.coalesce(before, F.lit(0)) if combine == "sum" else before,
+                "group_weight": agg("_w").over(whole),
             }
         )
         keep += ["_wbefore", "group_weight"]
     out = ranked.join(F.broadcast(stats.select(*keep)), ["_pid", *groups])
     out = out.withColumn(name, (F.col("_before") + F.col("_loc") - F.col("_first") + 1).cast("long"))
     if weight:
-        out = out.withColumn("running_weight", F.col("_wbefore") + F.col("_wrun"))
+        run = F.col("_wbefore") + F.col("_wrun") if combine == "sum" else F.greatest("_wbefore", "_wrun")
+        out = out.withColumn("running_weight", run)
     drop = ["_mid", "_pid", "_loc", "_before", "_first", "_wrun", "_wbefore"]
     return out.drop(*[c for c in drop if c in out.columns])

@@ -18,6 +18,8 @@ from tripyard.operators import state as state_ops
 from tripyard.plans import jobs
 from tripyard.plans.inputs import ARCHIVE_DATASET, TRIP_DATASET, TripTables
 from tripyard.session import fresh_dir
+from tripyard.streaming import monitors, staging_stream
+from tripyard.streaming.sources import table_stream
 from tripyard.sources.json_lines import quarantine_reason
 
 
@@ -375,3 +377,55 @@ def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record as one JSON line in a folder per run; lines per run."""
     t = TripTables(spark, folder)
     return jobs.raw_landing(spark, t.records, fresh_dir(spark, "raw_landing"))
+
+
+# Streaming jobs: each drains the landed table as a stream (trigger availableNow)
+# with its progress in a checkpoint under the shared folder, then returns the
+# table it maintains.
+
+
+def _stream_root(spark: SparkSession, purpose: str) -> tuple[jobs.Tables, str]:
+    root = fresh_dir(spark, purpose)
+    return jobs.Tables(root), f"{root}/_checkpoint"
+
+
+def streaming_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging kept current from the stream of landed pages, starting from the stored staging."""
+    t = TripTables(spark, folder)
+    tables, ck = _stream_root(spark, "streaming_load")
+    stream = table_stream(spark, folder, "trip_records.parquet")
+    staging_stream.stream_records_into_staging(spark, stream, tables, ck, initial_staging=t.snapshot)
+    return jobs.current(spark, tables.staging, t.snapshot, schemas.STAGING_SCHEMA)
+
+
+def streaming_json_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging kept current from the stream of archive lines; bad lines are quarantined."""
+    t = TripTables(spark, folder)
+    tables, ck = _stream_root(spark, "streaming_json_load")
+    stream = table_stream(spark, folder, "trip_lines.parquet")
+    staging_stream.stream_lines_into_staging(spark, stream, tables, ck, t.archive_clock())
+    return jobs.current(spark, tables.staging, None, schemas.STAGING_SCHEMA)
+
+
+def streaming_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs kept current while landed pages stream in."""
+    t = TripTables(spark, folder)
+    tables, ck = _stream_root(spark, "streaming_daily_kpis")
+    stream = table_stream(spark, folder, "trip_records.parquet")
+    staging_stream.stream_daily_kpis(spark, stream, tables, ck, t.snapshot, t.clock())
+    return jobs.current(spark, tables.path("daily_kpis"), None, None)
+
+
+def streaming_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run landing quality from the stream of landed pages."""
+    root = fresh_dir(spark, "streaming_run_monitor")
+    monitors.monitor_runs(table_stream(spark, folder, "trip_records.parquet"), root, f"{root}/_checkpoint")
+    return monitors.run_summary(spark, root)
+
+
+def streaming_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """The high-water mark of typed starts, run by run, from the stream of landed pages."""
+    root = fresh_dir(spark, "streaming_watermark")
+    monitors.track_watermark(table_stream(spark, folder, "trip_records.parquet"), f"{root}/per_run",
+                             f"{root}/_checkpoint")
+    return monitors.watermark_history(spark, f"{root}/per_run")
