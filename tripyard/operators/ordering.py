@@ -73,7 +73,14 @@ def positions(
             }
         )
         keep += ["_wbefore", "group_weight"]
-    out = ranked.join(F.broadcast(stats.select(*keep)), ["_pid", *groups])
+    # Group keys may be NULL, so they are matched null-safely.
+    renamed = stats.select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(keep)])
+    cond = ranked["_pid"] == renamed["_s0"]
+    for i, g in enumerate(groups, start=1):
+        cond = cond & ranked[g].eqNullSafe(renamed[f"_s{i}"])
+    extra = {keep[i]: F.col(f"_s{i}") for i in range(len(groups) + 1, len(keep))}
+    out = ranked.join(F.broadcast(renamed), cond).withColumns(extra)
+    out = out.drop(*[f"_s{i}" for i in range(len(keep))])
     out = out.withColumn(name, (F.col("_before") + F.col("_loc") - F.col("_first") + 1).cast("long"))
     if weight:
         run = F.col("_wbefore") + F.col("_wrun") if combine == "sum" else F.greatest("_wbefore", "_wrun")
