@@ -17,8 +17,6 @@ TIMESTAMP_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]"
     r"(:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-# The zone part, which is dropped so the wall-clock time is kept.
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -27,22 +25,35 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def without_zone(c: Column) -> Column:
+    """Text of a shape-checked date-time without its 'Z' or +HH:mm / -HH:mm suffix."""
+    n = F.length(c)
+    offset = F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":")
+    return (
+        F.when(c.endswith("Z"), c.substr(F.lit(1), n - 1))
+        .when(offset, c.substr(F.lit(1), n - 6))
+        .otherwise(c)
+    )
+
+
 def wall_clock(text: str | Column) -> Column:
     """Strict ISO date-time text to timestamp_ntz; the offset is dropped, not applied.
 
     Impossible dates (Feb 30) and loose forms ('2026-3-5 8:15', a bare year) give NULL.
     """
     c = _col(text)
-    return F.when(
-        c.rlike(TIMESTAMP_SHAPE),
-        F.regexp_replace(c, ZONE_SUFFIX, "").try_cast("timestamp_ntz"),
-    )
+    return F.when(c.rlike(TIMESTAMP_SHAPE), without_zone(c).try_cast("timestamp_ntz"))
 
 
 def whole_int(text: str | Column) -> Column:
-    """Numeric text with a whole value inside int range to int ('12.0' and '1e3' pass)."""
-    d = _col(text).try_cast("decimal(38,18)")
-    return F.when((d == F.floor(d)) & d.between(INT_MIN, INT_MAX), d.cast("int"))
+    """Numeric text with a whole value inside int range to int ('12.0' and '1e3' pass).
+
+    Plain integer text takes the direct cast; other forms go through an exact decimal.
+    """
+    c = _col(text)
+    d = c.try_cast("decimal(38,18)")
+    slow = F.when((d == F.floor(d)) & d.between(INT_MIN, INT_MAX), d.cast("int"))
+    return F.coalesce(c.try_cast("int"), slow)
 
 
 def exact_decimal(text: str | Column, precision: int, scale: int) -> Column:

@@ -3,7 +3,8 @@
 A window ordered over a whole table (or a whole day) runs in a single task. Here
 the rows are range-partitioned and sorted by the order, each partition numbers
 its rows locally, and a small table of per-partition counts turns local numbers
-into global ones. That table has at most one row per (partition, group), because
+into global ones. The numbered rows are checkpointed (to the session's
+checkpoint folder), so the counts and the final rows come from one sort. That table has at most one row per (partition, group), because
 groups are leading sort keys and so occupy contiguous ranges: its size is bounded
 by the partition count plus the group count, which is why it is broadcast.
 """
@@ -47,6 +48,8 @@ def positions(
             "_loc": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         }
     )
+    # Both the per-partition counts and the numbered rows read this once-sorted copy.
+    ranked = ranked.checkpoint(eager=True)
     aggs = [F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_first")]
     if weight:
         in_part = Window.partitionBy("_pid", *groups).orderBy("_loc").rowsBetween(

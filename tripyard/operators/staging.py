@@ -39,14 +39,15 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row that is greatest in `order` wins whole.
 
-    Done as one aggregate of max(struct(order..., fields...)) so the partial
-    aggregate before the shuffle already collapses repeats of a hot key.
+    One aggregate of max_by(values, order): the partial aggregate before the
+    shuffle already collapses repeats of a hot key, so no task receives more
+    than one candidate per key from each input partition. `order` should end
+    with a column that tells apart rows that are not exact copies.
     `fields` are the output columns and may include order columns.
     """
-    ranked = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    values = [F.col(f) for f in fields if f != key]
-    winner = F.max(F.struct(*ranked, *values))
-    return rows.groupBy(key).agg(winner.alias("_w")).select(
+    values = F.struct(*[F.col(f) for f in fields if f != key])
+    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    return rows.groupBy(key).agg(F.max_by(values, ranked).alias("_w")).select(
         *[F.col(key) if f == key else F.col(f"_w.{f}").alias(f) for f in fields]
     )
 

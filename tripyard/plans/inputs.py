@@ -12,10 +12,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard import schemas
 from tripyard.functions.coercion import wall_clock
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import merge, staging
 from tripyard.sources.json_lines import parse_lines
+from tripyard.session import fresh_dir
+from tripyard.sinks import snapshots
 from tripyard.sources.tables import read_table
 
 TRIP_DATASET = "m7tq-4rcz"  # dataset whose landed pages are trip_records
@@ -62,6 +65,17 @@ class TripTables:
     def fact(self) -> DataFrame:
         return fact_ops.build_fact(self.merged())
 
+    @cached_property
+    def stored_fact(self) -> DataFrame:
+        """The fact written once to the shared folder (partitioned by trip_date) and read back.
+
+        Reports that read the fact more than once use this, as they would the
+        stored fact table, so the merge behind it runs once instead of per branch.
+        """
+        root = fresh_dir(self.spark, "fact_trips")
+        folder = snapshots.write(self.fact(), root, 1, ["trip_date"])
+        return self.spark.read.parquet(folder).select(*schemas.FACT_COLUMNS)
+
     def archive_clock(self) -> Column:
         """Replay clock of the archive: the newest run's since_date, at midnight."""
         return self.lines.select(F.max("since_date").cast("date").cast("timestamp_ntz")).scalar()

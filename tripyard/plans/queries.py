@@ -61,12 +61,13 @@ def ntile_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = TripTables(spark, folder)
-    fact = t.fact()
+    fact = t.stored_fact
     return kpis.table_counts({"fact_trips": fact, "daily_kpis": kpis.daily_kpis(fact, t.clock())})
 
 
 def _daily(t: TripTables) -> DataFrame:
-    return kpis.daily_kpis(t.fact(), t.clock())
+    """Daily KPIs for reports that read them more than once: over the stored fact."""
+    return kpis.daily_kpis(t.stored_fact, t.clock())
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_p99(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_p99(TripTables(spark, folder).fact())
+    return reports.daily_p99(TripTables(spark, folder).stored_fact)
 
 
 def daily_p99_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,7 @@ def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_mix(TripTables(spark, folder).fact())
+    return reports.payment_mix(TripTables(spark, folder).stored_fact)
 
 
 def top_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,8 @@ def hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_profile(_daily(TripTables(spark, folder)))
+    t = TripTables(spark, folder)
+    return reports.weekday_profile(kpis.daily_kpis(t.fact(), t.clock()))
 
 
 def top_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,12 +124,12 @@ def geo_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_trips(spark: SparkSession, folder: str) -> DataFrame:
-    fact = TripTables(spark, folder).fact()
+    fact = TripTables(spark, folder).stored_fact
     return reports.premium_trips(fact, reports.daily_p99(fact))
 
 
 def premium_summary(spark: SparkSession, folder: str) -> DataFrame:
-    fact = TripTables(spark, folder).fact()
+    fact = TripTables(spark, folder).stored_fact
     return reports.premium_summary(fact, reports.daily_p99(fact))
 
 
@@ -140,7 +142,7 @@ def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_hour_demand(TripTables(spark, folder).fact())
+    return reports.weekday_hour_demand(TripTables(spark, folder).stored_fact)
 
 
 def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +150,7 @@ def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.company_monthly_share(TripTables(spark, folder).fact())
+    return reports.company_monthly_share(TripTables(spark, folder).stored_fact)
 
 
 def tip_behaviour(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +167,7 @@ def revenue_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = TripTables(spark, folder)
-    fact = t.fact()
+    fact = t.stored_fact
     return reports.kpi_reconciliation(
         kpis.daily_kpis(fact, t.clock()), kpis.hourly_kpis(fact), kpis.payment_kpis(fact),
         kpis.zone_kpis(fact), fact,
