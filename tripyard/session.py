@@ -58,3 +58,42 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/tripyard/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `tripyard` importable in Python workers: zip it into the shared folder and add it.
+
+    Clusters usually ship it with `--py-files`; this covers sessions that did not.
+    """
+    import io
+    import os
+    import zipfile
+
+    import tripyard
+
+    if spark.conf.get("tripyard.shipped", "false") == "true":
+        return
+    base = os.path.dirname(os.path.dirname(os.path.abspath(tripyard.__file__)))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(os.path.join(base, "tripyard")):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    path = f"{fresh_dir(spark, 'package')}/tripyard.zip"
+    write_bytes(spark, path, buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("tripyard.shipped", "true")
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through the cluster file system (works for any shared folder URI)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
