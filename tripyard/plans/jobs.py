@@ -91,7 +91,8 @@ def incremental_load(
     Returns the staging as written.
     """
     state = state_ops.register(current(spark, tables.state, initial_state, schemas.STATE_SCHEMA), [dataset])
-    typed = staging.distinct_records(records).withColumn("_start", wall_clock(F.col("trip_start_timestamp")))
+    # Copies stored twice are identical, so the merge collapses them; no de-duplication shuffle here.
+    typed = records.withColumn("_start", wall_clock(F.col("trip_start_timestamp")))
     bound = resolve_bound(state, dataset, typed.select(F.col("_start").alias("start")))
     lower = F.lit(bound).cast("timestamp_ntz")
     if overlap:
