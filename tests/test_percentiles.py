@@ -67,3 +67,31 @@ def test_ntile_matches_sql_ntile(spark):
     exp = spark.sql("SELECT trip_id, ntile(100) OVER (PARTITION BY trip_date ORDER BY trip_total, trip_id) AS b "
                     "FROM ntile_input WHERE trip_total IS NOT NULL").collect()
     assert got == {r.trip_id: r.b for r in exp}
+
+
+def test_exact_percentile_by_any_grouping(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["x", "y", None]), D(f"{rnd.randint(-100, 900) / 10:.2f}") if rnd.random() > 0.1 else None)
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "grp string, trip_total decimal(10,2)")
+    got = {r.grp: (r.totals, r.p90) for r in reports.exact_percentile(df, ["grp"], percent=90, name="p90").collect()}
+    for g in ["x", "y", None]:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        assert got[g] == (len(vals), vals[math.ceil(0.9 * len(vals)) - 1])
+    whole = reports.exact_percentile(df, [], percent=50, name="median").first()
+    vals = sorted(v for _, v in rows if v is not None)
+    assert whole.median == vals[math.ceil(0.5 * len(vals)) - 1]
+
+
+def test_metrics_for_any_grouping_reconcile_with_headline(spark, data_root):
+    from tripyard.plans.inputs import TripTables
+
+    fact = TripTables(spark, f"{data_root}/sf0.001").fact()
+    by_hour = reports.metrics(fact, ["trip_hour"])
+    total = by_hour.agg(F.sum("trips").alias("t"), F.sum("revenue_total").alias("r")).first()
+    head = reports.headline_metrics(fact).first()
+    assert total.t == head.trips and total.r == head.revenue_total
+    overall = reports.metrics(fact).first()
+    assert overall.weighted_speed_mph == head.weighted_speed_mph and overall.tip_rate == head.tip_rate

@@ -134,3 +134,33 @@ def test_schema_evolution_adds_only_missing_columns(spark, tmp_path, data_root):
     n = len(snapshots.committed(spark, root))
     jobs.ensure_fact_schema(spark, root)
     assert len(snapshots.committed(spark, root)) == n
+
+
+def test_set_up_tables_is_idempotent(spark, tmp_path):
+    t = jobs.Tables(str(tmp_path / "setup"))
+    first = jobs.set_up_tables(spark, t)
+    again = jobs.set_up_tables(spark, t)
+    assert first == again
+    assert snapshots.read(spark, t.staging).schema.names == schemas.STAGING_COLUMNS
+
+
+def test_upsert_job_keeps_previous_snapshot_readable(spark, tmp_path):
+    t = jobs.Tables(str(tmp_path / "up"))
+    recs = records(spark, LANDED)
+    written, sent = jobs.upsert_job(spark, recs, t, F.lit(dt.datetime(2024, 1, 6)),
+                                    initial_staging=spark.createDataFrame([], schemas.STAGING_SCHEMA))
+    assert sent == 4 and written.count() == 3
+    # A merge that fails while writing leaves the committed snapshot in place.
+    bad = recs.withColumn("trip_total", F.raise_error(F.lit("write failed")))
+    with pytest.raises(Exception):
+        jobs.upsert_job(spark, bad, t, F.lit(dt.datetime(2024, 1, 7)))
+    assert sorted(tuple(r) for r in snapshots.read(spark, t.staging).collect()) == sorted(
+        tuple(r) for r in written.collect())
+
+
+def test_staging_can_carry_fingerprints(spark):
+    from tripyard.operators import staging
+
+    staged, _ = staging.stage_records(records(spark, LANDED), F.lit(dt.datetime(2024, 1, 6)), fill_hash=True)
+    hashes = [r.source_hash for r in staged.collect()]
+    assert all(h is not None and len(h) == 32 for h in hashes)

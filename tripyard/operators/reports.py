@@ -29,6 +29,39 @@ def _weighted_speed(miles: str = "_miles", secs: str = "_secs") -> Column:
     return ratio(F.col(miles) * F.lit(3600), F.col(secs), 4, num_scale=3)
 
 
+def metrics(fact: DataFrame, by: list[str | Column] | None = None) -> DataFrame:
+    """Headline measures for any grouping of fact rows.
+
+    trips, revenue_total, revenue_per_trip, tips_total, tip_rate,
+    avg_trip_minutes, avg_speed_mph (mean of trip speeds), weighted_speed_mph
+    (miles over hours) and revenue_per_mile.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in (by or [])]
+    g = fact.groupBy(*keys).agg(
+        trips(),
+        F.sum("trip_total").alias("_rev"),
+        F.sum("tips").alias("_tips"),
+        F.sum("trip_seconds").alias("_secs"),
+        F.count("trip_seconds").alias("_n_secs"),
+        F.sum("trip_miles").alias("_miles"),
+        F.sum("speed_mph").alias("_speed"),
+        F.count("speed_mph").alias("_n_speed"),
+    )
+    names = [c for c in g.columns if not c.startswith("_") and c != "trips"]
+    return g.select(
+        *names,
+        "trips",
+        F.col("_rev").cast(MONEY).alias("revenue_total"),
+        _ticket().alias("revenue_per_trip"),
+        F.col("_tips").cast(MONEY).alias("tips_total"),
+        share(F.col("_tips"), F.col("_rev")).alias("tip_rate"),
+        ratio(F.col("_secs"), F.col("_n_secs") * 60, 4).alias("avg_trip_minutes"),
+        mean(F.col("_speed"), F.col("_n_speed"), 4, value_scale=3).alias("avg_speed_mph"),
+        _weighted_speed().alias("weighted_speed_mph"),
+        ratio(F.col("_rev"), F.col("_miles"), 4, num_scale=2, den_scale=3).alias("revenue_per_mile"),
+    )
+
+
 def headline_metrics(fact: DataFrame) -> DataFrame:
     """One row over all trips: revenue, trips, ticket, tips, tip rate, minutes, speed, revenue per mile."""
     g = fact.agg(
@@ -51,24 +84,35 @@ def headline_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_p99(fact: DataFrame) -> DataFrame:
-    """The true 99th percentile of each day's totals: the ceil(0.99 n)-th smallest.
+def exact_percentile(
+    fact: DataFrame, by: list[str], value: str = "trip_total", percent: int = PERCENT, name: str = "p99_exact"
+) -> DataFrame:
+    """The smallest value v per group with at least `percent`% of the group's non-NULL values <= v.
 
-    Totals are first reduced to (day, value, count), so repeated values are
+    That is the ceil(percent/100 * n)-th smallest; NULL when the group has no
+    values. Values are first reduced to (group, value, count), so repeats are
     counted, not sorted, and the running counts come from a distributed ordering.
+    Returns the group keys, `totals` (non-NULL values) and `name`.
     """
-    days = fact.groupBy(F.col("trip_date").alias("dt")).agg(F.count("trip_total").alias("totals"))
-    hist = (
-        fact.where(F.col("trip_total").isNotNull())
-        .groupBy(F.col("trip_date").alias("dt"), "trip_total")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    ranked = positions(hist, ["trip_total"], groups=["dt"], weight="n")
-    k = idiv(F.col("group_weight") * PERCENT + (100 - 1), F.lit(100))
+    groups = fact.groupBy(*by).agg(F.count(value).alias("totals"))
+    hist = fact.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = positions(hist, [value], groups=by, weight="n")
+    k = idiv(F.col("group_weight") * percent + (100 - 1), F.lit(100))
     hit = ranked.where((F.col("running_weight") - F.col("n") < k) & (F.col("running_weight") >= k))
-    return days.join(hit.select("dt", F.col("trip_total").alias("_p")), "dt", "left").select(
-        "dt", F.col("totals").cast("long"), F.col("_p").cast(MONEY).alias("p99_exact")
-    )
+    picked = hit.select(*by, F.col(value).alias("_p"))
+    if not by:
+        return groups.select(F.col("totals").cast("long"), picked.select(F.max("_p")).scalar().cast(MONEY).alias(name))
+    cond = None
+    for c in by:
+        e = groups[c].eqNullSafe(picked[c])
+        cond = e if cond is None else cond & e
+    joined = groups.join(picked, cond, "left")
+    return joined.select(*[groups[c] for c in by], F.col("totals").cast("long"), F.col("_p").cast(MONEY).alias(name))
+
+
+def daily_p99(fact: DataFrame) -> DataFrame:
+    """The true 99th percentile of each day's totals: the ceil(0.99 n)-th smallest."""
+    return exact_percentile(fact.withColumnRenamed("trip_date", "dt"), ["dt"])
 
 
 def daily_p99_approx(fact: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -52,12 +52,18 @@ def latest_per_key(
     )
 
 
-def with_audit(rows: DataFrame, load_ts: Column) -> DataFrame:
-    """Staging columns: the typed fields plus ingested_at and a NULL source_hash."""
+def with_audit(rows: DataFrame, load_ts: Column, fill_hash: bool = False) -> DataFrame:
+    """Staging columns: the typed fields plus ingested_at and source_hash.
+
+    source_hash stays NULL unless `fill_hash` asks for the content fingerprint.
+    """
+    from tripyard.functions.fingerprint import source_hash
+
+    digest = source_hash() if fill_hash else F.lit(None).cast("string")
     return rows.select(
         *schemas.SOURCE_FIELDS,
         load_ts.cast("timestamp_ntz").alias("ingested_at"),
-        F.lit(None).cast("string").alias("source_hash"),
+        digest.alias("source_hash"),
     )
 
 
@@ -72,6 +78,7 @@ def stage_records(
     records: DataFrame,
     load_ts: Column,
     order: Sequence[str] = schemas.RECORD_ORDER,
+    fill_hash: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Type landed records and keep the latest per trip id.
 
@@ -79,7 +86,7 @@ def stage_records(
     """
     keyed = records.where(has_key(F.col("trip_id")))
     typed = type_records(keyed, keep=order)
-    staged = with_audit(latest_per_key(typed, order), load_ts)
+    staged = with_audit(latest_per_key(typed, order), load_ts, fill_hash)
     return staged, set_aside(records)
 
 

@@ -7,19 +7,22 @@ replaces by trip id, so the rerun produces the same tables without duplicates.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
-from tripyard.functions.coercion import wall_clock
+from tripyard.functions.coercion import has_key, wall_clock
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import kpis, merge, staging
 from tripyard.operators import state as state_ops
 from tripyard.sinks import landing, snapshots
 from tripyard.sources.json_lines import parse_lines
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -43,6 +46,46 @@ class Tables:
         return self.path("landing")
 
 
+TABLE_SCHEMAS = {
+    "ingestion_state": schemas.STATE_SCHEMA,
+    "stg_trips": schemas.STAGING_SCHEMA,
+    "fact_trips": schemas.FACT_SCHEMA,
+}
+
+
+def set_up_tables(spark: SparkSession, tables: Tables) -> dict[str, str]:
+    """Create each table that has no committed snapshot yet, empty and typed; others are left alone.
+
+    Running it again changes nothing. Returns the newest folder of every table.
+    """
+    out = {}
+    for name, schema in TABLE_SCHEMAS.items():
+        root = tables.path(name)
+        last = snapshots.latest(spark, root)
+        if last is None:
+            out[name] = snapshots.write(spark.createDataFrame([], schema), root, 1)
+        else:
+            out[name] = last[1]
+    return out
+
+
+def upsert_job(
+    spark: SparkSession, records: DataFrame, tables: Tables, load_ts: Column,
+    initial_staging: DataFrame | None = None,
+) -> tuple[DataFrame, int]:
+    """Merge landed records into staging and write the result as a new staging snapshot.
+
+    Until the write commits, readers keep seeing the previous snapshot. Returns
+    the staging as written and the number of keyed records sent to the merge.
+    """
+    stored = current(spark, tables.staging, initial_staging, schemas.STAGING_SCHEMA)
+    merged = merge.upsert(stored, records, load_ts)
+    folder = snapshots.write(merged, tables.staging, snapshots.next_version(spark, tables.staging))
+    sent = records.where(has_key(F.col("trip_id"))).count()
+    log.info("merged %d records into staging snapshot %s", sent, folder)
+    return spark.read.parquet(folder), sent
+
+
 def current(spark: SparkSession, root: str, initial: DataFrame | None, schema) -> DataFrame:
     """The newest committed snapshot of a table, else `initial`, else an empty table."""
     df = snapshots.read(spark, root)

@@ -29,8 +29,11 @@ def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored staging after merging every landed record."""
-    return TripTables(spark, folder).merged()
+    """Stored staging after merging every landed record, written as a new staging snapshot."""
+    t = TripTables(spark, folder)
+    tables = jobs.Tables(fresh_dir(spark, "upsert_trips"))
+    written, _ = jobs.upsert_job(spark, t.records, tables, t.clock(), initial_staging=t.snapshot)
+    return written
 
 
 def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
