@@ -3,8 +3,9 @@
 Every ratio is exact and rounded half-up once (see `tripyard.functions.ratios`)
 and is NULL when its denominator is NULL, zero or negative. "Ticket" is revenue
 divided by trips, trips without a total included. Company and payment labels
-compare exactly, with NULL reported as 'Unknown'. Whole-table totals are scalar
-subqueries, computed once and used as constants, never a join against all rows.
+compare exactly, with NULL reported as 'Unknown'. Whole-table totals are
+computed once by a one-row aggregate and used as constants, never by a join
+against all rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.literals import collect_scalar
 from tripyard.functions.ratios import idiv, mean, ratio, share
 from tripyard.operators.kpis import MONEY, company_label, money_sum, payment_label, trips
 from tripyard.operators.ordering import positions
@@ -101,7 +103,7 @@ def exact_percentile(
     hit = ranked.where((F.col("running_weight") - F.col("n") < k) & (F.col("running_weight") >= k))
     picked = hit.select(*by, F.col(value).alias("_p"))
     if not by:
-        return groups.select(F.col("totals").cast("long"), picked.select(F.max("_p")).scalar().cast(MONEY).alias(name))
+        return groups.select(F.col("totals").cast("long"), collect_scalar(picked.select(F.max("_p"))).cast(MONEY).alias(name))
     cond = None
     for c in by:
         e = groups[c].eqNullSafe(picked[c])
@@ -147,8 +149,8 @@ def revenue_trend(daily: DataFrame, days: int = 7) -> DataFrame:
 def payment_mix(fact: DataFrame) -> DataFrame:
     """Share of trips and of revenue by payment type over the whole period."""
     g = fact.groupBy(payment_label().alias("payment_type")).agg(trips(), F.sum("trip_total").alias("_rev"))
-    all_trips = fact.select(F.count(F.lit(1))).scalar()
-    all_rev = fact.select(F.sum("trip_total")).scalar()
+    all_trips = collect_scalar(fact.select(F.count(F.lit(1))))
+    all_rev = collect_scalar(fact.select(F.sum("trip_total")))
     return g.select(
         "payment_type", "trips", F.col("_rev").cast(MONEY).alias("revenue_total"),
         ratio(F.col("trips"), all_trips, 6).alias("trip_share"),

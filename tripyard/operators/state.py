@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
+from tripyard.functions.literals import collect_scalar
 
 LOOKBACK_DAYS = 60
 
@@ -72,7 +73,7 @@ def start_bounds(
 
 def watermark_of(state: DataFrame, dataset: str) -> Column:
     """The committed watermark of one dataset, as a scalar (NULL when unset or unregistered)."""
-    return state.where(F.col("dataset") == dataset).select(F.max("last_watermark_ts")).scalar()
+    return collect_scalar(state.where(F.col("dataset") == dataset).select(F.max("last_watermark_ts")))
 
 
 def advance(state: DataFrame, dataset: str, batch_starts: DataFrame, run_ts: Column) -> DataFrame:
@@ -82,7 +83,7 @@ def advance(state: DataFrame, dataset: str, batch_starts: DataFrame, run_ts: Col
     the batch maximum, last_run_at = run_ts and status 'ok'; notes are kept. An
     empty batch changes nothing, last_run_at included.
     """
-    batch_max = batch_starts.select(F.max("start")).scalar()
+    batch_max = collect_scalar(batch_starts.select(F.max("start")))
     hit = (F.col("dataset") == dataset) & batch_max.isNotNull()
     return state.select(
         "dataset",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.coercion import wall_clock
+from tripyard.functions.literals import collect_scalar
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import merge, staging
 from tripyard.sources.json_lines import parse_lines
@@ -53,7 +54,11 @@ class TripTables:
 
     def clock(self) -> Column:
         """Replay clock: the newest fetch time of the landed pages."""
-        return self.records.select(F.max("fetched_at")).scalar()
+        return self._clock
+
+    @cached_property
+    def _clock(self) -> Column:
+        return collect_scalar(self.records.select(F.max("fetched_at")))
 
     def staged(self) -> DataFrame:
         return staging.stage_records(self.records, self.clock())[0]
@@ -78,7 +83,11 @@ class TripTables:
 
     def archive_clock(self) -> Column:
         """Replay clock of the archive: the newest run's since_date, at midnight."""
-        return self.lines.select(F.max("since_date").cast("date").cast("timestamp_ntz")).scalar()
+        return self._archive_clock
+
+    @cached_property
+    def _archive_clock(self) -> Column:
+        return collect_scalar(self.lines.select(F.max("since_date").cast("date").cast("timestamp_ntz")))
 
     def parsed_lines(self) -> DataFrame:
         return parse_lines(self.lines)

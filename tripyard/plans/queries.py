@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.functions.coercion import typed_field
 from tripyard.functions.fingerprint import source_hash
+from tripyard.functions.literals import collect_scalar
 from tripyard.operators import kpis, merge, paging, quality, reports, staging
 from tripyard.operators import state as state_ops
 from tripyard.plans import jobs
@@ -228,8 +229,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: records fetched after the last commit that start at or before the watermark."""
     t = TripTables(spark, folder)
     row = t.state.where(F.col("dataset") == TRIP_DATASET)
-    wm = row.select(F.max("last_watermark_ts")).scalar()
-    committed = row.select(F.max("last_run_at")).scalar()
+    wm = collect_scalar(row.select(F.max("last_watermark_ts")))
+    committed = collect_scalar(row.select(F.max("last_run_at")))
     late = t.record_starts().where(
         (F.col("fetched_at") > committed) & F.col("start").isNotNull() & (F.col("start") <= wm)
     )

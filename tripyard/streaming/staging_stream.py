@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
+from tripyard.functions.literals import collect_scalar
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import kpis, merge
 from tripyard.plans.jobs import Tables, current
@@ -26,7 +27,7 @@ Prepare = Callable[[DataFrame, int], DataFrame]
 
 def batch_clock(batch: DataFrame, col: str = "fetched_at") -> Column:
     """Load time of a micro-batch: the newest fetch time it carries."""
-    return batch.select(F.max(col)).scalar()
+    return collect_scalar(batch.select(F.max(col)))
 
 
 def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str) -> None:
