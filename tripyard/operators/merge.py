@@ -76,27 +76,36 @@ def merge_outcomes(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Count what a merge does: inserted, updated, rewritten, untouched and set_aside rows.
 
     Updated ids differ from the stored row in at least one of the 18 typed
-    fields (NULL equals NULL); rewritten ids carry identical values.
+    fields (NULL equals NULL); rewritten ids carry identical values. Both
+    versions of every id come from one aggregate over the union of the two
+    sides, so the whole comparison needs a single shuffle on trip_id.
     """
     order = list(schemas.RECORD_ORDER)
     keyed = records.where(has_key(F.col("trip_id")))
-    incoming = latest_per_key(keyed.select(*order, *typed_fields()), order)
-    values = [f for f in schemas.SOURCE_FIELDS if f != "trip_id"]
-    old = stored.select("trip_id", F.struct(*values).alias("_v"), F.lit(True).alias("_old"))
-    new = incoming.select("trip_id", F.struct(*values).alias("_n"), F.lit(True).alias("_new"))
-    paired = old.join(new, "trip_id", "full_outer")
+    incoming = keyed.select(*order, *typed_fields())
+    both = _tagged(stored, incoming, order)
+    values = F.struct(*[F.col(f) for f in schemas.SOURCE_FIELDS if f != "trip_id"])
+    newest = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    side = F.col("_side")
+    pairs = both.groupBy("trip_id").agg(
+        F.max_by(values, F.when(side == STORED, F.lit(1))).alias("_v"),
+        F.max_by(values, F.when(side == INCOMING, newest)).alias("_n"),
+        F.max(F.when(side == STORED, True)).alias("_old"),
+        F.max(F.when(side == INCOMING, True)).alias("_new"),
+    )
     outcome = (
         F.when(F.col("_old").isNull(), "inserted")
         .when(F.col("_new").isNull(), "untouched")
         .when(F.col("_v").eqNullSafe(F.col("_n")), "rewritten")
         .otherwise("updated")
     )
-    counted = paired.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = pairs.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
     aside = records.where(~has_key(F.col("trip_id"))).agg(F.count(F.lit(1)).alias("rows"))
     counted = counted.unionByName(aside.select(F.lit("set_aside").alias("outcome"), "rows"))
     names = records.sparkSession.createDataFrame(
         [(o,) for o in ("inserted", "updated", "rewritten", "untouched", "set_aside")], "outcome string"
     )
-    return names.join(counted, "outcome", "left").select(
+    # Five fixed outcome names.
+    return names.join(F.broadcast(counted), "outcome", "left").select(
         "outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )
