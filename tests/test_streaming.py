@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tripyard import schemas
 from tripyard.plans import jobs
 from tripyard.plans.inputs import TripTables
 from tripyard.streaming import monitors, staging_stream
@@ -42,7 +42,9 @@ def _write(path_and_table):
     pq.write_table(table, path)
 
 
-def test_stream_in_batches_with_restart_equals_batch_upsert(spark, data_root, tmp_path):
+@pytest.mark.parametrize("compact_every", [8, 2])
+def test_stream_in_batches_with_restart_equals_batch_upsert(spark, data_root, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(staging_stream, "COMPACT_EVERY", compact_every)
     t = TripTables(spark, f"{data_root}/odd")
     staging_dir = str(tmp_path / "incoming")
     files = _split_by_run(f"{data_root}/odd/trip_records.parquet", staging_dir)
@@ -58,14 +60,14 @@ def test_stream_in_batches_with_restart_equals_batch_upsert(spark, data_root, tm
         _write(f)
     stream = table_stream(spark, staging_dir, max_files_per_trigger=1)
     staging_stream.stream_records_into_staging(spark, stream, tables, ck, initial_staging=t.snapshot)
-    got = jobs.current(spark, tables.staging, None, schemas.STAGING_SCHEMA).drop("ingested_at")
+    got = staging_stream.current_staging(spark, tables, t.snapshot).drop("ingested_at")
     expected = t.merged().drop("ingested_at")
     assert rows_of(got.collect()) == rows_of(expected.collect())
     # A further run over unchanged files processes nothing.
-    before = len(list((tmp_path / "tables" / "stg_trips").iterdir()))
+    before = sorted(p.name for p in (tmp_path / "tables" / "stg_trips").rglob("*"))
     staging_stream.stream_records_into_staging(spark, table_stream(spark, staging_dir), tables, ck,
                                                initial_staging=t.snapshot)
-    assert len(list((tmp_path / "tables" / "stg_trips").iterdir())) == before
+    assert sorted(p.name for p in (tmp_path / "tables" / "stg_trips").rglob("*")) == before
 
 
 def test_streaming_kpis_and_monitor_in_batches(spark, data_root, tmp_path):
@@ -78,7 +80,7 @@ def test_streaming_kpis_and_monitor_in_batches(spark, data_root, tmp_path):
     tables = jobs.Tables(str(tmp_path / "kpi"))
     stream = table_stream(spark, files, max_files_per_trigger=1)
     staging_stream.stream_daily_kpis(spark, stream, tables, str(tmp_path / "ck"), t.snapshot, t.clock())
-    got = jobs.current(spark, tables.path("daily_kpis"), None, None).drop("refreshed_at")
+    got = staging_stream.current_daily_kpis(spark, tables).drop("refreshed_at")
     expected = kpis.daily_kpis(t.fact(), t.clock()).drop("refreshed_at")
     assert rows_of(got.collect()) == rows_of(expected.collect())
     root = str(tmp_path / "mon")

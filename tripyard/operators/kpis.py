@@ -34,33 +34,40 @@ def company_label(col: str = "company") -> Column:
     return F.coalesce(F.col(col), F.lit("Unknown"))
 
 
-def daily_kpis(fact: DataFrame, refreshed_at: Column) -> DataFrame:
-    """One row per trip_date: trips, revenue, ticket, tips, tip rate, means and the gated max.
-
-    p99_trip_total is the day's largest total when it has at least 100 non-NULL
-    totals, else NULL: a gated maximum, which is what the top one of 100
-    equal-count buckets yields, not a percentile.
-    """
-    g = fact.groupBy(F.col("trip_date").alias("dt")).agg(
+def daily_sums(fact: DataFrame) -> DataFrame:
+    """Per trip_date: the additive sums and counts behind the daily KPIs, plus the largest total."""
+    return fact.groupBy(F.col("trip_date").alias("dt")).agg(
         trips(),
         F.sum("trip_total").alias("_rev"),
+        F.count("trip_total").alias("_n_total"),
         F.sum("tips").alias("_tips"),
+        F.count("tips").alias("_n_tips"),
         F.sum("trip_miles").alias("_miles"),
         F.count("trip_miles").alias("_n_miles"),
         F.sum("trip_seconds").alias("_secs"),
         F.count("trip_seconds").alias("_n_secs"),
         F.sum("speed_mph").alias("_speed"),
         F.count("speed_mph").alias("_n_speed"),
-        F.count("trip_total").alias("_n_total"),
         F.max("trip_total").alias("_max_total"),
     )
+
+
+def daily_from_sums(g: DataFrame, refreshed_at: Column) -> DataFrame:
+    """The daily KPI columns from `daily_sums` rows (or sums kept up to date another way).
+
+    p99_trip_total is the day's largest total when it has at least 100 non-NULL
+    totals, else NULL: a gated maximum, which is what the top one of 100
+    equal-count buckets yields, not a percentile.
+    """
+    rev = F.when(F.col("_n_total") > 0, F.col("_rev"))
+    tips = F.when(F.col("_n_tips") > 0, F.col("_tips"))
     return g.select(
         "dt",
-        "trips",
-        F.col("_rev").cast(MONEY).alias("revenue_total"),
-        ratio(F.col("_rev"), F.col("trips"), 4, num_scale=2).alias("revenue_per_trip"),
-        F.col("_tips").cast(MONEY).alias("tips_total"),
-        ratio(F.col("_tips"), F.col("_rev"), 6, num_scale=2, den_scale=2).alias("tip_rate"),
+        F.col("trips").cast("long").alias("trips"),
+        rev.cast(MONEY).alias("revenue_total"),
+        ratio(rev, F.col("trips"), 4, num_scale=2).alias("revenue_per_trip"),
+        tips.cast(MONEY).alias("tips_total"),
+        ratio(tips, rev, 6, num_scale=2, den_scale=2).alias("tip_rate"),
         mean(F.col("_miles"), F.col("_n_miles"), 4, value_scale=3).alias("avg_trip_miles"),
         mean(F.col("_secs"), F.col("_n_secs"), 4).alias("avg_trip_seconds"),
         mean(F.col("_speed"), F.col("_n_speed"), 4, value_scale=3).alias("avg_speed_mph"),
@@ -69,6 +76,11 @@ def daily_kpis(fact: DataFrame, refreshed_at: Column) -> DataFrame:
     )
 
 
+def daily_kpis(fact: DataFrame, refreshed_at: Column) -> DataFrame:
+    """One row per trip_date: trips, revenue, ticket, tips, tip rate, means and the gated max."""
+    return daily_from_sums(daily_sums(fact), refreshed_at)
+
+
 def hourly_kpis(fact: DataFrame) -> DataFrame:
     """One row per (trip_date, trip_hour): trips, revenue, mean duration and mean per-trip speed."""
     g = fact.groupBy(F.col("trip_date").alias("dt"), F.col("trip_hour").alias("hour")).agg(

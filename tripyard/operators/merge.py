@@ -31,6 +31,18 @@ def _tagged(stored: DataFrame, incoming: DataFrame, order: list[str]) -> DataFra
     return left.unionByName(right)
 
 
+def staged_rows(records: DataFrame, load_ts: Column, order: list[str] | None = None) -> DataFrame:
+    """The staging rows a merge of `records` writes: per trip id the latest record, typed, stamped."""
+    order = list(order or schemas.RECORD_ORDER)
+    keyed = records.where(has_key(F.col("trip_id")))
+    typed = keyed.select(*order, *typed_fields())
+    latest = latest_per_key(typed, order)
+    return latest.select(
+        *schemas.SOURCE_FIELDS, load_ts.cast("timestamp_ntz").alias("ingested_at"),
+        F.lit(None).cast("string").alias("source_hash"),
+    )
+
+
 def upsert(
     stored: DataFrame,
     records: DataFrame,

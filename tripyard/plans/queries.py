@@ -401,7 +401,7 @@ def streaming_load(spark: SparkSession, folder: str) -> DataFrame:
     tables, ck = _stream_root(spark, "streaming_load")
     stream = table_stream(spark, folder, "trip_records.parquet")
     staging_stream.stream_records_into_staging(spark, stream, tables, ck, initial_staging=t.snapshot)
-    return jobs.current(spark, tables.staging, t.snapshot, schemas.STAGING_SCHEMA)
+    return staging_stream.current_staging(spark, tables, t.snapshot)
 
 
 def streaming_json_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,7 +410,7 @@ def streaming_json_load(spark: SparkSession, folder: str) -> DataFrame:
     tables, ck = _stream_root(spark, "streaming_json_load")
     stream = table_stream(spark, folder, "trip_lines.parquet")
     staging_stream.stream_lines_into_staging(spark, stream, tables, ck, t.archive_clock())
-    return jobs.current(spark, tables.staging, None, schemas.STAGING_SCHEMA)
+    return staging_stream.current_staging(spark, tables, None)
 
 
 def streaming_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,7 +419,7 @@ def streaming_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     tables, ck = _stream_root(spark, "streaming_daily_kpis")
     stream = table_stream(spark, folder, "trip_records.parquet")
     staging_stream.stream_daily_kpis(spark, stream, tables, ck, t.snapshot, t.clock())
-    return jobs.current(spark, tables.path("daily_kpis"), None, None)
+    return staging_stream.current_daily_kpis(spark, tables)
 
 
 def streaming_run_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Keeping staging (and the daily KPIs) current while landed pages stream in.
 
-Each micro-batch is merged into staging exactly as the batch upsert does and
-written as staging snapshot `batch_id + 1`. A batch replayed after a stop is
-merged again into the newest committed snapshot; the merge replaces by trip id,
-so the replay changes nothing but ingested_at. Progress lives in the checkpoint,
-so a restart neither repeats nor skips committed batches.
+Each micro-batch is merged into staging by the rules of the batch upsert. Because
+a replacement takes every column from the incoming record, a batch writes only
+its own rows, as delta `batch_id + 1` of a base-plus-deltas table, and costs its
+own size rather than the table's; deltas are folded into a new base every few
+batches. A batch replayed after a stop writes the same delta again. Progress
+lives in the checkpoint, so a restart neither repeats nor skips committed batches.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from tripyard import schemas
 from tripyard.functions.literals import collect_scalar
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import kpis, merge
-from tripyard.plans.jobs import Tables, current
+from tripyard.plans.jobs import Tables
 from tripyard.sinks import snapshots
+from tripyard.sinks.keyed_table import KeyedTable
 from tripyard.sources.json_lines import parse_lines, quarantine_reason
 
 Prepare = Callable[[DataFrame, int], DataFrame]
@@ -40,6 +42,13 @@ def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint:
     q.awaitTermination()
 
 
+COMPACT_EVERY = 8  # deltas kept before they are folded into a new base
+
+
+def staging_table(tables: Tables) -> KeyedTable:
+    return KeyedTable(tables.staging, "trip_id", schemas.STAGING_SCHEMA)
+
+
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -48,12 +57,24 @@ def merge_batch(
     initial_staging: DataFrame | None,
     clock: Column,
     order: list[str],
-) -> tuple[DataFrame, DataFrame]:
-    """Merge one micro-batch into staging; returns (staging before, staging after, as written)."""
-    stored = current(spark, tables.staging, initial_staging, schemas.STAGING_SCHEMA)
-    merged = merge.upsert(stored, batch, clock, order=order)
-    folder = snapshots.write(merged, tables.staging, batch_id + 1)
-    return stored, spark.read.parquet(folder)
+) -> DataFrame:
+    """Write the staging rows one micro-batch replaces or inserts as delta `batch_id + 1`.
+
+    The rows are the batch's latest record per trip id, typed; stored rows are
+    not read, because a replacement takes every column from the record. Every
+    COMPACT_EVERY deltas are folded into a new base. Returns the batch's rows.
+    """
+    table = staging_table(tables)
+    rows = merge.staged_rows(batch, clock, order)
+    folder = table.add_delta(rows, batch_id + 1)
+    if table.pending_deltas(spark) >= COMPACT_EVERY:
+        table.compact(spark, initial_staging)
+    return spark.read.parquet(folder)
+
+
+def current_staging(spark: SparkSession, tables: Tables, initial_staging: DataFrame | None) -> DataFrame:
+    """Staging as the stream has left it: the base and every delta after it."""
+    return staging_table(tables).read(spark, initial_staging)
 
 
 def stream_records_into_staging(
@@ -103,12 +124,39 @@ def quarantined(spark: SparkSession, tables: Tables) -> DataFrame:
     return out.dropDuplicates(["line_id"])
 
 
-def _touched_days(stored: DataFrame, merged: DataFrame, batch: DataFrame) -> DataFrame:
-    """Trip dates whose fact rows a batch can change: the old and the new date of every touched trip."""
-    ids = batch.where(F.col("trip_id").isNotNull() & (F.col("trip_id") != "")).select("trip_id").distinct()
-    old = stored.join(ids, "trip_id", "left_semi").select(F.to_date("trip_start_timestamp").alias("trip_date"))
-    new = merged.join(ids, "trip_id", "left_semi").select(F.to_date("trip_start_timestamp").alias("trip_date"))
-    return old.unionByName(new).where(F.col("trip_date").isNotNull()).distinct()
+# Additive per-day state behind the daily KPIs: sums and counts with their scales.
+STATE_SUMS = {
+    "trips": "long", "_rev": "decimal(38,2)", "_n_total": "long", "_tips": "decimal(38,2)", "_n_tips": "long",
+    "_miles": "decimal(38,3)", "_n_miles": "long", "_secs": "long", "_n_secs": "long",
+    "_speed": "decimal(38,3)", "_n_speed": "long",
+}
+
+
+def _contribution(fact: DataFrame, sign: int, clock: Column) -> tuple[DataFrame, DataFrame]:
+    """(per-day sums, per-day histogram of totals) of fact rows, with every figure times `sign`."""
+    sums = kpis.daily_sums(fact).select(
+        "dt", *[(F.coalesce(F.col(c), F.lit(0)) * sign).cast(t).alias(c) for c, t in STATE_SUMS.items()],
+        clock.cast("timestamp_ntz").alias("refreshed_at"),
+    )
+    hist = fact.where(F.col("trip_total").isNotNull()).groupBy(
+        F.col("trip_date").alias("dt"), "trip_total"
+    ).agg((F.count(F.lit(1)) * sign).cast("long").alias("n"))
+    return sums, hist
+
+
+def _fold(parts: list[DataFrame], keys: list[str], value_aggs: list[Column], keep: Column) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy(*keys).agg(*value_aggs).where(keep)
+
+
+def daily_from_state(state: DataFrame, hist: DataFrame) -> DataFrame:
+    """Daily KPI rows from the per-day sums and the histogram of totals."""
+    largest = hist.groupBy("dt").agg(F.max("trip_total").alias("_max_total"))
+    # One row per calendar day on both sides.
+    g = state.join(F.broadcast(largest), "dt", "left")
+    return kpis.daily_from_sums(g, F.col("refreshed_at"))
 
 
 def stream_daily_kpis(
@@ -119,27 +167,48 @@ def stream_daily_kpis(
     initial_staging: DataFrame,
     initial_clock: Column,
 ) -> None:
-    """Keep staging and the daily KPIs current; each batch recomputes only the days it touches.
-
-    A correction replaces the trip's earlier contribution, also when it moves the
-    trip to another day, because both its old and its new day are recomputed
-    from the merged staging.
+    """Keep staging and the daily KPIs current from per-day additive state.
+
+    Each batch subtracts the old contribution of every trip it touches (looked
+    up by trip id in staging as of the previous batch) and adds the new one, so
+    a correction replaces the earlier version, also when it moves the trip to
+    another day. The gated daily maximum comes from a per-day histogram of
+    totals, which supports removal. All reads are pinned to the previous
+    version, so a replayed batch recomputes the same state.
     """
-    kpi_root = tables.path("daily_kpis")
+    state_root, hist_root = tables.path("daily_state"), tables.path("daily_totals")
+
+    def as_of(root: str, version: int) -> DataFrame | None:
+        snaps = [f for v, f in snapshots.committed(spark, root) if v <= version]
+        return spark.read.parquet(snaps[-1]) if snaps else None
 
     def each(batch: DataFrame, batch_id: int) -> None:
         clock = batch_clock(batch)
-        stored, merged = merge_batch(
-            spark, batch, batch_id, tables, initial_staging, clock, schemas.RECORD_ORDER
+        state, hist = as_of(state_root, batch_id), as_of(hist_root, batch_id)
+        if state is None:
+            state, hist = _contribution(fact_ops.build_fact(initial_staging), 1, initial_clock)
+        table = staging_table(tables)
+        new_rows = merge.staged_rows(batch, clock, schemas.RECORD_ORDER)
+        ids = new_rows.select("trip_id")
+        old_rows = table.read(spark, initial_staging, upto=batch_id, keys=ids)
+        plus = _contribution(fact_ops.build_fact(new_rows), 1, clock)
+        minus = _contribution(fact_ops.build_fact(old_rows), -1, clock)
+        new_state = _fold(
+            [state, plus[0], minus[0]], ["dt"],
+            [F.sum(c).cast(t).alias(c) for c, t in STATE_SUMS.items()] + [F.max("refreshed_at").alias("refreshed_at")],
+            F.col("trips") > 0,
         )
-        base = snapshots.read(spark, kpi_root)
-        if base is None:
-            base = kpis.daily_kpis(fact_ops.build_fact(stored), initial_clock)
-        days = _touched_days(stored, merged, batch)
-        # One row per touched calendar day.
-        fresh_fact = fact_ops.build_fact(merged).join(F.broadcast(days), "trip_date", "left_semi")
-        fresh = kpis.daily_kpis(fresh_fact, clock)
-        kept = base.join(F.broadcast(days.select(F.col("trip_date").alias("dt"))), "dt", "left_anti")
-        snapshots.write(kept.unionByName(fresh), kpi_root, batch_id + 1)
+        new_hist = _fold([hist, plus[1], minus[1]], ["dt", "trip_total"],
+                         [F.sum("n").cast("long").alias("n")], F.col("n") > 0)
+        merge_batch(spark, batch, batch_id, tables, initial_staging, clock, schemas.RECORD_ORDER)
+        snapshots.write(new_hist, hist_root, batch_id + 1)
+        snapshots.write(new_state, state_root, batch_id + 1)
 
     _run(stream, each, checkpoint)
+
+
+def current_daily_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The daily KPIs as the stream has left them."""
+    state = snapshots.read(spark, tables.path("daily_state"))
+    hist = snapshots.read(spark, tables.path("daily_totals"))
+    return daily_from_state(state, hist)
