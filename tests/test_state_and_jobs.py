@@ -141,7 +141,7 @@ def test_set_up_tables_is_idempotent(spark, tmp_path):
     first = jobs.set_up_tables(spark, t)
     again = jobs.set_up_tables(spark, t)
     assert first == again
-    assert snapshots.read(spark, t.staging).schema.names == schemas.STAGING_COLUMNS
+    assert jobs.current_staging(spark, t).columns == schemas.STAGING_COLUMNS
 
 
 def test_upsert_job_keeps_previous_snapshot_readable(spark, tmp_path):
@@ -154,7 +154,7 @@ def test_upsert_job_keeps_previous_snapshot_readable(spark, tmp_path):
     bad = recs.withColumn("trip_total", F.raise_error(F.lit("write failed")))
     with pytest.raises(Exception):
         jobs.upsert_job(spark, bad, t, F.lit(dt.datetime(2024, 1, 7)))
-    assert sorted(tuple(r) for r in snapshots.read(spark, t.staging).collect()) == sorted(
+    assert sorted(tuple(r) for r in jobs.current_staging(spark, t).collect()) == sorted(
         tuple(r) for r in written.collect())
 
 

@@ -19,6 +19,7 @@ from tripyard.operators import fact as fact_ops
 from tripyard.operators import kpis, merge, staging
 from tripyard.operators import state as state_ops
 from tripyard.sinks import landing, snapshots
+from tripyard.sinks.keyed_table import KeyedTable
 from tripyard.sources.json_lines import parse_lines
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def set_up_tables(spark: SparkSession, tables: Tables) -> dict[str, str]:
     """
     out = {}
     for name, schema in TABLE_SCHEMAS.items():
-        root = tables.path(name)
+        root = staging_table(tables).base_root if name == "stg_trips" else tables.path(name)
         last = snapshots.latest(spark, root)
         if last is None:
             out[name] = snapshots.write(spark.createDataFrame([], schema), root, 1)
@@ -69,21 +70,47 @@ def set_up_tables(spark: SparkSession, tables: Tables) -> dict[str, str]:
     return out
 
 
+COMPACT_EVERY = 8  # staging deltas kept before they are folded into a new base
+
+
+def staging_table(tables: Tables) -> KeyedTable:
+    """Staging as a base snapshot plus one delta per load (one writer per table)."""
+    return KeyedTable(tables.staging, "trip_id", schemas.STAGING_SCHEMA)
+
+
+def current_staging(spark: SparkSession, tables: Tables, initial: DataFrame | None = None) -> DataFrame:
+    return staging_table(tables).read(spark, initial)
+
+
+def merge_into_staging(
+    spark: SparkSession, records: DataFrame, tables: Tables, load_ts: Column,
+    initial_staging: DataFrame | None = None, order: list[str] | None = None,
+) -> str:
+    """Write the staging rows a merge of `records` replaces or inserts, as the next delta.
+
+    A replacement takes every column from the latest record, so stored rows are
+    neither read nor rewritten; the load costs its own size. Every COMPACT_EVERY
+    deltas are folded into a new base. Returns the delta folder.
+    """
+    table = staging_table(tables)
+    folder = table.add_delta(merge.staged_rows(records, load_ts, order), table.next_version(spark))
+    if table.pending_deltas(spark) >= COMPACT_EVERY:
+        table.compact(spark, initial_staging)
+    return folder
+
+
 def upsert_job(
     spark: SparkSession, records: DataFrame, tables: Tables, load_ts: Column,
     initial_staging: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
-    """Merge landed records into staging and write the result as a new staging snapshot.
+    """Merge landed records into staging; readers see the previous staging until the write commits.
 
-    Until the write commits, readers keep seeing the previous snapshot. Returns
-    the staging as written and the number of keyed records sent to the merge.
+    Returns the staging after the merge and the number of keyed records sent to it.
     """
-    stored = current(spark, tables.staging, initial_staging, schemas.STAGING_SCHEMA)
-    merged = merge.upsert(stored, records, load_ts)
-    folder = snapshots.write(merged, tables.staging, snapshots.next_version(spark, tables.staging))
+    folder = merge_into_staging(spark, records, tables, load_ts, initial_staging)
     sent = records.where(has_key(F.col("trip_id"))).count()
-    log.info("merged %d records into staging snapshot %s", sent, folder)
-    return spark.read.parquet(folder), sent
+    log.info("merged %d records into staging delta %s", sent, folder)
+    return current_staging(spark, tables, initial_staging), sent
 
 
 def current(spark: SparkSession, root: str, initial: DataFrame | None, schema) -> DataFrame:
@@ -142,13 +169,11 @@ def incremental_load(
         lower = lower - F.expr(f"INTERVAL {overlap}")
     batch = typed.where(F.col("_start") > lower)
     landing.land(batch.drop("_start"), tables.landing)
-    stored = current(spark, tables.staging, initial_staging, schemas.STAGING_SCHEMA)
-    merged = merge.upsert(stored, batch.drop("_start"), load_ts)
-    folder = snapshots.write(merged, tables.staging, snapshots.next_version(spark, tables.staging))
+    merge_into_staging(spark, batch.drop("_start"), tables, load_ts, initial_staging)
     if not stop_before_state:
         advanced = state_ops.advance(state, dataset, batch.select(F.col("_start").alias("start")), load_ts)
         snapshots.write(advanced, tables.state, snapshots.next_version(spark, tables.state))
-    return spark.read.parquet(folder)
+    return current_staging(spark, tables, initial_staging)
 
 
 def initial_backfill(
@@ -173,9 +198,9 @@ def initial_backfill(
     no_watermark = state.where(F.col("dataset") == dataset).withColumn("last_watermark_ts", F.lit(None).cast("timestamp_ntz"))
     bound = _scalar(state_ops.start_bounds(no_watermark, maxima, lookback_days).select("start_bound"))
     batch = parsed.where(F.col("_start") > F.lit(bound).cast("timestamp_ntz"))
-    staged = staging.stage_lines(batch.drop("_start"), load_ts)
-    folder = snapshots.write(staged, tables.staging, snapshots.next_version(spark, tables.staging))
-    written = spark.read.parquet(folder)
+    valid = batch.where(F.col("valid")).drop("_start")
+    merge_into_staging(spark, valid, tables, load_ts, order=list(schemas.LINE_ORDER))
+    written = current_staging(spark, tables)
     advanced = state_ops.advance(
         state, dataset, written.select(F.col("trip_start_timestamp").alias("start")), load_ts
     )

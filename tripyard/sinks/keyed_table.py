@@ -73,6 +73,11 @@ class KeyedTable:
         order = ["_v", *[c for c in ("ingested_at",) if c in self.schema.names]]
         return latest_per_key(tagged, order, key=self.key, fields=self.schema.names)
 
+    def next_version(self, spark: SparkSession) -> int:
+        versions = [v for v, _ in snapshots.committed(spark, self.base_root)]
+        versions += [v for v, _ in snapshots.committed(spark, self.delta_root)]
+        return max(versions, default=0) + 1
+
     def add_delta(self, rows: DataFrame, version: int) -> str:
         return snapshots.write(rows.select(*self.schema.names), self.delta_root, version)
 

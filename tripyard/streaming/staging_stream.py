@@ -19,9 +19,8 @@ from tripyard import schemas
 from tripyard.functions.literals import collect_scalar
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import kpis, merge
-from tripyard.plans.jobs import Tables
+from tripyard.plans.jobs import Tables, staging_table
 from tripyard.sinks import snapshots
-from tripyard.sinks.keyed_table import KeyedTable
 from tripyard.sources.json_lines import parse_lines, quarantine_reason
 
 Prepare = Callable[[DataFrame, int], DataFrame]
@@ -45,10 +44,6 @@ def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint:
 COMPACT_EVERY = 8  # deltas kept before they are folded into a new base
 
 
-def staging_table(tables: Tables) -> KeyedTable:
-    return KeyedTable(tables.staging, "trip_id", schemas.STAGING_SCHEMA)
-
-
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
