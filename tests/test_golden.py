@@ -14,7 +14,8 @@ from tripyard.operators import kpis, merge, reports, staging
 
 LOAD_TIME = dt.datetime(2024, 1, 3, 7, 0, 0)
 
-# Seven landed records in arrival order; the last replaces the first, company included.
+# Seven landed records, made up for the test, in arrival order; the last replaces the first,
+# company included.
 GOLDEN = [
     {"trip_id": "a", "trip_start_timestamp": "2024-01-01T08:00:00.000", "trip_seconds": "600", "trip_miles": "2.5",
      "pickup_community_area": "8", "dropoff_community_area": "32", "payment_type": "Cash", "company": "A",

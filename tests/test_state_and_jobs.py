@@ -56,6 +56,7 @@ def test_register_is_idempotent(spark):
     assert once.count() == 3
 
 
+# Landed records made up for the test, around a committed watermark of 2024-01-02 00:00.
 LANDED = [
     {"trip_id": "t1", "trip_start_timestamp": "2024-01-02T00:00:00", "trip_total": "5"},   # equal to the watermark
     {"trip_id": "t2", "trip_start_timestamp": "2024-01-02T00:15:00", "trip_total": "6"},

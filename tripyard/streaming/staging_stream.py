@@ -110,13 +110,10 @@ def stream_lines_into_staging(
 
 def quarantined(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every quarantined line once, over all micro-batches."""
-    parts = [spark.read.parquet(f) for _, f in snapshots.committed(spark, tables.path("quarantine"))]
-    if not parts:
+    folders = [f for _, f in snapshots.committed(spark, tables.path("quarantine"))]
+    if not folders:
         return spark.createDataFrame([], "line_id bigint, run_id bigint, reason string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates(["line_id"])
+    return spark.read.parquet(*folders).dropDuplicates(["line_id"])
 
 
 # Additive per-day state behind the daily KPIs: sums and counts with their scales.
