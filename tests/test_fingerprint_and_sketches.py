@@ -41,8 +41,8 @@ def test_fingerprint_of_awkward_text(spark):
     # Made-up values for the test: quotes, backslashes, control characters and accents.
     vals = ['He said "hi"', "back\\slash", "tab\there\nnew", "bell\x07", "Café Zoë"]
     rows = [tuple([f"id{i}"] + [None] * 7 + [v] + [None] * 9) for i, v in enumerate(vals)]
-    df = spark.createDataFrame(rows, schemas.STAGING_SCHEMA.fields and ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING_SCHEMA.fields[:18]))
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING_SCHEMA.fields[:18])
+    df = spark.createDataFrame(rows, ddl)
     for r in df.select("*", source_hash().alias("h")).collect():
         assert r.h == _expected_hash(r)
 

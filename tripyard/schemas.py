@@ -47,9 +47,8 @@ DECIMAL_FIELDS = {
 # Longest text the staging contract allows per text column, in characters.
 TEXT_LIMITS = {"trip_id": 64, "payment_type": 32, "company": 128}
 
-NUMERIC_FIELDS = INT_FIELDS[:1] + ["trip_miles"] + INT_FIELDS[1:] + [
-    f for f in DECIMAL_FIELDS if f != "trip_miles"
-]
+# The 13 numeric source fields, in staging column order.
+NUMERIC_FIELDS = [f for f in SOURCE_FIELDS if f in INT_FIELDS or f in DECIMAL_FIELDS]
 
 
 def source_type(field: str) -> T.DataType:
