@@ -49,8 +49,16 @@ def next_version(spark: SparkSession, root: str) -> int:
 
 
 def write(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write df as snapshot `version` under root; returns the new folder."""
+    """Write df as snapshot `version` under root; returns the new folder.
+
+    A partitioned write is rebalanced on its partition columns first: adaptive
+    execution splits a large partition value over several tasks and packs small
+    ones together, so each value gets a few evenly sized files instead of one
+    file per task per value.
+    """
     folder = f"{root.rstrip('/')}/v{version:012d}_{uuid.uuid4().hex}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
