@@ -24,7 +24,8 @@ def land(records: DataFrame, root: str) -> None:
     Only the runs present in `records` are replaced (dynamic partition overwrite),
     so rerunning a run replaces its folder and two runs never share a file.
     """
-    out = records.select("run_id", record_line().alias("value"))
+    # Rebalanced on run_id so each run's folder gets a few evenly sized files.
+    out = records.select("run_id", record_line().alias("value")).hint("rebalance", "run_id")
     spark = records.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
