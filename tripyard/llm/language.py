@@ -18,8 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import stored
-from tripyard.llm.words import WordScores, letters_matrix, mixed
+from tripyard.llm.words import WordScores, letters_matrix, mixed, with_text_columns
 from tripyard.session import ship_package
 
 RUN = 24  # characters per forward pass; a longer word is scored in runs
@@ -143,18 +142,19 @@ def predict(docs: DataFrame, model: PieceModel, keep: list[str]) -> DataFrame:
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         m = sent.value
         words = WordScores(m.score, len(m.languages))
-        for frame in frames:
-            logs = words.sums(frame["_text"].tolist())
-            known = np.array([t is not None and bool(_LETTER.search(t)) for t in frame["_text"]], bool) & (len(m.languages) > 0)
-            best = logs.argmax(axis=1) if m.languages else np.zeros(len(frame), int)
-            shares = 1 / np.exp(np.clip(logs - logs.max(axis=1, keepdims=True), -700, 0)).sum(axis=1) if m.languages else np.zeros(len(frame))
-            frame = frame.drop(columns="_text")
-            frame["lang_pred"] = [m.languages[b] if k else "und" for b, k in zip(best, known, strict=True)]
-            frame["score"] = np.where(known, shares, 0.0)
-            yield frame
-
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*keep, F.col("text").alias("_text")).mapInPandas(run, schema)
+
+        def compute(texts: list) -> tuple:
+            known = np.array([t is not None and bool(_LETTER.search(t)) for t in texts], bool)
+            if not m.languages:
+                return ["und"] * len(texts), np.zeros(len(texts))
+            logs = words.sums(texts)
+            best = logs.argmax(axis=1)
+            shares = 1 / np.exp(np.clip(logs - logs.max(axis=1, keepdims=True), -700, 0)).sum(axis=1)
+            return [m.languages[b] if k else "und" for b, k in zip(best, known, strict=True)], np.where(known, shares, 0.0)
+
+        return compute
+
+    return with_text_columns(docs, keep, "lang_pred string, score double", start)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, language, mixing, neighbours, token_files, toxicity, vector_dedup
+from tripyard.llm import bpe, jaccard_join, language, lines, mixing, neighbours, passages, token_files, toxicity, vector_dedup
 from tripyard.sources.tables import read_table
 
 
@@ -79,3 +79,18 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return neighbours.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies by five-word shingles."""
+    return jaccard_join.similar_sets(read_table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document also has."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat earlier ones."""
+    return lines.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

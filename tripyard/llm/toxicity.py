@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import stored
-from tripyard.llm.words import WordScores, letters_matrix, mixed
+from tripyard.llm.words import WordScores, letters_matrix, mixed, with_text_columns
 from tripyard.session import ship_package
 
 GRAMS = (3, 4, 5, 6)
@@ -128,12 +128,8 @@ def score(docs: DataFrame, model: GramModel, keep: list[str]) -> DataFrame:
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         words = WordScores(sent.value.score, 1)
-        for frame in frames:
-            z = words.sums(frame["_text"].tolist(), distinct=True)[:, 0] + sent.value.intercept
-            frame = frame.drop(columns="_text")
-            frame["score"] = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
-            yield frame
+        return lambda texts: (1 / (1 + np.exp(-np.clip(words.sums(texts, distinct=True)[:, 0] + sent.value.intercept, -500, 500))),)
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInPandas(run, docs.select(*keep).schema.add("score", "double"))
+    return with_text_columns(docs, keep, "score double", start)

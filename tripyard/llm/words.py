@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.zeros(256, bool)
@@ -95,3 +102,26 @@ def letters_matrix(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray
     joined = "".join(w[:width].ljust(width, "\0") for w in words)
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), width)
     return points, np.fromiter((min(len(w), width) for w in words), np.int64, len(words))
+
+
+def with_text_columns(docs: DataFrame, keep: list[str], added: str, start: Callable[[], Callable[[list], tuple]]) -> DataFrame:
+    """`keep`, unchanged, and the columns `added` ("name type, ..."), computed from column text.
+
+    `start` runs once per task and returns the function that turns a list of texts
+    into one list or array per added column.
+    """
+    schema = docs.select(*keep).schema
+    for field in StructType.fromDDL(added):
+        schema = schema.add(field)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in batches:
+            new = compute(batch.column(len(keep)).to_pylist())
+            columns = [*batch.columns[: len(keep)], *new]
+            yield pa.RecordBatch.from_arrays(
+                [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow
+            )
+
+    return docs.select(*keep, F.col("text").alias("text_to_read")).mapInArrow(run, schema)
