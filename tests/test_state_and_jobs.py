@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.builders import records
 from tripyard import schemas
 from tripyard.operators import state as state_ops
 from tripyard.plans import jobs
-from tripyard.sinks import snapshots
+from tripyard.sinks import landing, snapshots
 
 DS = "m7tq-4rcz"
 
@@ -113,16 +114,45 @@ def test_replay_changes_nothing(spark, tmp_path):
     assert _values(first) == _values(again)
 
 
-def test_landing_rerun_replaces_the_run_folder(spark, tmp_path):
+def test_a_later_load_keeps_landed_lines_and_a_retry_replaces_its_own(spark, tmp_path):
     recs = records(spark, LANDED)
     root = str(tmp_path / "land")
-    jobs.raw_landing(spark, recs, root)
-    counts = jobs.raw_landing(spark, recs.where(F.col("run_id") <= 2), root)
-    assert sorted(tuple(r) for r in counts.collect()) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
-    lines = spark.read.text(f"{root}/run_id=2").collect()
+    jobs.raw_landing(spark, recs, root, load=1)
+    some = recs.where(F.col("run_id") <= 2)
+    jobs.raw_landing(spark, recs, root, load=2)
+    counts = jobs.raw_landing(spark, some, root, load=2)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2), (2, 2), (3, 1), (4, 1), (5, 1)]
+    lines = landing.landed_lines(spark, root).where("run_id = 2").collect()
     assert lines[0].value == '{"trip_id":"t2","trip_start_timestamp":"2024-01-02T00:15:00","trip_total":"6"}'
 
 
+def test_set_up_a_load_and_a_stream_share_one_staging_table(spark, tmp_path, data_root):
+    from tripyard.plans.inputs import TripTables
+    from tripyard.streaming import staging_stream
+    from tripyard.streaming.sources import table_stream
+
+    t = TripTables(spark, f"{data_root}/odd")
+    tables = jobs.Tables(str(tmp_path / "shared"))
+    jobs.set_up_tables(spark, tables)
+    newest = t.records.where("run_id % 2 = 0")
+    jobs.merge_into_staging(spark, newest, tables, t.clock())
+    t.records.repartition(3, "page_id").write.parquet(str(tmp_path / "in" / "trip_records.parquet"))
+    for checkpoint in ("one", "two"):  # a stream with a new checkpoint reads everything again
+        stream = table_stream(spark, str(tmp_path / "in"), "trip_records.parquet", max_files_per_trigger=1)
+        staging_stream.stream_records_into_staging(spark, stream, tables, str(tmp_path / checkpoint))
+    got = jobs.current_staging(spark, tables).drop("ingested_at")
+    assert _values(got) == _values(t.staged().drop("ingested_at"))
+
+
+def test_a_report_reads_only_the_columns_it_needs(spark, data_root):
+    from tripyard.plans import queries
+
+    plan = queries.payment_kpis(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    read = [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    needed = {"trip_id", "trip_start_timestamp", "payment_type", "trip_total"}
+    assert len(read) == 2 and all(needed <= r <= needed | set(schemas.RECORD_ORDER) for r in read)
+
+
 def test_schema_evolution_adds_only_missing_columns(spark, tmp_path, data_root):
     from tripyard.plans.inputs import TripTables
 

@@ -89,3 +89,16 @@ def test_streaming_kpis_and_monitor_in_batches(spark, data_root, tmp_path):
     distinct = t.records.dropDuplicates(["page_id", "row_in_page"])
     for r in distinct.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect():
         assert summary[r.run_id].records == r.n
+
+
+def test_monitor_counts_every_record_whatever_the_order_of_files(spark, data_root, tmp_path):
+    t = TripTables(spark, f"{data_root}/odd")
+    files = _split_by_run(f"{data_root}/odd/trip_records.parquet", str(tmp_path / "late"), parts=3)
+    names = [path for path, _ in files]
+    for path, (_, table) in zip(reversed(names), files):  # the newest runs come first
+        _write((path, table))
+    root = str(tmp_path / "mon")
+    monitors.monitor_runs(table_stream(spark, str(tmp_path / "late"), max_files_per_trigger=1), root, f"{root}/ck")
+    got = monitors.run_summary(spark, root)
+    distinct = t.records.dropDuplicates(["page_id", "row_in_page"]).groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
+    assert rows_of(got.select("run_id", "records").collect()) == rows_of(distinct.collect())

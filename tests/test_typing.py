@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.coercion import exact_decimal, wall_clock, whole_int
 from tripyard.operators.fact import speed_mph
+from tripyard.sources.json_lines import parse_lines
 
 
 def _one(spark, expr, text):
@@ -24,6 +25,7 @@ def _one(spark, expr, text):
     ("2026-03-05T08:15:00.250", dt.datetime(2026, 3, 5, 8, 15, 0, 250000)),
     ("2024", None), ("2024-1-5", None), ("2026-3-5 8:15", None), ("2024-02-30T00:00:00", None),
     ("2026-03-05T24:00:00", None), ("N/A", None), ("", None), (None, None), ("20260305T081500", None),
+    ("2026-03-05T08:15:00\n", None),
 ])
 def test_wall_clock(spark, text, expected):
     assert _one(spark, wall_clock, text) == expected
@@ -32,6 +34,7 @@ def test_wall_clock(spark, text, expected):
 @pytest.mark.parametrize("text,expected", [
     ("12", 12), ("12.0", 12), ("1e3", 1000), ("12.5", None), ("", None), ("abc", None), ("NaN", None),
     ("2147483647", 2147483647), ("2147483648", None), ("-7", -7),
+    ("12.0000000000000000001", None), ("12.00000000000000000000", 12),
 ])
 def test_whole_int(spark, text, expected):
     assert _one(spark, whole_int, text) == expected
@@ -50,3 +53,19 @@ def test_speed_overflow_gives_null(spark):
                                "m decimal(10,3), s int")
     got = [r.v for r in df.select(speed_mph(F.col("m"), F.col("s")).alias("v")).collect()]
     assert got == [None, D("15.000"), None, None]
+
+
+@pytest.mark.parametrize("line,fare", [
+    ('{"fare": 1.50, "company": "a: 7, \\"b"}', "1.50"), ('{"fare":1.0E+2}', "1.0E+2"), ('{"fare":"-3"}', "-3"), ('{"fare":-0.10}', "-0.10"),
+    ('{"fare":null}', None), ('{"fare":1.5,"x":{"y":[1]}}', "1.5"),
+])
+def test_numbers_keep_their_text(spark, line, fare):
+    row = parse_lines(spark.createDataFrame([(1, line)], "line_id int, line string")).first()
+    assert row.valid and row.fare == fare
+    assert row.company == ('a: 7, "b' if "company" in line else None)
+
+
+@pytest.mark.parametrize("line", ['{"fare":1} junk', '{"fare":1}{"fare":2}', '{"fare":1},', "{'fare':1}", '{"fare":1', "[1]", "", None])
+def test_only_one_whole_object_is_valid(spark, line):
+    row = parse_lines(spark.createDataFrame([(1, line)], "line_id int, line string")).first()
+    assert not row.valid

@@ -15,7 +15,7 @@ from tripyard import schemas
 # fraction, optional 'Z' or +HH:mm / -HH:mm offset.
 TIMESTAMP_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]"
-    r"(:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -52,7 +52,9 @@ def whole_int(text: str | Column) -> Column:
     """
     c = _col(text)
     d = c.try_cast("decimal(38,18)")
-    slow = F.when((d == F.floor(d)) & d.between(INT_MIN, INT_MAX), d.cast("int"))
+    # The decimal keeps 18 places, so a fraction beyond them is looked for in the text.
+    fraction = c.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\s*\z")
+    slow = F.when((d == F.floor(d)) & ~fraction & d.between(INT_MIN, INT_MAX), d.cast("int"))
     return F.coalesce(c.try_cast("int"), slow)
 
 

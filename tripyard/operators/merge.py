@@ -32,12 +32,17 @@ def _tagged(stored: DataFrame, incoming: DataFrame, order: list[str]) -> DataFra
 
 
 def staged_rows(records: DataFrame, load_ts: Column, order: list[str] | None = None) -> DataFrame:
-    """The staging rows a merge of `records` writes: per trip id the latest record, typed, stamped."""
+    """The staging rows a merge of `records` writes: per trip id the latest record, typed, stamped.
+
+    The record's place in the source stays beside them (PLACE_COLUMNS), so that
+    later merges can tell which version is newer.
+    """
     order = list(order or schemas.RECORD_ORDER)
     keyed = records.where(has_key(F.col("trip_id")))
     typed = keyed.select(*order, *typed_fields())
-    latest = latest_per_key(typed, order)
+    latest = latest_per_key(typed, order, fields=[*schemas.SOURCE_FIELDS, *order])
     return latest.select(
+        *[F.col(c).cast("long").alias(p) for c, p in zip(order, schemas.PLACE_COLUMNS, strict=True)],
         *schemas.SOURCE_FIELDS, load_ts.cast("timestamp_ntz").alias("ingested_at"),
         F.lit(None).cast("string").alias("source_hash"),
     )

@@ -129,7 +129,7 @@ def arrival_delay(records: DataFrame) -> DataFrame:
     """Records per whole days from trip start to fetch (floored), with distinct trips."""
     recs = distinct_records(records).select("trip_id", "fetched_at", wall_clock(F.col("trip_start_timestamp")).alias("s"))
     recs = recs.where(F.col("s").isNotNull())
-    days = F.floor(seconds_between(F.col("s"), F.col("fetched_at")) / 86400).cast("int")
+    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("s"), F.col("fetched_at")) / 86_400_000_000).cast("int")
     return recs.groupBy(days.alias("delay_days")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(F.when(has_key(F.col("trip_id")), F.col("trip_id"))).alias("trips"),

@@ -149,8 +149,9 @@ def revenue_trend(daily: DataFrame, days: int = 7) -> DataFrame:
 def payment_mix(fact: DataFrame) -> DataFrame:
     """Share of trips and of revenue by payment type over the whole period."""
     g = fact.groupBy(payment_label().alias("payment_type")).agg(trips(), F.sum("trip_total").alias("_rev"))
-    all_trips = collect_scalar(fact.select(F.count(F.lit(1))))
-    all_rev = collect_scalar(fact.select(F.sum("trip_total")))
+    whole = Window.partitionBy()  # over the grouped rows, one per payment type
+    g = g.withColumns({"_all_trips": F.sum("trips").over(whole), "_all_rev": F.sum("_rev").over(whole)})
+    all_trips, all_rev = F.col("_all_trips"), F.col("_all_rev")
     return g.select(
         "payment_type", "trips", F.col("_rev").cast(MONEY).alias("revenue_total"),
         ratio(F.col("trips"), all_trips, 6).alias("trip_share"),

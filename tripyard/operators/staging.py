@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -39,17 +39,14 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row that is greatest in `order` wins whole.
 
-    One aggregate of max_by(values, order): the partial aggregate before the
-    shuffle already collapses repeats of a hot key, so no task receives more
-    than one candidate per key from each input partition. `order` should end
-    with a column that tells apart rows that are not exact copies.
-    `fields` are the output columns and may include order columns.
+    The rows are ranked per key and the first is kept. Spark cuts each input
+    partition to one candidate per key before the shuffle, so repeats of a hot key
+    never meet in one task, and fields that nobody reads later are never read,
+    typed or shuffled. `order` should end with a column that tells apart rows that
+    are not exact copies; NULL is lowest. `fields` may include order columns.
     """
-    values = F.struct(*[F.col(f) for f in fields if f != key])
-    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    return rows.groupBy(key).agg(F.max_by(values, ranked).alias("_w")).select(
-        *[F.col(key) if f == key else F.col(f"_w.{f}").alias(f) for f in fields]
-    )
+    latest = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").select(*fields)
 
 
 def with_audit(rows: DataFrame, load_ts: Column, fill_hash: bool = False) -> DataFrame:

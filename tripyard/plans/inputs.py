@@ -70,16 +70,17 @@ class TripTables:
     def fact(self) -> DataFrame:
         return fact_ops.build_fact(self.merged())
 
-    @cached_property
-    def stored_fact(self) -> DataFrame:
-        """The fact written once to the shared folder (partitioned by trip_date) and read back.
+    def stored_fact(self, *columns: str) -> DataFrame:
+        """`columns` of the fact, written once to the shared folder and read back.
 
-        Reports that read the fact more than once use this, as they would the
-        stored fact table, so the merge behind it runs once instead of per branch.
+        Reports that read the fact more than once use this, so the merge behind it
+        runs once instead of per branch and only over the columns they need.
         """
-        root = fresh_dir(self.spark, "fact_trips")
-        folder = snapshots.write(self.fact(), root, 1, ["trip_date"])
-        return self.spark.read.parquet(folder).select(*schemas.FACT_COLUMNS)
+        return self.stored(self.fact().select(*columns), "fact_trips")
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        """df written once to the shared folder and read back."""
+        return self.spark.read.parquet(snapshots.write(df, fresh_dir(self.spark, purpose), 1))
 
     def archive_clock(self) -> Column:
         """Replay clock of the archive: the newest run's since_date, at midnight."""
@@ -96,9 +97,8 @@ class TripTables:
         return staging.stage_lines(self.parsed_lines(), self.archive_clock())
 
     def record_starts(self) -> DataFrame:
-        """Distinct landed records with their typed start as `start`."""
-        recs = staging.distinct_records(self.records)
-        return recs.withColumn("start", wall_clock(F.col("trip_start_timestamp")))
+        """Landed records with their typed start as `start`; a record stored twice is there twice."""
+        return self.records.withColumn("start", wall_clock(F.col("trip_start_timestamp")))
 
     def line_starts(self) -> DataFrame:
         """Valid archive lines with their typed start as `start`."""

@@ -12,15 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripyard import schemas
 from tripyard.functions.coercion import has_key, wall_clock
 from tripyard.operators import fact as fact_ops
-from tripyard.operators import kpis, merge
+from tripyard.operators import kpis, merge, staging
 from tripyard.operators import state as state_ops
 from tripyard.sinks import landing, snapshots
 from tripyard.sinks.keyed_table import KeyedTable
-from tripyard.sources.json_lines import parse_lines
+from tripyard.sources.json_lines import parse_lines, quarantine_reason
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +48,19 @@ class Tables:
         return self.path("landing")
 
 
-TABLE_SCHEMAS = {
-    "ingestion_state": schemas.STATE_SCHEMA,
-    "stg_trips": schemas.STAGING_SCHEMA,
-    "fact_trips": schemas.FACT_SCHEMA,
-}
+def table_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The seven tables of a pipeline; a KPI table has the schema its aggregate returns."""
+    fact = spark.createDataFrame([], schemas.FACT_SCHEMA)
+    now = F.lit(None).cast("timestamp_ntz")
+    return {
+        "ingestion_state": schemas.STATE_SCHEMA,
+        "stg_trips": schemas.STAGING_SCHEMA,
+        "fact_trips": schemas.FACT_SCHEMA,
+        "daily_kpis": kpis.daily_kpis(fact, now).schema,
+        "hourly_kpis": kpis.hourly_kpis(fact).schema,
+        "payment_kpis": kpis.payment_kpis(fact).schema,
+        "zone_kpis": kpis.zone_kpis(fact).schema,
+    }
 
 
 def set_up_tables(spark: SparkSession, tables: Tables) -> dict[str, str]:
@@ -60,7 +69,7 @@ def set_up_tables(spark: SparkSession, tables: Tables) -> dict[str, str]:
     Running it again changes nothing. Returns the newest folder of every table.
     """
     out = {}
-    for name, schema in TABLE_SCHEMAS.items():
+    for name, schema in table_schemas(spark).items():
         root = staging_table(tables).base_root if name == "stg_trips" else tables.path(name)
         last = snapshots.latest(spark, root)
         if last is None:
@@ -75,7 +84,7 @@ COMPACT_EVERY = 8  # staging deltas kept before they are folded into a new base
 
 def staging_table(tables: Tables) -> KeyedTable:
     """Staging as a base snapshot plus one delta per load (one writer per table)."""
-    return KeyedTable(tables.staging, "trip_id", schemas.STAGING_SCHEMA)
+    return KeyedTable(tables.staging, "trip_id", schemas.STAGING_SCHEMA, tuple(schemas.PLACE_COLUMNS))
 
 
 def current_staging(spark: SparkSession, tables: Tables, initial: DataFrame | None = None) -> DataFrame:
@@ -113,6 +122,13 @@ def upsert_job(
     return current_staging(spark, tables, initial_staging), sent
 
 
+def stage_job(spark: SparkSession, records: DataFrame, tables: Tables, load_ts: Column) -> DataFrame:
+    """Write the staged records, and beside them those set aside with a reason; returns the staged rows as written."""
+    staged, aside = staging.stage_records(records, load_ts)
+    snapshots.write(aside, tables.path("set_aside"), snapshots.next_version(spark, tables.path("set_aside")))
+    return spark.read.parquet(snapshots.write(staged, tables.path("staged"), snapshots.next_version(spark, tables.path("staged"))))
+
+
 def current(spark: SparkSession, root: str, initial: DataFrame | None, schema) -> DataFrame:
     """The newest committed snapshot of a table, else `initial`, else an empty table."""
     df = snapshots.read(spark, root)
@@ -163,12 +179,17 @@ def incremental_load(
     state = state_ops.register(current(spark, tables.state, initial_state, schemas.STATE_SCHEMA), [dataset])
     # Copies stored twice are identical, so the merge collapses them; no de-duplication shuffle here.
     typed = records.withColumn("_start", wall_clock(F.col("trip_start_timestamp")))
-    bound = resolve_bound(state, dataset, typed.select(F.col("_start").alias("start")))
+    bound = _scalar(state.where(F.col("dataset") == dataset).select(F.max("last_watermark_ts")))
+    if bound is None:
+        bound = resolve_bound(state, dataset, typed.select(F.col("_start").alias("start")))
     lower = F.lit(bound).cast("timestamp_ntz")
     if overlap:
         lower = lower - F.expr(f"INTERVAL {overlap}")
-    batch = typed.where(F.col("_start") > lower)
-    landing.land(batch.drop("_start"), tables.landing)
+    first_day = _scalar(spark.range(1).select(F.date_format(lower, "yyyy-MM-dd")))
+    # Accepted text begins with the date, so this plain filter is safe and reaches the files.
+    batch = typed.where((F.col("trip_start_timestamp") >= first_day) & (F.col("_start") > lower))
+    # The load's number changes only when the state is committed: a retry replaces its own landing.
+    landing.land(batch.drop("_start"), tables.landing, snapshots.next_version(spark, tables.state))
     merge_into_staging(spark, batch.drop("_start"), tables, load_ts, initial_staging)
     if not stop_before_state:
         advanced = state_ops.advance(state, dataset, batch.select(F.col("_start").alias("start")), load_ts)
@@ -198,6 +219,9 @@ def initial_backfill(
     no_watermark = state.where(F.col("dataset") == dataset).withColumn("last_watermark_ts", F.lit(None).cast("timestamp_ntz"))
     bound = _scalar(state_ops.start_bounds(no_watermark, maxima, lookback_days).select("start_bound"))
     batch = parsed.where(F.col("_start") > F.lit(bound).cast("timestamp_ntz"))
+    reason = quarantine_reason(parsed)
+    bad = parsed.where(reason.isNotNull()).select("line_id", "run_id", reason.alias("reason"))
+    snapshots.write(bad, tables.path("quarantine"), snapshots.next_version(spark, tables.path("quarantine")))
     valid = batch.where(F.col("valid")).drop("_start")
     merge_into_staging(spark, valid, tables, load_ts, order=list(schemas.LINE_ORDER))
     written = current_staging(spark, tables)
@@ -254,7 +278,7 @@ def rebuild_analytics(spark: SparkSession, staged: DataFrame, root: str, refresh
     return kpis.table_counts({name: spark.read.parquet(folders[name]) for name in ANALYTIC_TABLES})
 
 
-def raw_landing(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
-    """Land every record as a JSON line per run, then count the lines landed per run."""
-    landing.land(records, root)
+def raw_landing(spark: SparkSession, records: DataFrame, root: str, load: int = 1) -> DataFrame:
+    """Land every record of one load as a JSON line per run, then count the lines landed per run by all loads."""
+    landing.land(records, root, load)
     return landing.landed_counts(spark, root)

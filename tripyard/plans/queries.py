@@ -19,14 +19,20 @@ from tripyard.operators import state as state_ops
 from tripyard.plans import jobs
 from tripyard.plans.inputs import ARCHIVE_DATASET, TRIP_DATASET, TripTables
 from tripyard.session import fresh_dir
+from tripyard.sinks import snapshots
 from tripyard.streaming import monitors, staging_stream
 from tripyard.streaming.sources import table_stream
 from tripyard.sources.json_lines import quarantine_reason
 
 
+# What the daily KPIs read of the fact.
+DAILY_COLUMNS = ["trip_date", "trip_total", "tips", "trip_miles", "trip_seconds", "speed_mph"]
+
+
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed landed records, one current row per trip id."""
-    return TripTables(spark, folder).staged()
+    """Typed landed records, one current row per trip id; records without an id are written beside them with a reason."""
+    t = TripTables(spark, folder)
+    return jobs.stage_job(spark, t.records, jobs.Tables(fresh_dir(spark, "stage_trips")), t.clock())
 
 
 def upsert_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,13 +71,13 @@ def ntile_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = TripTables(spark, folder)
-    fact = t.stored_fact
+    fact = t.stored_fact(*DAILY_COLUMNS)
     return kpis.table_counts({"fact_trips": fact, "daily_kpis": kpis.daily_kpis(fact, t.clock())})
 
 
 def _daily(t: TripTables) -> DataFrame:
-    """Daily KPIs for reports that read them more than once: over the stored fact."""
-    return kpis.daily_kpis(t.stored_fact, t.clock())
+    """Daily KPIs for reports that read them more than once: the small table is stored."""
+    return t.stored(kpis.daily_kpis(t.fact(), t.clock()), "daily_kpis")
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +85,7 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_p99(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_p99(TripTables(spark, folder).stored_fact)
+    return reports.daily_p99(TripTables(spark, folder).stored_fact("trip_date", "trip_total"))
 
 
 def daily_p99_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +97,7 @@ def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_mix(TripTables(spark, folder).stored_fact)
+    return reports.payment_mix(TripTables(spark, folder).fact())
 
 
 def top_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,12 +134,12 @@ def geo_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def premium_trips(spark: SparkSession, folder: str) -> DataFrame:
-    fact = TripTables(spark, folder).stored_fact
+    fact = TripTables(spark, folder).stored_fact("trip_id", "trip_date", "company", "payment_type", "trip_total")
     return reports.premium_trips(fact, reports.daily_p99(fact))
 
 
 def premium_summary(spark: SparkSession, folder: str) -> DataFrame:
-    fact = TripTables(spark, folder).stored_fact
+    fact = TripTables(spark, folder).stored_fact("trip_date", "trip_total")
     return reports.premium_summary(fact, reports.daily_p99(fact))
 
 
@@ -146,7 +152,7 @@ def week_over_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_hour_demand(TripTables(spark, folder).stored_fact)
+    return reports.weekday_hour_demand(TripTables(spark, folder).stored_fact("trip_date", "trip_hour", "trip_total"))
 
 
 def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +160,7 @@ def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.company_monthly_share(TripTables(spark, folder).stored_fact)
+    return reports.company_monthly_share(TripTables(spark, folder).stored_fact("trip_date", "company", "trip_total"))
 
 
 def tip_behaviour(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +177,7 @@ def revenue_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = TripTables(spark, folder)
-    fact = t.stored_fact
+    fact = t.stored_fact(*DAILY_COLUMNS, "trip_hour", "payment_type", "pickup_community_area", "dropoff_community_area")
     return reports.kpi_reconciliation(
         kpis.daily_kpis(fact, t.clock()), kpis.hourly_kpis(fact), kpis.payment_kpis(fact),
         kpis.zone_kpis(fact), fact,
@@ -200,8 +206,8 @@ def bootstrap_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _slice(t: TripTables, lower: Column) -> DataFrame:
-    starts = t.record_starts()
-    return starts.where(F.col("start") > lower).select(
+    starts = staging.distinct_records(t.record_starts().where(F.col("start") > lower))
+    return starts.select(
         "page_id", "row_in_page", "run_id", "trip_id", F.col("start").alias("trip_start_timestamp")
     )
 
@@ -219,10 +225,11 @@ def overlap_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """The state after committing the strict incremental slice."""
+    """The state after loading the strict incremental slice: staging is written first, then the state."""
     t = TripTables(spark, folder)
-    batch = incremental_slice(spark, folder).select(F.col("trip_start_timestamp").alias("start"))
-    return state_ops.advance(t.state, TRIP_DATASET, batch, t.clock())
+    tables = jobs.Tables(fresh_dir(spark, "advance_watermark"))
+    jobs.incremental_load(spark, t.records, tables, TRIP_DATASET, t.clock(), initial_staging=t.snapshot, initial_state=t.state)
+    return snapshots.read(spark, tables.state)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,9 +238,9 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     row = t.state.where(F.col("dataset") == TRIP_DATASET)
     wm = collect_scalar(row.select(F.max("last_watermark_ts")))
     committed = collect_scalar(row.select(F.max("last_run_at")))
-    late = t.record_starts().where(
+    late = staging.distinct_records(t.record_starts().where(
         (F.col("fetched_at") > committed) & F.col("start").isNotNull() & (F.col("start") <= wm)
-    )
+    ))
     return late.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("late_records"),
         F.count_distinct("trip_id").alias("late_trips"),
@@ -256,9 +263,10 @@ def ingestion_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset: bound, newest source start, records pending after the bound and the lag."""
     t = TripTables(spark, folder)
     starts = t.dataset_starts()
-    maxima = state_ops.source_max(starts)
+    maxima = state_ops.source_max(starts)  # copies cannot change a maximum
     bounds = state_ops.start_bounds(t.state, maxima, strict=False)
     pending = None
+    starts[TRIP_DATASET] = staging.distinct_records(starts[TRIP_DATASET])
     for dataset, rows in starts.items():
         one = rows.where(F.col("start").isNotNull()).select(F.lit(dataset).alias("dataset"), "start")
         pending = one if pending is None else pending.unionByName(one)
@@ -301,12 +309,18 @@ def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.violations(TripTables(spark, folder).records)
+    """What breaks the staging contract, per record and column; the valid records are written beside it."""
+    t = TripTables(spark, folder)
+    valid, bad = quality.split_valid(t.records)
+    t.stored(valid, "valid_records")
+    return t.stored(bad, "rejected_fields")
 
 
 def json_archive_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed staging rows from the JSON-lines archive."""
-    return TripTables(spark, folder).staged_lines()
+    """Typed staging rows from the JSON-lines archive; lines that cannot be staged are written beside them."""
+    t = TripTables(spark, folder)
+    t.stored(json_line_quarantine(spark, folder), "quarantine")
+    return t.staged_lines()
 
 
 def json_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,3 +112,6 @@ LINE_ORDER = ["run_id", "page_offset", "line_no", "line_id"]
 RECORD_KEY = ["page_id", "row_in_page"]
 
 MONEY = T.DecimalType(18, 2)
+
+# A stored staging row's place in the source: the values of RECORD_ORDER or LINE_ORDER.
+PLACE_COLUMNS = ["_place_1", "_place_2", "_place_3", "_place_4"]

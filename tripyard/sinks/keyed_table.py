@@ -3,7 +3,9 @@
 A merge that replaces a row wholesale does not depend on the stored row, so a
 batch only has to write its own rows: delta `v` holds the rows batch `v`
 replaces or inserts. The current table is the newest version of every key
-over the base and the deltas after it. Compaction folds the deltas into a new
+over the base and the deltas after it. Which version is newer follows from the
+rows' place in the source, kept in internal columns, and not from the batch that
+brought them: files may be read out of order, and a batch may be written twice. Compaction folds the deltas into a new
 base (named by the last delta it includes), so reads stay one aggregate over a
 bounded number of deltas, and a batch costs its own size instead of the table's.
 """
@@ -19,7 +21,9 @@ from tripyard.sinks import snapshots
 
 
 class KeyedTable:
-    def __init__(self, root: str, key: str, schema: StructType):
+    def __init__(self, root: str, key: str, schema: StructType, place: tuple[str, ...] = ()):
+        """`place` names the internal columns that order a key's versions; rows without them are oldest."""
+        self.place = list(place)
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
@@ -48,7 +52,7 @@ class KeyedTable:
 
     def read(
         self, spark: SparkSession, initial: DataFrame | None = None, upto: int | None = None,
-        keys: DataFrame | None = None,
+        keys: DataFrame | None = None, with_place: bool = False,
     ) -> DataFrame:
         """The table: per key, the row of the newest delta holding it, else the base row.
 
@@ -56,6 +60,7 @@ class KeyedTable:
         frame with the key column, restricts the read to those keys before the
         versions are compared, so a lookup never shuffles the whole table.
         """
+        fields = [*self.place, *self.schema.names] if with_place else self.schema.names
         version, base = self._base(spark, initial, upto)
         deltas = self._deltas(spark, version, upto)
 
@@ -63,15 +68,16 @@ class KeyedTable:
             return df if keys is None else df.join(keys, self.key, "left_semi")
 
         if not deltas:
-            return restrict(base)
-        tagged = restrict(base).select(F.lit(version).alias("_v"), *self.schema.names)
+            return self._placed(restrict(base), version).select(*fields)
+        tagged = self._placed(restrict(base), version)
         for v, folder in deltas:
-            part = restrict(spark.read.parquet(folder)).select(F.lit(v).alias("_v"), *self.schema.names)
-            tagged = tagged.unionByName(part)
-        # Within one version a key appears once, except when a replayed batch wrote a second
-        # attempt of the same rows; ingested_at then breaks the tie.
-        order = ["_v", *[c for c in ("ingested_at",) if c in self.schema.names]]
-        return latest_per_key(tagged, order, key=self.key, fields=self.schema.names)
+            tagged = tagged.unionByName(self._placed(restrict(spark.read.parquet(folder)), v))
+        order = [*self.place, "_v", *[c for c in ("ingested_at",) if c in self.schema.names]]
+        return latest_per_key(tagged, order, key=self.key, fields=fields)
+
+    def _placed(self, rows: DataFrame, version: int) -> DataFrame:
+        place = [F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c) for c in self.place]
+        return rows.select(F.lit(version).alias("_v"), *place, *self.schema.names)
 
     def next_version(self, spark: SparkSession) -> int:
         versions = [v for v, _ in snapshots.committed(spark, self.base_root)]
@@ -79,7 +85,7 @@ class KeyedTable:
         return max(versions, default=0) + 1
 
     def add_delta(self, rows: DataFrame, version: int) -> str:
-        return snapshots.write(rows.select(*self.schema.names), self.delta_root, version)
+        return snapshots.write(rows.select(*[c for c in self.place if c in rows.columns], *self.schema.names), self.delta_root, version)
 
     def pending_deltas(self, spark: SparkSession) -> int:
         last = snapshots.latest(spark, self.base_root)
@@ -90,4 +96,4 @@ class KeyedTable:
         deltas = snapshots.committed(spark, self.delta_root)
         if not deltas:
             return
-        snapshots.write(self.read(spark, initial), self.base_root, deltas[-1][0])
+        snapshots.write(self.read(spark, initial, with_place=True), self.base_root, deltas[-1][0])

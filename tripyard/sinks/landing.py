@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
+from tripyard.sinks import snapshots
 
 
 def record_line(extra_col: str = "extra_fields") -> Column:
@@ -18,26 +21,26 @@ def record_line(extra_col: str = "extra_fields") -> Column:
     return F.when(has_extra & (base == "{}"), extra).when(has_extra, joined).otherwise(base)
 
 
-def land(records: DataFrame, root: str) -> None:
-    """Write one JSON line per record under `<root>/run_id=<run>/`.
+def land(records: DataFrame, root: str, load: int) -> str:
+    """Write one JSON line per record of a load to a new folder, with a `run_id=<run>` folder per run.
 
-    Only the runs present in `records` are replaced (dynamic partition overwrite),
-    so rerunning a run replaces its folder and two runs never share a file.
+    Nothing landed before is touched. When a stopped load is retried under the same
+    number, readers take its latest complete attempt. Returns the folder.
     """
     # Rebalanced on run_id so each run's folder gets a few evenly sized files.
     out = records.select("run_id", record_line().alias("value")).hint("rebalance", "run_id")
-    spark = records.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("run_id").text(root)
-    finally:
-        spark.conf.set(key, before)
+    folder = snapshots.new_folder(root, load)
+    out.write.partitionBy("run_id").text(folder)
+    return folder
+
+
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed line (value, run_id) of the latest complete attempt of each load."""
+    folders = dict(snapshots.committed(spark, root)).values()
+    parts = [spark.read.text(f).select("value", F.col("run_id").cast("long").alias("run_id")) for f in folders]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], "value string, run_id long")
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines landed per run, read back from the files."""
-    return spark.read.text(root).groupBy(F.col("run_id").cast("long").alias("run_id")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    return landed_lines(spark, root).groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))

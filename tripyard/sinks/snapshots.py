@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(version, folder) of every committed snapshot under root, oldest first."""
+    """(version, folder) of every committed snapshot under root, oldest first; attempts of one version by time."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -33,9 +33,15 @@ def committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         m = _NAME.match(name)
-        if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append((int(m.group(1)), f"{root.rstrip('/')}/{name}"))
-    return sorted(out)
+        done = st.getPath().suffix("/_SUCCESS")
+        if m and st.isDirectory() and fs.exists(done):
+            out.append((int(m.group(1)), fs.getFileStatus(done).getModificationTime(), f"{root.rstrip('/')}/{name}"))
+    return [(version, folder) for version, _, folder in sorted(out)]
+
+
+def new_folder(root: str, version: int) -> str:
+    """A folder for one attempt at writing a version."""
+    return f"{root.rstrip('/')}/v{version:012d}_{uuid.uuid4().hex}"
 
 
 def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
@@ -56,7 +62,7 @@ def write(df: DataFrame, root: str, version: int, partition_by: list[str] | None
     ones together, so each value gets a few evenly sized files instead of one
     file per task per value.
     """
-    folder = f"{root.rstrip('/')}/v{version:012d}_{uuid.uuid4().hex}"
+    folder = new_folder(root, version)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")

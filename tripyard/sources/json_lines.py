@@ -24,7 +24,18 @@ LINE_SCHEMA = T.StructType(
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one complete JSON object."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(c).isNotNull()
+    return F.json_object_keys(c).isNotNull() & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+
+
+def numbers_as_text(line: Column) -> Column:
+    """A flat JSON object with its numbers put in quotes, so that `1.50` is read as written.
+
+    The pattern steps over whole strings, so digits inside them stay as they are.
+    Lines with nested values keep their numbers.
+    """
+    outside = r'[^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+'
+    quoted = F.regexp_replace(line, rf"\G({outside})(-?[0-9][0-9.eE+-]*+)", r'$1"$2"')
+    return F.when(line.rlike(r"^\s*\{[^\[{]*\z"), quoted).otherwise(line)
 
 
 def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str = "line") -> DataFrame:
@@ -32,7 +43,9 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str =
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
     parsed = lines.select(
         *keep,
-        F.from_json(F.col(line_col), LINE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias("_j"),
+        F.from_json(numbers_as_text(F.col(line_col)), LINE_SCHEMA, {
+            "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+        }).alias("_j"),
         is_json_object(F.col(line_col)).alias("_object"),
     )
     valid = F.col("_object") & F.col(f"_j.{_CORRUPT}").isNull()

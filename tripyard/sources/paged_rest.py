@@ -27,7 +27,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from tripyard import schemas
 
 Fetcher = Callable[[str, dict], list]
-TIME_FORMAT = "%Y-%m-%dT%H:%M:%S"
 PAGE_SIZE = 10000  # rows per request
 HTTP_TIMEOUT = 90  # seconds per request
 
@@ -67,16 +66,16 @@ def probe_newest_start(fetch: Fetcher, dataset: str, time_field: str = "trip_sta
     text = rows[0].get("mx") if rows else None
     if not text:
         raise RuntimeError(f"dataset {dataset} holds no {time_field}")
-    return dt.datetime.fromisoformat(text.replace("Z", "")[:19])
+    return dt.datetime.fromisoformat(text).replace(tzinfo=None)  # wall clock, fraction included
 
 
 def time_slices(start: dt.datetime, end: dt.datetime, count: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """`count` disjoint (lo, hi] ranges covering (start, end], whole seconds."""
-    total = int((end - start).total_seconds())
-    if total <= 0:
+    """`count` disjoint (lo, hi] ranges covering (start, end]; inner bounds are whole seconds after start."""
+    if end <= start:
         return []
+    total = int((end - start).total_seconds())
     count = max(1, min(count, total))
-    bounds = [start + dt.timedelta(seconds=total * i // count) for i in range(count + 1)]
+    bounds = [start + dt.timedelta(seconds=total * i // count) for i in range(count)] + [end]
     return list(zip(bounds[:-1], bounds[1:]))
 
 
@@ -95,7 +94,7 @@ class TripServiceReader(DataSourceReader):
         start = dt.datetime.fromisoformat(self.options["start"])
         end = dt.datetime.fromisoformat(self.options["end"])
         slices = time_slices(start, end, int(self.options.get("slices", 8)))
-        return [TimeSlice(lo.strftime(TIME_FORMAT), hi.strftime(TIME_FORMAT)) for lo, hi in slices]
+        return [TimeSlice(lo.isoformat(), hi.isoformat()) for lo, hi in slices]
 
     def read(self, partition: TimeSlice) -> Iterator[tuple]:
         fetch = resolve_fetcher(self.options)

@@ -1,9 +1,8 @@
-"""Landing monitors kept by stateful streaming aggregations, one row per load run.
+"""Landing monitors kept from the stream of landed pages, one row per load run.
 
-Copies of a record stored twice share every column, fetched_at included, so
-they are dropped with a bounded de-duplication state: keys are kept only while
-their fetch time is within DEDUP_DELAY of the newest fetch seen. Per-run totals
-are small (one row per run) and are rewritten in full each micro-batch.
+A record can be stored twice and files can arrive in any order, days apart. Each
+micro-batch therefore writes its distinct records, a few narrow columns, and the
+summary removes copies across batches when it is read: no record is ever too late.
 """
 
 from __future__ import annotations
@@ -16,14 +15,6 @@ from tripyard.functions.coercion import has_key, wall_clock
 from tripyard.operators.ordering import positions
 from tripyard.sinks import snapshots
 
-DEDUP_DELAY = "3 days"
-
-
-def _event_time(stream: DataFrame) -> DataFrame:
-    # Watermarks need a zoned timestamp; the fetch time is a wall-clock time read in the session zone.
-    return stream.withColumn("_event", F.col("fetched_at").cast("timestamp")).withWatermark("_event", DEDUP_DELAY)
-
-
 def _complete_to_snapshots(agg: DataFrame, root: str, checkpoint: str) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
         snapshots.write(batch, root, batch_id + 1)
@@ -36,33 +27,31 @@ def _complete_to_snapshots(agg: DataFrame, root: str, checkpoint: str) -> None:
 
 
 def monitor_runs(stream: DataFrame, root: str, checkpoint: str) -> None:
-    """Drain the landed-record stream into per-run record and trip counts under `root`."""
-    records = _event_time(stream).dropDuplicatesWithinWatermark(list(schemas.RECORD_KEY))
+    """Drain the landed-record stream into the columns the run summary needs, one row per record and batch."""
     start_text = F.col("trip_start_timestamp")
-    stats = records.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(~has_key(F.col("trip_id")), 1)).alias("keyless"),
-        F.count(F.when(start_text.isNotNull() & wall_clock(start_text).isNull(), 1)).alias("bad_start"),
-        F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"),
-    )
-    _complete_to_snapshots(stats, f"{root}/records", f"{checkpoint}/records")
-    trips = (
-        _event_time(stream.where(has_key(F.col("trip_id"))))
-        .dropDuplicatesWithinWatermark(["run_id", "trip_id"])
-        .groupBy("run_id").agg(F.count(F.lit(1)).alias("trips"))
-    )
-    _complete_to_snapshots(trips, f"{root}/trips", f"{checkpoint}/trips")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            *schemas.RECORD_KEY, "run_id", F.when(has_key(F.col("trip_id")), F.col("trip_id")).alias("trip_id"),
+            (start_text.isNotNull() & wall_clock(start_text).isNull()).alias("bad_start"), "fetched_at",
+        )
+        snapshots.write(rows.dropDuplicates(list(schemas.RECORD_KEY)), f"{root}/records", batch_id + 1)
+
+    q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: records, keyless, bad_start, trips, first_fetch and last_fetch."""
-    stats = snapshots.read(spark, f"{root}/records")
-    trips = snapshots.read(spark, f"{root}/trips")
-    out = stats.join(trips, "run_id", "left")
-    return out.select(
-        "run_id", "records", "keyless", "bad_start",
-        F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips"), "first_fetch", "last_fetch",
+    """Per run: records, keyless, bad_start, trips, first_fetch and last_fetch, over distinct records."""
+    batches = [f for _, f in snapshots.committed(spark, f"{root}/records")]
+    records = spark.read.parquet(*batches).dropDuplicates(list(schemas.RECORD_KEY))
+    return records.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("trip_id").isNull(), 1)).alias("keyless"),
+        F.count(F.when(F.col("bad_start"), 1)).alias("bad_start"),
+        F.count_distinct("trip_id").alias("trips"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
     )
 
 

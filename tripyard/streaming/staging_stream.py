@@ -2,9 +2,10 @@
 
 Each micro-batch is merged into staging by the rules of the batch upsert. Because
 a replacement takes every column from the incoming record, a batch writes only
-its own rows, as delta `batch_id + 1` of a base-plus-deltas table, and costs its
-own size rather than the table's; deltas are folded into a new base every few
-batches. A batch replayed after a stop writes the same delta again. Progress
+its own rows, as the next delta of a base-plus-deltas table, and costs its own
+size rather than the table's; deltas are folded into a new base every few batches.
+A batch replayed after a stop writes the same rows again, which changes nothing,
+because a row's place in the source decides which version is newest. Progress
 lives in the checkpoint, so a restart neither repeats nor skips committed batches.
 """
 
@@ -19,6 +20,7 @@ from tripyard import schemas
 from tripyard.functions.literals import collect_scalar
 from tripyard.operators import fact as fact_ops
 from tripyard.operators import kpis, merge
+from tripyard.operators.staging import latest_per_key
 from tripyard.plans.jobs import Tables, staging_table
 from tripyard.sinks import snapshots
 from tripyard.sources.json_lines import parse_lines, quarantine_reason
@@ -53,7 +55,7 @@ def merge_batch(
     clock: Column,
     order: list[str],
 ) -> DataFrame:
-    """Write the staging rows one micro-batch replaces or inserts as delta `batch_id + 1`.
+    """Write the staging rows one micro-batch replaces or inserts as the next delta.
 
     The rows are the batch's latest record per trip id, typed; stored rows are
     not read, because a replacement takes every column from the record. Every
@@ -61,7 +63,7 @@ def merge_batch(
     """
     table = staging_table(tables)
     rows = merge.staged_rows(batch, clock, order)
-    folder = table.add_delta(rows, batch_id + 1)
+    folder = table.add_delta(rows, table.next_version(spark))
     if table.pending_deltas(spark) >= COMPACT_EVERY:
         table.compact(spark, initial_staging)
     return spark.read.parquet(folder)
@@ -165,10 +167,18 @@ def stream_daily_kpis(
     up by trip id in staging as of the previous batch) and adds the new one, so
     a correction replaces the earlier version, also when it moves the trip to
     another day. The gated daily maximum comes from a per-day histogram of
-    totals, which supports removal. All reads are pinned to the previous
-    version, so a replayed batch recomputes the same state.
+    totals, which supports removal. Each committed state notes the staging version
+    it includes, and reads are pinned to it, so a replayed batch recomputes the same state.
     """
-    state_root, hist_root = tables.path("daily_state"), tables.path("daily_totals")
+    state_root, hist_root, seen_root = (tables.path(n) for n in ("daily_state", "daily_totals", "daily_staging_version"))
+    table = staging_table(tables)
+
+    def note_version(at: int) -> None:
+        last = table.next_version(spark) - 1
+        snapshots.write(spark.createDataFrame([(last,)], "version long"), seen_root, at)
+
+    if snapshots.latest(spark, seen_root) is None:
+        note_version(0)
 
     def as_of(root: str, version: int) -> DataFrame | None:
         snaps = [f for v, f in snapshots.committed(spark, root) if v <= version]
@@ -177,12 +187,16 @@ def stream_daily_kpis(
     def each(batch: DataFrame, batch_id: int) -> None:
         clock = batch_clock(batch)
         state, hist = as_of(state_root, batch_id), as_of(hist_root, batch_id)
+        seen = as_of(seen_root, batch_id).first()["version"]
         if state is None:
-            state, hist = _contribution(fact_ops.build_fact(initial_staging), 1, initial_clock)
-        table = staging_table(tables)
-        new_rows = merge.staged_rows(batch, clock, schemas.RECORD_ORDER)
-        ids = new_rows.select("trip_id")
-        old_rows = table.read(spark, initial_staging, upto=batch_id, keys=ids)
+            before = table.read(spark, initial_staging, upto=seen)
+            state, hist = _contribution(fact_ops.build_fact(before), 1, initial_clock)
+        incoming = merge.staged_rows(batch, clock, schemas.RECORD_ORDER)
+        stored = table.read(spark, initial_staging, upto=seen, keys=incoming.select("trip_id"), with_place=True)
+        old_rows = stored.select(*schemas.STAGING_COLUMNS)
+        # A late file can bring an older version than the stored one; the newer of the two counts.
+        both = stored.select(F.lit(0).alias("_new"), "*").unionByName(incoming.select(F.lit(1).alias("_new"), "*"))
+        new_rows = latest_per_key(both, [*schemas.PLACE_COLUMNS, "_new"], fields=schemas.STAGING_COLUMNS)
         plus = _contribution(fact_ops.build_fact(new_rows), 1, clock)
         minus = _contribution(fact_ops.build_fact(old_rows), -1, clock)
         new_state = _fold(
@@ -193,6 +207,7 @@ def stream_daily_kpis(
         new_hist = _fold([hist, plus[1], minus[1]], ["dt", "trip_total"],
                          [F.sum("n").cast("long").alias("n")], F.col("n") > 0)
         merge_batch(spark, batch, batch_id, tables, initial_staging, clock, schemas.RECORD_ORDER)
+        note_version(batch_id + 1)
         snapshots.write(new_hist, hist_root, batch_id + 1)
         snapshots.write(new_state, state_root, batch_id + 1)
 
