@@ -2,32 +2,84 @@
 
 A line's set holds its distinct words. Two sets with Jaccard similarity t share a
 word among the first |x| - ceil(t |x|) + 1 of each when both are ordered the same
-way; rare words come first, so few lines share one. Length and positional filters
-drop pairs that cannot reach t, and the rest is verified. Only DataFrame functions
-are used. Word frequencies are counted in a fixed number of hash buckets, which
-bounds what the driver holds; two words in one bucket only change the order.
+way; rare words come first, so few lines share one. At the first word they share,
+enough words must be left in both to reach t, which covers length and position.
+Each set also has a bitmap in which every word flips one bit: two bitmaps that
+differ in more bits than the sets may differ in words rule the pair out. The pairs
+left are verified word by word. Only DataFrame functions are used.
+
+Word frequencies are counted in a fixed number of hash buckets, which bounds what
+the driver holds; two words in one bucket only change the order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import stored
 
-RARITY_BUCKETS = 1 << 15
+RARITY_BITS = 16
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, mark, line_no, words) of lines with at least min_words distinct words."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_remove(F.array_distinct(F.split(F.lower("line"), r"[\x20\x09-\x0D]+")), "")
-    return lines.select("doc_id", "mark", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("words")).where(F.size("words") >= min_words)
+def _line_words(line: Column) -> Column:
+    """Hashes of a line's distinct words."""
+    words = F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def _key():
-    """A number for a set of words, whatever their order."""
-    return F.xxhash64(F.array_sort("words")).alias("key")
+def _bucket(word: Column) -> Column:
+    return word.bitwiseAND(F.lit((1 << RARITY_BITS) - 1)).cast("int")
+
+
+def _rarity_order(docs: DataFrame) -> Column:
+    """The place of each hash bucket when buckets are ordered by how often their words occur, as one constant array."""
+    words = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(_line_words(F.col("line"))).alias("w"))
+    often = {r["b"]: r["count"] for r in words.groupBy(_bucket(F.col("w")).alias("b")).count().collect()}
+    place = [0] * (1 << RARITY_BITS)
+    for i, b in enumerate(sorted(range(len(place)), key=lambda b: often.get(b, 0))):
+        place[b] = i
+    return F.split(F.lit(",".join(map(str, place))), ",").cast("array<int>")
+
+
+def _lines(docs: DataFrame, min_words: int, order: Column) -> DataFrame:
+    """docs without text, and (line_no, words, key) of lines with at least min_words distinct words.
+
+    `words` is sorted, rare words first: the place of a word's bucket replaces the
+    bucket's number in the hash, so words stay distinct. `key` stands for the set.
+    """
+    half = 1 << (RARITY_BITS - 1)
+    place = lambda w: (F.element_at(order, _bucket(w) + 1) - half).cast("long")
+    number = lambda w: F.shiftleft(place(w), 64 - RARITY_BITS).bitwiseOR(F.shiftrightunsigned(w, RARITY_BITS))
+    lines = docs.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).drop("text")
+    ranked = F.sort_array(F.transform(_line_words(F.col("line")), number))
+    # Exploding a list of one set or none computes it once; a filter on its size would compute it again.
+    long_enough = F.filter(F.array(ranked), lambda words: F.size(words) >= min_words)
+    return lines.select("*", F.explode(long_enough).alias("words")).drop("line").withColumn("key", F.xxhash64("words"))
+
+
+def _bitmap(half: int) -> Column:
+    """One half of 128 bits, of which every word flips one."""
+    own = F.filter("words", lambda w: w.bitwiseAND(F.lit(64)) == half * 64)
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of keys of sets (key, size, bits_a, bits_b, prefix) that may be `percent` similar."""
+    heads = sets.select("key", "size", "bits_a", "bits_b", F.posexplode("prefix").alias("at", "w"))
+    heads = heads.select("w", "key", "size", (F.col("size") - F.col("at")).alias("rest"), "bits_a", "bits_b").repartition("w")
+    a, b = heads.alias("a"), heads.alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    differ = F.bit_count(F.col("a.bits_a").bitwiseXOR(F.col("b.bits_a"))) + F.bit_count(F.col("a.bits_b").bitwiseXOR(F.col("b.bits_b")))
+    near = a.join(
+        b,
+        (F.col("a.w") == F.col("b.w"))
+        & (F.col("a.key") < F.col("b.key"))
+        & (F.least("a.rest", "b.rest") * (100 + percent) >= both * percent)
+        & ((both - differ) * (100 + percent) >= both * 2 * percent),
+    )
+    return near.select(F.col("a.key").alias("x"), F.col("b.key").alias("y")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> DataFrame:
@@ -37,46 +89,38 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> Da
     `percent` similar. Lines with fewer than `min_words` distinct words stay. Rows
     that repeat both doc_id and text count as one document. A NULL doc_id comes first.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("text").isNotNull())
-    bucket = lambda w: F.pmod(w, F.lit(RARITY_BUCKETS)).cast("int")
-    counts = _lines(docs, min_words).select(F.explode("words").alias("w")).groupBy(bucket(F.col("w")).alias("b")).count().collect()
-    often = [0] * RARITY_BUCKETS
-    for r in counts:
-        often[r["b"]] = r["count"]
-    often = F.split(F.lit(",".join(map(str, often))), ",").cast("array<int>")  # folded to one constant
-
-    place = F.struct("doc_id", "line_no", "mark")
-    found = stored(_lines(docs, min_words).select(_key(), place.alias("place")), "line-keys")
-    classes = found.groupBy("key").agg(F.min("place").alias("first"), F.count_distinct("place").alias("n"))
-
-    ranked = F.array_sort(F.transform("words", lambda w: F.struct(F.element_at(often, bucket(w) + 1).alias("n"), w.alias("w"))))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark")).where(F.col("text").isNotNull())
+    order = _rarity_order(docs)
     size = F.size("words")
-    prefix = F.slice(ranked, 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    heads = _lines(docs, min_words).select(_key(), size.alias("size"), F.posexplode(prefix).alias("at", "w"))
-    heads = heads.select(F.col("w.w").alias("w"), "key", "size", "at").repartition("w").distinct()
-    a, b = heads.alias("a"), heads.alias("b")
-    least = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent))
-    most = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    near = a.join(b, (F.col("a.w") == F.col("b.w")) & (F.col("a.key") != F.col("b.key")) & (F.col("a.size") <= F.col("b.size"))
-                  & (F.col("a.size") * 100 >= F.col("b.size") * percent) & (most >= least))
-    pairs = stored(near.select(F.least("a.key", "b.key").alias("x"), F.greatest("a.key", "b.key").alias("y")).distinct(), "line-pairs")
+    found = _lines(docs, min_words, order).select(
+        "key",
+        F.struct("doc_id", "line_no", "mark").alias("place"),
+        size.alias("size"),
+        _bitmap(0).alias("bits_a"),
+        _bitmap(1).alias("bits_b"),
+        F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
+    )
+    found = stored(found, "line-sets")
+    same = [F.any_value(c).alias(c) for c in ("size", "bits_a", "bits_b", "prefix")]  # equal in all rows of a key
+    sets = stored(found.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"), *same), "distinct-line-sets")
+    firsts = sets.select("key", "first")
+    pairs = stored(_candidates(sets, percent), "line-pairs")
 
     # The words of candidate lines, read again from the first place of each.
-    asked = pairs.select(F.explode(F.array("x", "y")).alias("key")).distinct().join(classes, "key")
+    asked = pairs.select(F.explode(F.array("x", "y")).alias("key")).distinct().join(firsts, "key")
     asked = asked.groupBy(F.col("first.doc_id").alias("d"), F.col("first.mark").alias("m")).agg(F.collect_set("first.line_no").alias("nos"))
-    texts = docs.join(asked, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("m"))).select("doc_id", "text", "nos")
+    texts = docs.join(stored(asked, "line-places"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")))
     picked = F.transform("nos", lambda i: F.element_at(F.split("text", "\n"), i + 1))
-    sets = _lines(texts.select("doc_id", F.array_join(picked, "\n").alias("text")), min_words).select(_key(), "words").dropDuplicates(["key"])
-    sets = stored(sets, "line-words")
-    both = pairs.join(sets.select(F.col("key").alias("x"), F.col("words").alias("u")), "x").join(sets.select(F.col("key").alias("y"), F.col("words").alias("v")), "y")
+    words = _lines(texts.select(F.array_join(picked, "\n").alias("text")), min_words, order).select("key", "words")
+    words = stored(words.dropDuplicates(["key"]), "line-words")
+    both = pairs.join(words.select(F.col("key").alias("x"), F.col("words").alias("u")), "x").join(words.select(F.col("key").alias("y"), F.col("words").alias("v")), "y")
     shared = F.size(F.array_intersect("u", "v"))
     alike = both.where(shared * 100 >= (F.size("u") + F.size("v") - shared) * percent).select("x", "y")
-    firsts = classes.select("key", "first")
     alike = alike.join(firsts.select(F.col("key").alias("x"), F.col("first").alias("fx")), "x").join(firsts.select(F.col("key").alias("y"), F.col("first").alias("fy")), "y")
     later = alike.select(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("key")).distinct().withColumn("later", F.lit(True))
 
-    decided = classes.join(later, "key", "left").where((F.col("n") > 1) | F.col("later"))
-    gone = found.join(decided, "key").where(F.col("later") | (F.col("place") != F.col("first")))
+    decided = sets.select("key", "first", "last").join(later, "key", "left").where((F.col("first") != F.col("last")) | F.col("later"))
+    gone = found.select("key", "place").join(decided, "key").where(F.col("later") | (F.col("place") != F.col("first")))
     return gone.groupBy("place.doc_id", "place.mark").agg(F.collect_set("place.line_no").alias("gone"))
 
 
