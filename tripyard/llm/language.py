@@ -55,12 +55,12 @@ class PieceModel:
     def _find(self, h: np.ndarray) -> np.ndarray:
         """Row of each hash, or -1."""
         at = self.slots[(h >> np.uint64(42)).astype(np.int64)]
-        at[self.hashes[at] != h] = -1
-        if len(self.crowded):
-            lost = self.hashes[self.crowded]
-            i = np.minimum(np.searchsorted(lost, h), len(lost) - 1)
-            found = lost[i] == h
-            at[found] = self.crowded[i[found]]
+        other = np.nonzero((at >= 0) & (self.hashes[at] != h))
+        at[other] = -1
+        if len(self.crowded) and len(other[0]):  # a crowded piece lies only in a slot that another one took
+            lost, asked = self.hashes[self.crowded], h[other]
+            i = np.minimum(np.searchsorted(lost, asked), len(lost) - 1)
+            at[other] = np.where(lost[i] == asked, self.crowded[i], -1)
         return at
 
     def score(self, words: list[str]) -> np.ndarray:

@@ -15,6 +15,8 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+TOGETHER = 100_000  # words of one or more texts looked up in one step
+SCORED = 8_192  # new words scored in one step
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -76,25 +78,38 @@ class WordScores:
     def sums(self, texts: list[str | None], distinct: bool = False) -> np.ndarray:
         """Per text the sum over its words, or over its distinct words."""
         out = np.zeros((len(texts), self.table.shape[1]))
+        words: list[str] = []
+        owners: list[tuple[int, int]] = []  # text and number of its words, in the order of `words`
         for i, text in enumerate(texts):
-            words = (text or "").lower().split()
+            more = (text or "").lower().split()
             if distinct:
-                words = list(set(words))
-            for at in range(0, len(words), 100_000):
-                out[i] += self._sum(words[at : at + 100_000])
+                more = list(set(more))
+            for at in range(0, len(more), TOGETHER):
+                part = more[at : at + TOGETHER]
+                words += part
+                owners.append((i, len(part)))
+                if len(words) >= TOGETHER:
+                    self._add(out, words, owners)
+                    words, owners = [], []
+        if words:
+            self._add(out, words, owners)
         return out
 
-    def _sum(self, words: list[str]) -> np.ndarray:
+    def _add(self, out: np.ndarray, words: list[str], owners: list[tuple[int, int]]) -> None:
+        """Add the vectors of `words` to the rows of `out` that own them."""
         index = self.index
-        new = list({w for w in words if w not in index})
-        if new:
-            if len(index) + len(new) > self.memory:
-                index.clear()
-                new = list(set(words))
-            first = len(index)
-            self.table[first : first + len(new)] = self.score(new)
-            index.update(zip(new, range(first, first + len(new)), strict=True))
-        return self.table[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(axis=0)
+        new = {w for w in words if w not in index}
+        if len(index) + len(new) > self.memory:
+            index.clear()
+            new = set(words)
+        new = sorted(new, key=len)  # words scored together are padded to the longest
+        for at in range(0, len(new), SCORED):
+            part, first = new[at : at + SCORED], len(index)
+            self.table[first : first + len(part)] = self.score(part)
+            index.update(zip(part, range(first, first + len(part)), strict=True))
+        found = self.table[np.fromiter(map(index.__getitem__, words), np.int64, len(words))]
+        text, n = np.array(owners).T
+        np.add.at(out, text, np.add.reduceat(found, np.cumsum(n) - n))
 
 
 def letters_matrix(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
