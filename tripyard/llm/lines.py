@@ -8,6 +8,10 @@ Each set also has a bitmap in which every word flips one bit: two bitmaps that
 differ in more bits than the sets may differ in words rule the pair out. The pairs
 left are verified word by word. Only DataFrame functions are used.
 
+A large group of near copies would give all its pairs. So every set is first compared
+with the earliest ones that have a min-hash in common with it. Sets found to repeat
+an earlier one are settled, and the join leaves out pairs of two settled sets.
+
 Word frequencies are counted in a fixed number of hash buckets, which bounds what
 the driver holds; two words in one bucket only change the order.
 """
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.tables import stored
 
 RARITY_BITS = 16
+MIN_HASHES = (0x1B873593A5A5A5A5, 0x4CF5AD432745937F, 0x38B34AE5A1E38B93)
 
 
 def _line_words(line: Column) -> Column:
@@ -65,19 +70,40 @@ def _bitmap(half: int) -> Column:
     return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
+def _min_hash(seed: int) -> Column:
+    """The smallest of the words' hashes, without their rarity, after flipping the bits of `seed`."""
+    return F.array_min(F.transform("words", lambda w: F.shiftleft(w, RARITY_BITS).bitwiseXOR(F.lit(seed))))
+
+
+def _may_reach(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps of two sets leave room for the similarity."""
+    both = F.col(f"{a}.size") + F.col(f"{b}.size")
+    differ = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits_a", "bits_b"))
+    return (both - differ) * (100 + percent) >= both * 2 * percent
+
+
+def _leader_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of keys: every set y with the earliest set x that has one of its min-hashes.
+
+    They settle most members of a large group of near copies with a few pairs each.
+    """
+    rows = sets.select(F.struct("first", "key", "size", "bits_a", "bits_b").alias("b"), F.explode("smallest").alias("m"))
+    leaders = rows.groupBy("m").agg(F.min("b").alias("a"))
+    met = rows.join(leaders, "m").where((F.col("a.key") != F.col("b.key")) & _may_reach("a", "b", percent))
+    return met.select(F.col("a.key").alias("x"), F.col("b.key").alias("y")).distinct()
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (x, y) of keys of sets (key, size, bits_a, bits_b, prefix) that may be `percent` similar."""
-    heads = sets.select("key", "size", "bits_a", "bits_b", F.posexplode("prefix").alias("at", "w"))
-    heads = heads.select("w", "key", "size", (F.col("size") - F.col("at")).alias("rest"), "bits_a", "bits_b").repartition("w")
-    a, b = heads.alias("a"), heads.alias("b")
-    both = F.col("a.size") + F.col("b.size")
-    differ = F.bit_count(F.col("a.bits_a").bitwiseXOR(F.col("b.bits_a"))) + F.bit_count(F.col("a.bits_b").bitwiseXOR(F.col("b.bits_b")))
-    near = a.join(
-        b,
+    """Pairs (x, y) of keys of sets that may be `percent` similar, at least one of them `open`."""
+    heads = sets.select("key", "size", "bits_a", "bits_b", "open", F.posexplode("prefix").alias("at", "w"))
+    heads = heads.select("w", "key", "size", (F.col("size") - F.col("at")).alias("rest"), "bits_a", "bits_b", "open").repartition("w")
+    near = heads.alias("a").join(
+        heads.alias("b"),
         (F.col("a.w") == F.col("b.w"))
         & (F.col("a.key") < F.col("b.key"))
-        & (F.least("a.rest", "b.rest") * (100 + percent) >= both * percent)
-        & ((both - differ) * (100 + percent) >= both * 2 * percent),
+        & (F.col("a.open") | F.col("b.open"))
+        & (F.least("a.rest", "b.rest") * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
+        & _may_reach("a", "b", percent),
     )
     return near.select(F.col("a.key").alias("x"), F.col("b.key").alias("y")).distinct()
 
@@ -98,26 +124,33 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> Da
         size.alias("size"),
         _bitmap(0).alias("bits_a"),
         _bitmap(1).alias("bits_b"),
+        F.array(*[_min_hash(seed) for seed in MIN_HASHES]).alias("smallest"),
         F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
     )
     found = stored(found, "line-sets")
-    same = [F.any_value(c).alias(c) for c in ("size", "bits_a", "bits_b", "prefix")]  # equal in all rows of a key
+    same = [F.any_value(c).alias(c) for c in ("size", "bits_a", "bits_b", "smallest", "prefix")]  # equal in all rows of a key
     sets = stored(found.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"), *same), "distinct-line-sets")
     firsts = sets.select("key", "first")
-    pairs = stored(_candidates(sets, percent), "line-pairs")
-
-    # The words of candidate lines, read again from the first place of each.
-    asked = pairs.select(F.explode(F.array("x", "y")).alias("key")).distinct().join(firsts, "key")
-    asked = asked.groupBy(F.col("first.doc_id").alias("d"), F.col("first.mark").alias("m")).agg(F.collect_set("first.line_no").alias("nos"))
-    texts = docs.join(stored(asked, "line-places"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")))
-    picked = F.transform("nos", lambda i: F.element_at(F.split("text", "\n"), i + 1))
-    words = _lines(texts.select(F.array_join(picked, "\n").alias("text")), min_words, order).select("key", "words")
-    words = stored(words.dropDuplicates(["key"]), "line-words")
-    both = pairs.join(words.select(F.col("key").alias("x"), F.col("words").alias("u")), "x").join(words.select(F.col("key").alias("y"), F.col("words").alias("v")), "y")
-    shared = F.size(F.array_intersect("u", "v"))
-    alike = both.where(shared * 100 >= (F.size("u") + F.size("v") - shared) * percent).select("x", "y")
-    alike = alike.join(firsts.select(F.col("key").alias("x"), F.col("first").alias("fx")), "x").join(firsts.select(F.col("key").alias("y"), F.col("first").alias("fy")), "y")
-    later = alike.select(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("key")).distinct().withColumn("later", F.lit(True))
+
+    def later_of(pairs: DataFrame) -> DataFrame:
+        """Keys of the later set of each pair that is similar; words are read again from the first place of each set."""
+        pairs = stored(pairs, "line-pairs")
+        asked = pairs.select(F.explode(F.array("x", "y")).alias("key")).distinct().join(firsts, "key")
+        asked = asked.groupBy(F.col("first.doc_id").alias("d"), F.col("first.mark").alias("m")).agg(F.collect_set("first.line_no").alias("nos"))
+        texts = docs.join(stored(asked, "line-places"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")))
+        picked = F.transform("nos", lambda i: F.element_at(F.split("text", "\n"), i + 1))
+        words = _lines(texts.select(F.array_join(picked, "\n").alias("text")), min_words, order).select("key", "words")
+        words = stored(words.dropDuplicates(["key"]).join(firsts, "key"), "line-words")
+        side = lambda key, name: words.select(F.col("key").alias(key), F.struct("words", "first").alias(name))
+        both = pairs.join(side("x", "u"), "x").join(side("y", "v"), "y")
+        shared = F.size(F.array_intersect("u.words", "v.words"))
+        alike = both.where(shared * 100 >= (F.size("u.words") + F.size("v.words") - shared) * percent)
+        return alike.select(F.when(F.col("u.first") < F.col("v.first"), F.col("y")).otherwise(F.col("x")).alias("key")).distinct()
+
+    settled = stored(later_of(_leader_pairs(sets, percent)).withColumn("settled", F.lit(True)), "settled-lines")
+    marked = sets.join(settled, "key", "left").withColumn("open", F.col("settled").isNull())
+    rest = later_of(_candidates(marked, percent))
+    later = settled.select("key").unionByName(rest).distinct().withColumn("later", F.lit(True))
 
     decided = sets.select("key", "first", "last").join(later, "key", "left").where((F.col("first") != F.col("last")) | F.col("later"))
     gone = found.select("key", "place").join(decided, "key").where(F.col("later") | (F.col("place") != F.col("first")))
