@@ -47,8 +47,8 @@ def _rarity_order(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, place))), ",").cast("array<int>")
 
 
-def _lines(docs: DataFrame, min_words: int, order: Column) -> DataFrame:
-    """docs without text, and (line_no, words, key) of lines with at least min_words distinct words.
+def _lines(docs: DataFrame, order: Column) -> DataFrame:
+    """docs without text, and (line_no, words, key) of lines with at least one word.
 
     `words` is sorted, rare words first: the place of a word's bucket replaces the
     bucket's number in the hash, so words stay distinct. `key` stands for the set.
@@ -59,8 +59,8 @@ def _lines(docs: DataFrame, min_words: int, order: Column) -> DataFrame:
     lines = docs.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).drop("text")
     ranked = F.sort_array(F.transform(_line_words(F.col("line")), number))
     # Exploding a list of one set or none computes it once; a filter on its size would compute it again.
-    long_enough = F.filter(F.array(ranked), lambda words: F.size(words) >= min_words)
-    return lines.select("*", F.explode(long_enough).alias("words")).drop("line").withColumn("key", F.xxhash64("words"))
+    not_blank = F.filter(F.array(ranked), lambda words: F.size(words) > 0)
+    return lines.select("*", F.explode(not_blank).alias("words")).drop("line").withColumn("key", F.xxhash64("words"))
 
 
 def _bitmap(half: int) -> Column:
@@ -108,17 +108,17 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return near.select(F.col("a.key").alias("x"), F.col("b.key").alias("y")).distinct()
 
 
-def repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, mark, gone) for documents with lines to remove; mark is the text's hash, gone lists line numbers from 0.
 
     A line goes when an earlier line, by doc_id and line number, is at least
-    `percent` similar. Lines with fewer than `min_words` distinct words stay. Rows
-    that repeat both doc_id and text count as one document. A NULL doc_id comes first.
+    `percent` similar. Lines without words stay. Rows that repeat both doc_id and
+    text count as one document. A NULL doc_id comes first.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark")).where(F.col("text").isNotNull())
     order = _rarity_order(docs)
     size = F.size("words")
-    found = _lines(docs, min_words, order).select(
+    found = _lines(docs, order).select(
         "key",
         F.struct("doc_id", "line_no", "mark").alias("place"),
         size.alias("size"),
@@ -139,7 +139,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> Da
         asked = asked.groupBy(F.col("first.doc_id").alias("d"), F.col("first.mark").alias("m")).agg(F.collect_set("first.line_no").alias("nos"))
         texts = docs.join(stored(asked, "line-places"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")))
         picked = F.transform("nos", lambda i: F.element_at(F.split("text", "\n"), i + 1))
-        words = _lines(texts.select(F.array_join(picked, "\n").alias("text")), min_words, order).select("key", "words")
+        words = _lines(texts.select(F.array_join(picked, "\n").alias("text")), order).select("key", "words")
         words = stored(words.dropDuplicates(["key"]).join(firsts, "key"), "line-words")
         side = lambda key, name: words.select(F.col("key").alias(key), F.struct("words", "first").alias(name))
         both = pairs.join(side("x", "u"), "x").join(side("y", "v"), "y")
@@ -157,12 +157,12 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> Da
     return gone.groupBy("place.doc_id", "place.mark").agg(F.collect_set("place.line_no").alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 75, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """docs with the repeated lines taken out of `text`; all rows and other columns stay.
 
     Adds no column. A text whose lines all repeat earlier ones becomes empty; NULL stays NULL.
     """
-    gone = repeated_lines(docs, percent, min_words)
+    gone = repeated_lines(docs, percent)
     rows = docs.select(F.struct(*docs.columns).alias("row"))  # keeps the columns' names apart from those of `gone`
     match = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("mark"))
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
