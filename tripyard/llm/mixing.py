@@ -6,7 +6,8 @@ others. A source's copies of each document are then its certain whole copies plu
 for the remaining part of a copy, a sample: every document gets a random number u
 and the rank (u / (1 - u)) / (p / (1 - p)), where p is its chance of inclusion,
 and the lowest ranks are taken until the source's words are reached. Where a long
-document would overshoot, further passes fill the gap with the next that fit.
+document would overshoot, further passes fill the gap with the next that fit. The
+last pass also takes a document that overshoots, if that ends nearer to the target.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.tables import stored
 from tripyard.operators.ordering import positions
 
-PASSES = 3
+PASSES = 4
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -93,16 +94,18 @@ def mix(
     for step in range(PASSES):
         gap = docs.sparkSession.createDataFrame(list(gaps.items()), "_name string, _gap double")
         pool = pool.join(F.broadcast(gap), F.col("_source").eqNullSafe(F.col("_name"))).drop("_name")
-        decided.append(pool.where(F.col("_size") > F.col("_gap")).drop("_gap").withColumn("_drawn", F.lit(0)))
-        ranked = positions(pool.where(F.col("_size") <= F.col("_gap")), ["_rank", "_u", *keep], ["_source"], weight="_size")
+        last = step == PASSES - 1
+        most = F.col("_gap") * (2 if last else 1)  # a document of more than twice the gap would end further from the target
+        too_long = pool.where(F.col("_size") > most).drop("_gap")
+        ranked = positions(pool.where(F.col("_size") <= most), ["_rank", "_u", *keep], ["_source"], weight="_size")
         fits = F.col("running_weight") <= F.col("_gap")
-        if step == PASSES - 1:  # the document on the edge is taken when that brings its source nearer to its target
+        if last:  # the document on the edge is taken when that brings its source nearer to its target
             fits = F.col("running_weight") - F.col("_gap") <= F.col("_size") / 2
         ranked = ranked.withColumn("_drawn", fits.cast("int")).select(*rows.columns, "_gap", "_drawn")
         taken = ranked.where("_drawn = 1").drop("_gap")
         decided.append(taken)
-        pool = ranked.where("_drawn = 0").drop("_gap", "_drawn")
-        if step < PASSES - 1:
+        pool = ranked.where("_drawn = 0").drop("_gap", "_drawn").unionByName(too_long)
+        if not last:
             for r in taken.groupBy("_source").agg(F.sum("_size")).collect():
                 gaps[r[0]] -= r[1]
     decided.append(pool.withColumn("_drawn", F.lit(0)))
