@@ -23,7 +23,7 @@ from tripyard.session import ship_package
 
 HASHES = 4
 AGREE = 2  # hash functions that must point to the same pair of places
-GAP = 5  # differing words that may lie inside a passage
+GAP = 5  # words that may differ, be added or be missing at one place inside a passage
 
 
 def ordered_shingles(words: np.ndarray, n: int = 5) -> np.ndarray:
@@ -58,24 +58,53 @@ def compact_windows(h: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray,
     return left, centre, right
 
 
-def shared_run(x: np.ndarray, y: np.ndarray, at_x: int, at_y: int) -> tuple[int, int, float]:
-    """(start in y, end in y, share of equal words) of the passage around two matching places."""
-    back, ahead = min(at_x, at_y), min(len(x) - at_x, len(y) - at_y)
-    equal = x[at_x - back : at_x + ahead] == y[at_y - back : at_y + ahead]
-    hits = np.flatnonzero(equal)
-    here = int(np.searchsorted(hits, back))
-    breaks = np.flatnonzero(np.diff(hits) > GAP + 1)
-    i = int(np.searchsorted(breaks, here))
-    first = hits[breaks[i - 1] + 1] if i else hits[0]
-    last = hits[breaks[i]] if i < len(breaks) else hits[-1]
-    return at_y - back + int(first), at_y - back + int(last) + 1, float(equal[first : last + 1].mean())
+def extended(x: np.ndarray, y: np.ndarray, percent: int) -> list[tuple[int, int, int]]:
+    """(words of x, words of y, equal words) of the longest common start, and of the longest that is `percent` equal.
+
+    Up to GAP words of either side may differ, be missing or be added at one place.
+    """
+    i = j = equal = 0
+    whole = good = (0, 0, 0)
+    while True:
+        n = 64
+        while n:  # equal words from here on, in growing steps
+            u, v = x[i : i + n], y[j : j + n]
+            m = min(len(u), len(v))
+            differ = np.flatnonzero(u[:m] != v[:m])
+            run = int(differ[0]) if len(differ) else m
+            i, j, equal = i + run, j + run, equal + run
+            n = 0 if run < n else 2 * n
+        whole = (i, j, equal)
+        if equal * 100 >= max(i, j) * percent:
+            good = whole
+        u, v = x[i : i + GAP + 2].tolist(), y[j : j + GAP + 2].tolist()
+        # Off the diagonal one equal word may be chance, so two are asked for.
+        again = [
+            (max(p, q), p != q, p, q)
+            for p in range(min(len(u), GAP + 1))
+            for q in range(min(len(v), GAP + 1))
+            if u[p] == v[q] and (p == q or u[p + 1 : p + 2] == v[q + 1 : q + 2] != [])
+        ]
+        if not again:
+            return [whole, good]
+        *_, p, q = min(again)
+        i, j = i + p, j + q
+
+
+def shared_run(x: np.ndarray, y: np.ndarray, at_x: int, at_y: int, percent: int) -> tuple[int, int, int, int, float]:
+    """(start in x, end in x, start in y, end in y, share of equal words) of the passage around two matching places."""
+    for back, ahead in zip(extended(x[:at_x][::-1], y[:at_y][::-1], percent), extended(x[at_x:], y[at_y:], percent), strict=True):
+        share = (back[2] + ahead[2]) / max(back[0] + ahead[0], back[1] + ahead[1])
+        if share * 100 >= percent:
+            break
+    return at_x - back[0], at_x + ahead[0], at_y - back[1], at_y + ahead[1], share
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> DataFrame:
     """Passages of at least `least` words that an earlier document also has.
 
     Returns doc_id, start_word, end_word (exclusive), match_doc_id, match_start_word and
-    similarity (share of equal words, at least percent / 100). "Earlier" is the smaller
+    similarity (share of equal words in the longer side, at least percent / 100). "Earlier" is the smaller
     doc_id. Documents with a NULL or repeated doc_id: NULLs are left out, of repeated
     ids the row with the smallest text counts. Case is ignored. Clean documents have no row.
     """
@@ -119,8 +148,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> Da
         return pd.concat(out).drop_duplicates()
 
     met = docs.mapInPandas(windows, "part int, entries binary").groupBy("part").applyInPandas(meet, "a long, b long, at_a int, at_b int")
-    # Hash functions agree when their places lie on one diagonal of the two texts.
-    near = met.groupBy("a", "b", (F.col("at_b") - F.col("at_a")).alias("shift")).agg(F.collect_set("at_b").alias("places"))
+    near = met.groupBy("a", "b").agg(F.collect_set(F.struct("at_b", "at_a")).alias("places"))
     near = stored(near.where(F.size("places") >= AGREE), "passage-pairs")
     involved = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
@@ -134,14 +162,17 @@ def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> Da
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = set()
-            for a, b, shift, places, x, y in frame[["a", "b", "shift", "places", "x", "y"]].itertuples(index=False):
-                x, y, end = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), -1
-                for at in sorted(places):
-                    if at < end or at >= len(y) or at - shift >= len(x) or x[at - shift] != y[at]:
+            for a, b, places, x, y in frame[["a", "b", "places", "x", "y"]].itertuples(index=False):
+                x, y, seen = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), []
+                for at_y, at_x in sorted((p["at_b"], p["at_a"]) for p in places):
+                    if at_y >= len(y) or at_x >= len(x) or x[at_x] != y[at_y]:
+                        continue
+                    if any(s <= at_x < e and start <= at_y < end for s, e, start, end in seen):
                         continue
-                    start, end, share = shared_run(x, y, at - shift, at)
+                    s, e, start, end, share = shared_run(x, y, at_x, at_y, percent)
+                    seen.append((s, e, start, end))
                     if end - start >= least and share * 100 >= percent:
-                        rows.add((b, start, end, a, start - shift, share))
+                        rows.add((b, start, end, a, s, share))
             yield pd.DataFrame(list(rows), columns=["doc_id", "start_word", "end_word", "match_doc_id", "match_start_word", "similarity"])
 
     left = words.select(F.col("doc_id").alias("a"), F.col("words").alias("x"))
