@@ -6,11 +6,17 @@ the smallest hash. All sequences in which one shingle is the smallest form a win
 2n / least windows stand for all sequences of a text, so no sequence is listed.
 Windows with equal min-hashes under enough hash functions point to passages two
 documents may share. Those are compared word by word before they are reported.
+
+A window first meets only the first and the previous document with its min-hash,
+which settles large groups of copies with few pairs. What no passage found so far
+covers is then compared with every earlier document that has the same two min-hashes
+in a sequence of `least` words, so an exact copy of that length is never missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -34,6 +40,16 @@ def ordered_shingles(words: np.ndarray, n: int = 5) -> np.ndarray:
     return h
 
 
+def smallest(h: np.ndarray, length: int) -> np.ndarray:
+    """The place of the smallest hash, the leftmost of equal ones, in each run of `length` hashes."""
+    low, span = np.arange(len(h)), 1
+    while span < length:
+        step = min(span, length - span)
+        a, b = low[: len(low) - step], low[step:]
+        low, span = np.where(h[b] < h[a], b, a), span + step
+    return low
+
+
 def compact_windows(h: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(left, centre, right) of each tree node that spans at least `least` hashes; ties go to the left.
 
@@ -42,12 +58,7 @@ def compact_windows(h: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray,
     """
     if len(h) < least:
         return (np.zeros(0, np.int64),) * 3
-    low, span = np.arange(len(h)), 1
-    while span < least:  # smallest position of ever longer runs
-        step = min(span, least - span)
-        a, b = low[: len(low) - step], low[step:]
-        low, span = np.where(h[b] < h[a], b, a), span + step
-    centre = np.unique(low)
+    centre = np.unique(smallest(h, least))
     left, right, stack = np.zeros(len(centre), np.int64), np.full(len(centre), len(h) - 1), []
     values = h[centre].tolist()
     for i, v in enumerate(values):
@@ -58,6 +69,64 @@ def compact_windows(h: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray,
     return left, centre, right
 
 
+ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<i4")])
+SEQUENCES = np.dtype([*ENTRY.descr, ("start", "<i4"), ("end", "<i4")])
+
+
+def window_entries(doc: int, text: str, least: int) -> np.ndarray:
+    """The min-hash and place of each window, under every hash function."""
+    s, made = ordered_shingles(word_hashes(text)), []
+    for f in range(HASHES):
+        h = mixed(s + mixed(np.array([f + 1], np.uint64)))
+        _, centre, _ = compact_windows(h, least - 4)
+        e = np.zeros(len(centre), ENTRY)
+        e["key"], e["doc"], e["at"] = h[centre], doc, centre
+        made.append(e)
+    return np.concatenate(made)
+
+
+def sequence_entries(doc: int, text: str, least: int) -> np.ndarray:
+    """For every two hash functions, the sequences of `least` words by their two min-hashes.
+
+    Neighbouring sequences with the same two shingles are one entry, which spans the
+    words from start to end. In text that repeats itself every few words, only the
+    first and the last place of a stretch are kept.
+    """
+    s = ordered_shingles(word_hashes(text))
+    if len(s) < least - 4:
+        return np.zeros(0, SEQUENCES)
+    lows, made = [smallest(mixed(s + mixed(np.array([f + 1], np.uint64))), least - 4) for f in range(HASHES)], []
+    for f, g in combinations(range(HASHES), 2):
+        a, b = lows[f], lows[g]
+        new = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+        e = np.zeros(len(new), SEQUENCES)
+        e["key"] = mixed(s[a[new]] * np.uint64(31) + mixed(s[b[new]] + np.uint64(f * HASHES + g)))
+        e["doc"], e["at"], e["start"], e["end"] = doc, a[new], new, np.append(new[1:], len(a)) - 1 + least
+        made.append(e)
+    e = np.concatenate(made)
+    e = e[np.lexsort((e["at"], e["key"]))]
+    first = np.append(True, (e["key"][1:] != e["key"][:-1]) | (e["at"][1:] - e["at"][:-1] >= 5))
+    begin, stretch = np.flatnonzero(first), np.cumsum(first) - 1
+    e["start"], e["end"] = np.minimum.reduceat(e["start"], begin)[stretch], np.maximum.reduceat(e["end"], begin)[stretch]
+    return e[first | np.append(first[1:], True)]
+
+
+def grouped_by_key(docs: DataFrame, entries: Callable[[int, str, int], np.ndarray], least: int, parts: int):
+    """The entries of all documents, packed and grouped so that those of one key are together."""
+
+    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                all_ = np.concatenate([entries(d, t, least) for d, t in zip(frame["doc_id"], frame["text"], strict=True)])
+                part = (all_["key"] % np.uint64(parts)).astype(np.int64)
+                all_ = all_[np.argsort(part, kind="stable")]
+                cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+                some = np.flatnonzero(np.diff(cuts))
+                yield pd.DataFrame({"part": some, "entries": [all_[cuts[p] : cuts[p + 1]].tobytes() for p in some]})
+
+    return docs.mapInPandas(packed, "part int, entries binary").groupBy("part")
+
+
 def extended(x: np.ndarray, y: np.ndarray, percent: int) -> list[tuple[int, int, int]]:
     """(words of x, words of y, equal words) of the longest common start, and of the longest that is `percent` equal.
 
@@ -112,30 +181,10 @@ def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> Da
     ship_package(spark)
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = max(256, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    entry = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<i4")])
-
-    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            made = []
-            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
-                s = ordered_shingles(word_hashes(text))
-                for f in range(HASHES):
-                    h = mixed(s + mixed(np.array([f + 1], np.uint64)))
-                    _, centre, _ = compact_windows(h, least - 4)
-                    e = np.zeros(len(centre), entry)
-                    e["key"], e["doc"], e["at"] = h[centre], doc, centre
-                    made.append(e)
-            if made:
-                all_ = np.concatenate(made)
-                part = (all_["key"] % np.uint64(parts)).astype(np.int64)
-                all_ = all_[np.argsort(part, kind="stable")]
-                cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
-                some = np.flatnonzero(np.diff(cuts))
-                yield pd.DataFrame({"part": some, "entries": [all_[cuts[p] : cuts[p + 1]].tobytes() for p in some]})
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
         """Each window is paired with the first and with the previous document that has its min-hash."""
-        e = np.frombuffer(b"".join(frame["entries"]), entry)
+        e = np.frombuffer(b"".join(frame["entries"]), ENTRY)
         e = e[np.lexsort((e["at"], e["doc"], e["key"]))]
         new = np.append(True, e["key"][1:] != e["key"][:-1])
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -147,18 +196,19 @@ def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> Da
             out.append(pd.DataFrame({"a": e["doc"][other][some], "b": e["doc"][some], "at_a": e["at"][other][some], "at_b": e["at"][some]}))
         return pd.concat(out).drop_duplicates()
 
-    met = docs.mapInPandas(windows, "part int, entries binary").groupBy("part").applyInPandas(meet, "a long, b long, at_a int, at_b int")
-    near = met.groupBy("a", "b").agg(F.collect_set(F.struct("at_b", "at_a")).alias("places"))
-    near = stored(near.where(F.size("places") >= AGREE), "passage-pairs")
-    involved = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    def repeated(frame: pd.DataFrame) -> pd.DataFrame:
+        """Entries whose key more than one document has."""
+        e = np.frombuffer(b"".join(frame["entries"]), SEQUENCES)
+        e = e[np.lexsort((e["doc"], e["key"]))]
+        begin = np.flatnonzero(np.append(True, e["key"][1:] != e["key"][:-1]))
+        size = np.diff(np.append(begin, len(e)))
+        e = e[np.repeat(e["doc"][begin] != e["doc"][begin + size - 1], size)]
+        return pd.DataFrame({"key": e["key"].astype("<i8"), **{c: e[c] for c in ("doc", "at", "start", "end")}})
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "words": [word_hashes(t).tobytes() for t in frame["text"]]})
 
-    texts = docs.join(involved, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    words = stored(texts.mapInPandas(hashed, "doc_id long, words binary"), "passage-words")
-
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = set()
@@ -167,7 +217,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> Da
                 for at_y, at_x in sorted((p["at_b"], p["at_a"]) for p in places):
                     if at_y >= len(y) or at_x >= len(x) or x[at_x] != y[at_y]:
                         continue
-                    if any(s <= at_x < e and start <= at_y < end for s, e, start, end in seen):
+                    shift = at_y - at_x  # the same places may also match in another alignment
+                    if any(s <= at_x < e and start <= at_y < end and min(start - s, end - e) <= shift <= max(start - s, end - e) for s, e, start, end in seen):
                         continue
                     s, e, start, end, share = shared_run(x, y, at_x, at_y, percent)
                     seen.append((s, e, start, end))
@@ -175,9 +226,26 @@ def repeated_passages(docs: DataFrame, least: int = 50, percent: int = 75) -> Da
                         rows.add((b, start, end, a, s, share))
             yield pd.DataFrame(list(rows), columns=["doc_id", "start_word", "end_word", "match_doc_id", "match_start_word", "similarity"])
 
-    left = words.select(F.col("doc_id").alias("a"), F.col("words").alias("x"))
-    right = words.select(F.col("doc_id").alias("b"), F.col("words").alias("y"))
-    found = near.join(left, "a").join(right, "b").mapInPandas(verify, "doc_id long, start_word int, end_word int, match_doc_id long, match_start_word int, similarity double")
+    def verified(met: DataFrame, agree: int) -> DataFrame:
+        """The passages around the places (a, at_a) and (b, at_b) that documents may share."""
+        near = met.groupBy("a", "b").agg(F.collect_set(F.struct("at_b", "at_a")).alias("places"))
+        near = stored(near.where(F.size("places") >= agree), "passage-pairs")
+        involved = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = docs.join(involved, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        words = stored(texts.mapInPandas(hashed, "doc_id long, words binary"), "passage-words")
+        left = words.select(F.col("doc_id").alias("a"), F.col("words").alias("x"))
+        right = words.select(F.col("doc_id").alias("b"), F.col("words").alias("y"))
+        rows = near.join(left, "a").join(right, "b").mapInPandas(verify, "doc_id long, start_word int, end_word int, match_doc_id long, match_start_word int, similarity double")
+        return stored(rows, "passages")
+
+    met = grouped_by_key(docs, window_entries, least, parts).applyInPandas(meet, "a long, b long, at_a int, at_b int")
+    found = verified(met, AGREE)
+    sequences = stored(grouped_by_key(docs, sequence_entries, least, parts).applyInPandas(repeated, "key long, doc long, at int, start int, end int"), "passage-sequences")
+    covered = (F.col("doc") == F.col("doc_id")) & (F.col("start") >= F.col("start_word")) & (F.col("end") <= F.col("end_word"))
+    left_over = sequences.join(found.select("doc_id", "start_word", "end_word").distinct(), covered, "left_anti")
+    earlier = sequences.select("key", F.col("doc").alias("a"), F.col("at").alias("at_a"))
+    rest = left_over.select("key", F.col("doc").alias("b"), F.col("at").alias("at_b")).join(earlier, "key").where("a < b")
+    found = found.unionByName(verified(rest, 1))  # two hash functions agree on each place already
     # One row per passage: its earliest match.
     best = F.min(F.struct("match_doc_id", "match_start_word", "similarity")).alias("m")
     return found.groupBy("doc_id", "start_word", "end_word").agg(best).select("doc_id", "start_word", "end_word", "m.*")
