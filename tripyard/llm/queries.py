@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, jaccard_join, language, lines, mixing, neighbours, passages, token_files, toxicity, vector_dedup
+from tripyard.llm import bpe, jaccard_join, language, lines, mixing, neighbours, passages, token_files, toxicity, tree_bpe, vector_dedup
 from tripyard.sources.tables import read_table
 
 
@@ -17,8 +18,6 @@ def _tokenizer(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, the digest of its ids and of the text decoded from them."""
-    import hashlib
-
     digits: list[str] = []
 
     def digest(enc, text, ids):
@@ -94,3 +93,14 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones."""
     return lines.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def tree_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count under the many-language ranks, the digest of its ids and of the bytes decoded from them."""
+
+    def digest(encoder, ids):
+        decoded = encoder.decode(memoryview(ids).cast("I"))
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+    docs = read_table(spark, folder, "documents")
+    return tree_bpe.map_encoded(docs, _tokenizer("byte_bpe_multi_50k.tiktoken"), ["doc_id"], "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
