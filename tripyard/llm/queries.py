@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, jaccard_join, language, lines, mixing, neighbours, passages, token_files, toxicity, tree_bpe, vector_dedup
+from tripyard.llm import alignment, bpe, jaccard_join, language, lines, mixing, neighbours, passages, token_files, toxicity, tree_bpe, vector_dedup
 from tripyard.sources.tables import read_table
 
 
@@ -104,3 +104,10 @@ def tree_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_table(spark, folder, "documents")
     return tree_bpe.map_encoded(docs, _tokenizer("byte_bpe_multi_50k.tiktoken"), ["doc_id"], "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's correspondence between the byte-level and the sentence-piece tokens, with corpus-wide counts."""
+    docs = read_table(spark, folder, "documents").withColumn("doc_id", F.col("doc_id").cast("long"))
+    found = alignment.align_tokenizers(docs, _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"), ["doc_id"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
