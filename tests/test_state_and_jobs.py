@@ -114,16 +114,15 @@ def test_replay_changes_nothing(spark, tmp_path):
     assert _values(first) == _values(again)
 
 
-def test_a_later_load_keeps_landed_lines_and_a_retry_replaces_its_own(spark, tmp_path):
+def test_landing_a_run_again_replaces_it_and_keeps_the_others(spark, tmp_path):
     recs = records(spark, LANDED)
     root = str(tmp_path / "land")
-    jobs.raw_landing(spark, recs, root, load=1)
-    some = recs.where(F.col("run_id") <= 2)
-    jobs.raw_landing(spark, recs, root, load=2)
-    counts = jobs.raw_landing(spark, some, root, load=2)
-    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2), (2, 2), (3, 1), (4, 1), (5, 1)]
+    jobs.raw_landing(spark, recs.where("run_id = 1"), root)
+    jobs.raw_landing(spark, recs.where("run_id > 1").unionAll(recs.where("run_id = 3")), root)
+    counts = jobs.raw_landing(spark, recs.where("run_id = 2").withColumn("extra_fields", F.lit('{"a":\n1}')), root)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 1), (2, 1), (3, 2), (4, 1), (5, 1)]
     lines = landing.landed_lines(spark, root).where("run_id = 2").collect()
-    assert lines[0].value == '{"trip_id":"t2","trip_start_timestamp":"2024-01-02T00:15:00","trip_total":"6"}'
+    assert lines[0].value == '{"trip_id":"t2","trip_start_timestamp":"2024-01-02T00:15:00","trip_total":"6","a": 1}'
 
 
 def test_set_up_a_load_and_a_stream_share_one_staging_table(spark, tmp_path, data_root):

@@ -44,7 +44,7 @@ def _write(path_and_table):
 
 @pytest.mark.parametrize("compact_every", [8, 2])
 def test_stream_in_batches_with_restart_equals_batch_upsert(spark, data_root, tmp_path, monkeypatch, compact_every):
-    monkeypatch.setattr(staging_stream, "COMPACT_EVERY", compact_every)
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", compact_every)
     t = TripTables(spark, f"{data_root}/odd")
     staging_dir = str(tmp_path / "incoming")
     files = _split_by_run(f"{data_root}/odd/trip_records.parquet", staging_dir)
@@ -91,6 +91,23 @@ def test_streaming_kpis_and_monitor_in_batches(spark, data_root, tmp_path):
         assert summary[r.run_id].records == r.n
 
 
+def test_streamed_kpis_count_what_other_loads_merged(spark, data_root, tmp_path):
+    """A batch load between two runs of the stream, and a new checkpoint that reads everything again."""
+    from tripyard.operators import kpis
+
+    t = TripTables(spark, f"{data_root}/odd")
+    files = str(tmp_path / "files")
+    first, *rest = _split_by_run(f"{data_root}/odd/trip_records.parquet", files, parts=3)
+    _write(first)
+    tables = jobs.Tables(str(tmp_path / "kpi"))
+    staging_stream.stream_daily_kpis(spark, table_stream(spark, files), tables, str(tmp_path / "one"), t.snapshot, t.clock())
+    jobs.merge_into_staging(spark, t.records, tables, t.clock(), t.snapshot)
+    _write(rest[0])
+    staging_stream.stream_daily_kpis(spark, table_stream(spark, files), tables, str(tmp_path / "two"), t.snapshot, t.clock())
+    got = staging_stream.current_daily_kpis(spark, tables).drop("refreshed_at")
+    assert rows_of(got.collect()) == rows_of(kpis.daily_kpis(t.fact(), t.clock()).drop("refreshed_at").collect())
+
+
 def test_monitor_counts_every_record_whatever_the_order_of_files(spark, data_root, tmp_path):
     t = TripTables(spark, f"{data_root}/odd")
     files = _split_by_run(f"{data_root}/odd/trip_records.parquet", str(tmp_path / "late"), parts=3)

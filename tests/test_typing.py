@@ -34,7 +34,7 @@ def test_wall_clock(spark, text, expected):
 @pytest.mark.parametrize("text,expected", [
     ("12", 12), ("12.0", 12), ("1e3", 1000), ("12.5", None), ("", None), ("abc", None), ("NaN", None),
     ("2147483647", 2147483647), ("2147483648", None), ("-7", -7),
-    ("12.0000000000000000001", None), ("12.00000000000000000000", 12),
+    ("1e-19", None), ("125e-1", None), ("120e-1", 12), ("0e-5", 0), ("10000000000000000001e-19", None), ("12.0000000000000000001", None), ("12.00000000000000000000", 12),
 ])
 def test_whole_int(spark, text, expected):
     assert _one(spark, whole_int, text) == expected
@@ -57,7 +57,8 @@ def test_speed_overflow_gives_null(spark):
 
 @pytest.mark.parametrize("line,fare", [
     ('{"fare": 1.50, "company": "a: 7, \\"b"}', "1.50"), ('{"fare":1.0E+2}', "1.0E+2"), ('{"fare":"-3"}', "-3"), ('{"fare":-0.10}', "-0.10"),
-    ('{"fare":null}', None), ('{"fare":1.5,"x":{"y":[1]}}', "1.5"),
+    ('{"fare":null}', None), ('{"fare":1.50,"x":{"y":[1]}}', "1.50"), ('{"fare":12.50,"z":"X [Y]"}', "12.50"), ('{"fare":{"a": 1.5}}', '{"a":1.5}'),
+    ('{"x":[{"y":2}],"fare":123456789012345678901.0}', "123456789012345678901.0"),
 ])
 def test_numbers_keep_their_text(spark, line, fare):
     row = parse_lines(spark.createDataFrame([(1, line)], "line_id int, line string")).first()
@@ -65,7 +66,7 @@ def test_numbers_keep_their_text(spark, line, fare):
     assert row.company == ('a: 7, "b' if "company" in line else None)
 
 
-@pytest.mark.parametrize("line", ['{"fare":1} junk', '{"fare":1}{"fare":2}', '{"fare":1},', "{'fare':1}", '{"fare":1', "[1]", "", None])
+@pytest.mark.parametrize("line", ['{"fare":1} junk', '{"fare":1}{"fare":2}', '{"fare":1},', "{'fare':1}", '{"fare":1', "[1]", '{"trip_id":"e","w":1} tail', "", None])
 def test_only_one_whole_object_is_valid(spark, line):
     row = parse_lines(spark.createDataFrame([(1, line)], "line_id int, line string")).first()
-    assert not row.valid
+    assert row.valid is False

@@ -45,6 +45,16 @@ def wall_clock(text: str | Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_SHAPE), without_zone(c).try_cast("timestamp_ntz"))
 
 
+def has_fraction(c: Column) -> Column:
+    """True when numeric text isn't whole, judged by its digits: `12.50`, `125e-1` and `1e-19` are not."""
+    shape = r"^\s*[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*\z"
+    whole, places, power = (F.regexp_extract(c, shape, i) for i in (1, 2, 3))
+    digits = F.concat(whole, places)
+    trailing = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.coalesce(power.try_cast("int"), F.lit(0))
+    return (F.length(F.translate(digits, "0", "")) > 0) & (F.length(places) - exponent > trailing)
+
+
 def whole_int(text: str | Column) -> Column:
     """Numeric text with a whole value inside int range to int ('12.0' and '1e3' pass).
 
@@ -52,9 +62,8 @@ def whole_int(text: str | Column) -> Column:
     """
     c = _col(text)
     d = c.try_cast("decimal(38,18)")
-    # The decimal keeps 18 places, so a fraction beyond them is looked for in the text.
-    fraction = c.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\s*\z")
-    slow = F.when((d == F.floor(d)) & ~fraction & d.between(INT_MIN, INT_MAX), d.cast("int"))
+    # The decimal keeps 18 places, so fractions are looked for in the text.
+    slow = F.when(~has_fraction(c) & d.between(INT_MIN, INT_MAX), d.cast("int"))
     return F.coalesce(c.try_cast("int"), slow)
 
 

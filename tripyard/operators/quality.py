@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.functions.coercion import has_key, typed_field, wall_clock
 from tripyard.operators.staging import distinct_records
+from tripyard.sources.json_lines import is_json_object
 
 TYPED_FIELDS = schemas.TIME_FIELDS + schemas.NUMERIC_FIELDS
 
@@ -120,9 +121,9 @@ def repeated_landings(records: DataFrame) -> DataFrame:
     ).where(F.col("copies") > 1)
 
 
-def seconds_between(a: Column, b: Column) -> Column:
-    """Whole seconds from a to b between two wall-clock timestamps."""
-    return F.timestamp_diff("SECOND", a, b)
+def minutes_between(a: Column, b: Column) -> Column:
+    """Whole minutes from a to b between two wall-clock timestamps, floored; negative when b is earlier."""
+    return F.floor(F.timestamp_diff("MICROSECOND", a, b) / 60_000_000).cast("long")
 
 
 def arrival_delay(records: DataFrame) -> DataFrame:
@@ -149,10 +150,10 @@ def approx_distinct_trips(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 def extra_fields(records: DataFrame, lines: DataFrame) -> DataFrame:
     """Unexpected top-level fields per source and how many records or lines hold each."""
     rec_keys = distinct_records(records).select(
-        F.lit("trip_records").alias("source"), F.array_distinct(F.json_object_keys("extra_fields")).alias("k")
+        F.lit("trip_records").alias("source"), F.when(is_json_object("extra_fields"), F.array_distinct(F.json_object_keys("extra_fields"))).alias("k")
     )
     expected = F.array(*[F.lit(f) for f in schemas.SOURCE_FIELDS])
-    line_keys = lines.select(
+    line_keys = lines.where(is_json_object("line")).select(
         F.lit("trip_lines").alias("source"),
         F.array_except(F.array_distinct(F.json_object_keys("line")), expected).alias("k"),
     )

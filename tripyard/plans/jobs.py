@@ -93,16 +93,18 @@ def current_staging(spark: SparkSession, tables: Tables, initial: DataFrame | No
 
 def merge_into_staging(
     spark: SparkSession, records: DataFrame, tables: Tables, load_ts: Column,
-    initial_staging: DataFrame | None = None, order: list[str] | None = None,
+    initial_staging: DataFrame | None = None, order: list[str] | None = None, new_load: bool = True,
 ) -> str:
     """Write the staging rows a merge of `records` replaces or inserts, as the next delta.
 
     A replacement takes every column from the latest record, so stored rows are
-    neither read nor rewritten; the load costs its own size. Every COMPACT_EVERY
-    deltas are folded into a new base. Returns the delta folder.
+    neither read nor rewritten; the load costs its own size. A new load replaces what
+    earlier ones brought; without `new_load` the records belong to the last one, as a
+    stream's batches do. Every COMPACT_EVERY deltas are folded into a new base.
+    Returns the delta folder.
     """
     table = staging_table(tables)
-    folder = table.add_delta(merge.staged_rows(records, load_ts, order), table.next_version(spark))
+    folder = table.add_delta(merge.staged_rows(records, load_ts, order), new_load)
     if table.pending_deltas(spark) >= COMPACT_EVERY:
         table.compact(spark, initial_staging)
     return folder
@@ -189,7 +191,8 @@ def incremental_load(
     # Accepted text begins with the date, so this plain filter is safe and reaches the files.
     batch = typed.where((F.col("trip_start_timestamp") >= first_day) & (F.col("_start") > lower))
     # The load's number changes only when the state is committed: a retry replaces its own landing.
-    landing.land(batch.drop("_start"), tables.landing, snapshots.next_version(spark, tables.state))
+    number = F.lit(snapshots.next_version(spark, tables.state))
+    landing.land(batch.select(number.alias("run_id"), landing.record_line().alias("value")), tables.landing)
     merge_into_staging(spark, batch.drop("_start"), tables, load_ts, initial_staging)
     if not stop_before_state:
         advanced = state_ops.advance(state, dataset, batch.select(F.col("_start").alias("start")), load_ts)
@@ -278,7 +281,7 @@ def rebuild_analytics(spark: SparkSession, staged: DataFrame, root: str, refresh
     return kpis.table_counts({name: spark.read.parquet(folders[name]) for name in ANALYTIC_TABLES})
 
 
-def raw_landing(spark: SparkSession, records: DataFrame, root: str, load: int = 1) -> DataFrame:
-    """Land every record of one load as a JSON line per run, then count the lines landed per run by all loads."""
-    landing.land(records, root, load)
+def raw_landing(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Land every record as a JSON line in its run's folder, replacing runs landed before; count the lines of all runs."""
+    landing.land(records.select("run_id", landing.record_line().alias("value")), root)
     return landing.landed_counts(spark, root)

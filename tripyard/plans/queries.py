@@ -276,7 +276,7 @@ def ingestion_lag(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("dataset").agg(F.count(F.lit(1)).alias("pending_records"))
     )
     out = bounds.join(counted, "dataset", "left")
-    lag = F.floor(quality.seconds_between(F.col("start_bound"), F.col("max_start")) / 60).cast("long")
+    lag = quality.minutes_between(F.col("start_bound"), F.col("max_start"))
     return out.select(
         "dataset", "start_bound", F.col("max_start").alias("source_max"),
         F.coalesce(F.col("pending_records"), F.lit(0)).cast("long").alias("pending_records"),

@@ -1,6 +1,6 @@
 -- with: source_maxima
 SELECT b.dataset, b.start_bound, b.max_start AS source_max, coalesce(p.n, 0) AS pending_records,
-       CAST(floor(date_diff('second', b.start_bound, b.max_start) / 60) AS BIGINT) AS lag_minutes
+       CAST(floor((epoch_us(b.max_start) - epoch_us(b.start_bound)) / 60000000) AS BIGINT) AS lag_minutes
 FROM (
   SELECT s.dataset, m.max_start,
          CASE WHEN s.last_watermark_ts IS NOT NULL THEN s.last_watermark_ts ELSE m.max_start - INTERVAL 60 DAY END AS start_bound

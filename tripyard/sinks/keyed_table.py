@@ -3,9 +3,11 @@
 A merge that replaces a row wholesale does not depend on the stored row, so a
 batch only has to write its own rows: delta `v` holds the rows batch `v`
 replaces or inserts. The current table is the newest version of every key
-over the base and the deltas after it. Which version is newer follows from the
-rows' place in the source, kept in internal columns, and not from the batch that
-brought them: files may be read out of order, and a batch may be written twice. Compaction folds the deltas into a new
+over the base and the deltas after it. Rows of a later load are newer. Within one
+load, and among the batches of a stream that follow it, the rows' place in the
+source decides, kept in internal columns: files may be read out of order, and a batch
+may be written twice. So several datasets, each with run numbers of its own, can share
+a table. A version's leading digits are its load's number. Compaction folds the deltas into a new
 base (named by the last delta it includes), so reads stay one aggregate over a
 bounded number of deltas, and a batch costs its own size instead of the table's.
 """
@@ -20,10 +22,14 @@ from tripyard.operators.staging import latest_per_key
 from tripyard.sinks import snapshots
 
 
+LOAD = "_load"
+BATCHES = 1_000_000  # versions of one load
+
+
 class KeyedTable:
     def __init__(self, root: str, key: str, schema: StructType, place: tuple[str, ...] = ()):
-        """`place` names the internal columns that order a key's versions; rows without them are oldest."""
-        self.place = list(place)
+        """`place` names the internal columns that order a key's versions within a load; rows without them are oldest."""
+        self.place = [LOAD, *place]
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
@@ -79,13 +85,23 @@ class KeyedTable:
         place = [F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c) for c in self.place]
         return rows.select(F.lit(version).alias("_v"), *place, *self.schema.names)
 
-    def next_version(self, spark: SparkSession) -> int:
-        versions = [v for v, _ in snapshots.committed(spark, self.base_root)]
-        versions += [v for v, _ in snapshots.committed(spark, self.delta_root)]
-        return max(versions, default=0) + 1
-
-    def add_delta(self, rows: DataFrame, version: int) -> str:
-        return snapshots.write(rows.select(*[c for c in self.place if c in rows.columns], *self.schema.names), self.delta_root, version)
+    def version(self, spark: SparkSession) -> int:
+        """The version the table is at; 0 when nothing has been written."""
+        found = [snapshots.latest(spark, root) for root in (self.base_root, self.delta_root)]
+        return max((last[0] for last in found if last), default=0)
+
+    def add_delta(self, rows: DataFrame, new_load: bool = True) -> str:
+        """Write the rows one load, or one batch of a stream, replaces or inserts; returns their folder."""
+        last = self.version(rows.sparkSession)
+        version = (last // BATCHES + 1) * BATCHES if new_load else last + 1
+        place = [c for c in self.place if c in rows.columns]
+        return snapshots.write(rows.select(F.lit(version // BATCHES).cast("long").alias(LOAD), *place, *self.schema.names), self.delta_root, version)
+
+    def changed_keys(self, spark: SparkSession, after: int, upto: int) -> DataFrame:
+        """The distinct keys that the deltas after version `after`, up to `upto`, hold."""
+        folders = [f for _, f in self._deltas(spark, after, upto)]
+        rows = spark.read.parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+        return rows.select(self.key).distinct()
 
     def pending_deltas(self, spark: SparkSession) -> int:
         last = snapshots.latest(spark, self.base_root)

@@ -2,43 +2,53 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.sinks import snapshots
+from tripyard.sinks.snapshots import folders_in
 
 
 def record_line(extra_col: str = "extra_fields") -> Column:
-    """One JSON object: the record's non-NULL source fields as text plus its extra-fields entries."""
+    """One JSON object: the record's non-NULL source fields as text plus its extra-fields entries.
+
+    Line breaks can only stand between the tokens of the extra fields; they become spaces.
+    """
     base = F.to_json(F.struct(*[F.col(f) for f in schemas.SOURCE_FIELDS]))
-    extra = F.col(extra_col)
+    extra = F.translate(F.col(extra_col), "\r\n", "  ")
     has_extra = F.coalesce(F.size(F.json_object_keys(extra)), F.lit(0)) > 0
     inner = F.regexp_replace(F.regexp_replace(extra, r"^\s*\{", ""), r"\}\s*$", "")
     joined = F.concat(F.regexp_replace(base, r"\}$", ""), F.lit(","), inner, F.lit("}"))
     return F.when(has_extra & (base == "{}"), extra).when(has_extra, joined).otherwise(base)
 
 
-def land(records: DataFrame, root: str, load: int) -> str:
-    """Write one JSON line per record of a load to a new folder, with a `run_id=<run>` folder per run.
+def land(lines: DataFrame, root: str, within: Sequence[str] = ()) -> str:
+    """Write column `value` as text, one line per row, under a `run_id=<run>` folder per run.
 
-    Nothing landed before is touched. When a stopped load is retried under the same
-    number, readers take its latest complete attempt. Returns the folder.
+    `within` names further columns that divide a run's folder. Every call writes a new
+    folder, so nothing landed before is touched; for each run readers take the last
+    complete call that landed it. A run that is landed again is thereby replaced, and
+    other runs stay. Returns the folder.
     """
+    spark = lines.sparkSession
     # Rebalanced on run_id so each run's folder gets a few evenly sized files.
-    out = records.select("run_id", record_line().alias("value")).hint("rebalance", "run_id")
-    folder = snapshots.new_folder(root, load)
-    out.write.partitionBy("run_id").text(folder)
+    out = lines.select("run_id", *within, "value").hint("rebalance", "run_id")
+    folder = snapshots.new_folder(root, snapshots.next_version(spark, root))
+    out.write.partitionBy("run_id", *within).text(folder)
     return folder
 
 
-def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed line (value, run_id) of the latest complete attempt of each load."""
-    folders = dict(snapshots.committed(spark, root)).values()
-    parts = [spark.read.text(f).select("value", F.col("run_id").cast("long").alias("run_id")) for f in folders]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], "value string, run_id long")
+def landed_lines(spark: SparkSession, root: str, within: Sequence[str] = ()) -> DataFrame:
+    """Every landed line (value, run_id and the columns of `within`, as text), each run as last landed."""
+    newest = {name: f"{folder}/{name}" for _, folder in snapshots.committed(spark, root) for name in folders_in(spark, folder)}
+    if not newest:
+        return spark.createDataFrame([], ", ".join(["value string", "run_id long", *[f"{c} string" for c in within]]))
+    lines = spark.read.option("recursiveFileLookup", "true").text(sorted(newest.values()))
+    named = {c: F.regexp_extract("_metadata.file_path", f"/{c}=([^/]*)/", 1) for c in ("run_id", *within)}
+    return lines.select("value", named["run_id"].cast("long").alias("run_id"), *[named[c].alias(c) for c in within])
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,12 @@ def committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return [(version, folder) for version, _, folder in sorted(out)]
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the `column=value` folders directly under a path."""
+    p, fs = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory() and "=" in st.getPath().getName()]
+
+
 def new_folder(root: str, version: int) -> str:
     """A folder for one attempt at writing a version."""
     return f"{root.rstrip('/')}/v{version:012d}_{uuid.uuid4().hex}"

@@ -24,36 +24,43 @@ LINE_SCHEMA = T.StructType(
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one complete JSON object."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(c).isNotNull() & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+    one = F.json_object_keys(c).isNotNull() & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+    return F.coalesce(one, F.lit(False))
 
 
 def numbers_as_text(line: Column) -> Column:
-    """A flat JSON object with its numbers put in quotes, so that `1.50` is read as written.
+    """JSON text with its numbers put in quotes, so that `1.50` is read as written.
 
     The pattern steps over whole strings, so digits inside them stay as they are.
-    Lines with nested values keep their numbers.
     """
     outside = r'[^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+'
-    quoted = F.regexp_replace(line, rf"\G({outside})(-?[0-9][0-9.eE+-]*+)", r'$1"$2"')
-    return F.when(line.rlike(r"^\s*\{[^\[{]*\z"), quoted).otherwise(line)
+    return F.regexp_replace(line, rf"\G({outside})(-?[0-9][0-9.eE+-]*+)", r'$1"$2"')
 
 
 def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str = "line") -> DataFrame:
     """Archive lines with `valid` (one JSON object) and the 18 fields as text (NULL when invalid)."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
+    line = F.col(line_col)
+
+    def read(text: Column) -> Column:
+        return F.from_json(text, LINE_SCHEMA, {
+            "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+        })
+
+    nested = line.rlike(r"[\[{][^\[{]*[\[{]")
     parsed = lines.select(
         *keep,
-        F.from_json(numbers_as_text(F.col(line_col)), LINE_SCHEMA, {
-            "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
-        }).alias("_j"),
-        is_json_object(F.col(line_col)).alias("_object"),
+        read(numbers_as_text(line)).alias("_j"),
+        F.when(nested, read(line)).alias("_as_is"),  # a field that holds an object or array keeps its numbers unquoted
+        is_json_object(line).alias("_object"),
     )
     valid = F.col("_object") & F.col(f"_j.{_CORRUPT}").isNull()
-    return parsed.select(
-        *keep,
-        valid.alias("valid"),
-        *[F.when(valid, F.col(f"_j.{f}")).alias(f) for f in schemas.SOURCE_FIELDS],
-    )
+
+    def field(name: str) -> Column:
+        text = F.col(f"_j.{name}")
+        return F.when(text.rlike(r"^[\[{]"), F.coalesce(F.col(f"_as_is.{name}"), text)).otherwise(text)
+
+    return parsed.select(*keep, valid.alias("valid"), *[F.when(valid, field(f)).alias(f) for f in schemas.SOURCE_FIELDS])
 
 
 def quarantine_reason(parsed: DataFrame) -> Column:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.functions.literals import collect_scalar
 from tripyard.operators import fact as fact_ops
-from tripyard.operators import kpis, merge
-from tripyard.operators.staging import latest_per_key
-from tripyard.plans.jobs import Tables, staging_table
+from tripyard.operators import kpis
+from tripyard.plans.jobs import Tables, merge_into_staging, staging_table
 from tripyard.sinks import snapshots
 from tripyard.sources.json_lines import parse_lines, quarantine_reason
 
@@ -43,32 +42,6 @@ def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint:
     q.awaitTermination()
 
 
-COMPACT_EVERY = 8  # deltas kept before they are folded into a new base
-
-
-def merge_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    tables: Tables,
-    initial_staging: DataFrame | None,
-    clock: Column,
-    order: list[str],
-) -> DataFrame:
-    """Write the staging rows one micro-batch replaces or inserts as the next delta.
-
-    The rows are the batch's latest record per trip id, typed; stored rows are
-    not read, because a replacement takes every column from the record. Every
-    COMPACT_EVERY deltas are folded into a new base. Returns the batch's rows.
-    """
-    table = staging_table(tables)
-    rows = merge.staged_rows(batch, clock, order)
-    folder = table.add_delta(rows, table.next_version(spark))
-    if table.pending_deltas(spark) >= COMPACT_EVERY:
-        table.compact(spark, initial_staging)
-    return spark.read.parquet(folder)
-
-
 def current_staging(spark: SparkSession, tables: Tables, initial_staging: DataFrame | None) -> DataFrame:
     """Staging as the stream has left it: the base and every delta after it."""
     return staging_table(tables).read(spark, initial_staging)
@@ -84,7 +57,7 @@ def stream_records_into_staging(
     """Run the landed-record stream until it is drained, merging each micro-batch into staging."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, tables, initial_staging, batch_clock(batch), schemas.RECORD_ORDER)
+        merge_into_staging(spark, batch, tables, batch_clock(batch), initial_staging, new_load=False)
 
     _run(stream, each, checkpoint)
 
@@ -104,8 +77,7 @@ def stream_lines_into_staging(
         reason = quarantine_reason(parsed)
         bad = parsed.where(reason.isNotNull()).select("line_id", "run_id", reason.alias("reason"))
         snapshots.write(bad, tables.path("quarantine"), batch_id + 1)
-        merge_batch(spark, parsed.where(F.col("valid")), batch_id, tables, initial_staging, clock,
-                    schemas.LINE_ORDER)
+        merge_into_staging(spark, parsed.where(F.col("valid")), tables, clock, initial_staging, schemas.LINE_ORDER, new_load=False)
 
     _run(stream, each, checkpoint)
 
@@ -163,53 +135,45 @@ def stream_daily_kpis(
 ) -> None:
     """Keep staging and the daily KPIs current from per-day additive state.
 
-    Each batch subtracts the old contribution of every trip it touches (looked
-    up by trip id in staging as of the previous batch) and adds the new one, so
-    a correction replaces the earlier version, also when it moves the trip to
-    another day. The gated daily maximum comes from a per-day histogram of
-    totals, which supports removal. Each committed state notes the staging version
-    it includes, and reads are pinned to it, so a replayed batch recomputes the same state.
+    Each batch is merged into staging. Then every trip that staging gained or changed
+    since the version the state includes has its old contribution subtracted and its new
+    one added. So a correction replaces the earlier version, also when it moves the trip
+    to another day, and what other loads merged meanwhile is counted as well. A state is
+    numbered by itself, not by the stream's batches, and notes the staging version it
+    includes; a batch replayed after a stop therefore leads to the same state.
     """
     state_root, hist_root, seen_root = (tables.path(n) for n in ("daily_state", "daily_totals", "daily_staging_version"))
     table = staging_table(tables)
 
-    def note_version(at: int) -> None:
-        last = table.next_version(spark) - 1
-        snapshots.write(spark.createDataFrame([(last,)], "version long"), seen_root, at)
+    def part_of(root: str, version: int) -> DataFrame:
+        return spark.read.parquet(dict(snapshots.committed(spark, root))[version])
 
-    if snapshots.latest(spark, seen_root) is None:
-        note_version(0)
+    def write(state: DataFrame, hist: DataFrame, includes: int, version: int) -> None:
+        """The state goes last: until it is there, its other two parts don't count."""
+        snapshots.write(hist, hist_root, version)
+        snapshots.write(spark.createDataFrame([(includes,)], "version long"), seen_root, version)
+        snapshots.write(state, state_root, version)
 
-    def as_of(root: str, version: int) -> DataFrame | None:
-        snaps = [f for v, f in snapshots.committed(spark, root) if v <= version]
-        return spark.read.parquet(snaps[-1]) if snaps else None
+    if snapshots.latest(spark, state_root) is None:
+        at = table.version(spark)
+        write(*_contribution(fact_ops.build_fact(table.read(spark, initial_staging, upto=at)), 1, initial_clock), at, 1)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         clock = batch_clock(batch)
-        state, hist = as_of(state_root, batch_id), as_of(hist_root, batch_id)
-        seen = as_of(seen_root, batch_id).first()["version"]
-        if state is None:
-            before = table.read(spark, initial_staging, upto=seen)
-            state, hist = _contribution(fact_ops.build_fact(before), 1, initial_clock)
-        incoming = merge.staged_rows(batch, clock, schemas.RECORD_ORDER)
-        stored = table.read(spark, initial_staging, upto=seen, keys=incoming.select("trip_id"), with_place=True)
-        old_rows = stored.select(*schemas.STAGING_COLUMNS)
-        # A late file can bring an older version than the stored one; the newer of the two counts.
-        both = stored.select(F.lit(0).alias("_new"), "*").unionByName(incoming.select(F.lit(1).alias("_new"), "*"))
-        new_rows = latest_per_key(both, [*schemas.PLACE_COLUMNS, "_new"], fields=schemas.STAGING_COLUMNS)
-        plus = _contribution(fact_ops.build_fact(new_rows), 1, clock)
-        minus = _contribution(fact_ops.build_fact(old_rows), -1, clock)
+        merge_into_staging(spark, batch, tables, clock, initial_staging, new_load=False)
+        last, folder = snapshots.latest(spark, state_root)
+        seen, now = part_of(seen_root, last).first()["version"], table.version(spark)
+        keys = table.changed_keys(spark, seen, now)
+        old, new = (fact_ops.build_fact(table.read(spark, initial_staging, upto=v, keys=keys)) for v in (seen, now))
+        minus, plus = _contribution(old, -1, clock), _contribution(new, 1, clock)
         new_state = _fold(
-            [state, plus[0], minus[0]], ["dt"],
+            [spark.read.parquet(folder), plus[0], minus[0]], ["dt"],
             [F.sum(c).cast(t).alias(c) for c, t in STATE_SUMS.items()] + [F.max("refreshed_at").alias("refreshed_at")],
             F.col("trips") > 0,
         )
-        new_hist = _fold([hist, plus[1], minus[1]], ["dt", "trip_total"],
+        new_hist = _fold([part_of(hist_root, last), plus[1], minus[1]], ["dt", "trip_total"],
                          [F.sum("n").cast("long").alias("n")], F.col("n") > 0)
-        merge_batch(spark, batch, batch_id, tables, initial_staging, clock, schemas.RECORD_ORDER)
-        note_version(batch_id + 1)
-        snapshots.write(new_hist, hist_root, batch_id + 1)
-        snapshots.write(new_state, state_root, batch_id + 1)
+        write(new_state, new_hist, now, last + 1)
 
     _run(stream, each, checkpoint)
 
