@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard import schemas
+from tripyard.functions.coercion import has_key, typed_field
 from tripyard.functions.literals import collect_scalar
 from tripyard.functions.ratios import idiv, mean, ratio, share
 from tripyard.operators.kpis import MONEY, company_label, money_sum, payment_label, trips
 from tripyard.operators.ordering import positions
+from tripyard.operators.staging import latest_per_key
 
 TOP_K = 10
 PERCENT = 99  # the percentile of the premium-trip threshold
@@ -457,3 +460,38 @@ def kpi_reconciliation(
     ])).alias("c")
     out = j.select("dt", rows).select("dt", "c.*")
     return out.withColumn("ok", F.col("expected").eqNullSafe(F.col("actual")))
+
+
+def revenue_restatements(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """How each load run changed the trips and revenue of each day.
+
+    Staging before the first run is `stored`; each run then replaces trips with its latest
+    records. A trip's versions form a chain: each takes its predecessor out of one day and
+    adds itself to another. The changes summed over the runs give each day's figures, so
+    the records are read once, not once per run. Only changed days have a row.
+    """
+    keyed = records.where(has_key(F.col("trip_id")))
+    typed = keyed.select(*schemas.RECORD_ORDER, *[typed_field(f).alias(f) for f in ("trip_id", "trip_start_timestamp", "trip_total")])
+    last = latest_per_key(typed, schemas.RECORD_ORDER, key=("trip_id", "run_id"), fields=["trip_id", "run_id", "trip_start_timestamp", "trip_total"])
+    first = stored.select("trip_id", F.lit(None).cast("long").alias("run_id"), "trip_start_timestamp", "trip_total")
+    version = F.struct(F.to_date("trip_start_timestamp").alias("dt"), F.col("trip_total").alias("total"))
+    chain = Window.partitionBy("trip_id").orderBy(F.col("run_id").asc_nulls_first())
+    versions = last.unionByName(first).select("trip_id", "run_id", version.alias("new")).withColumn("old", F.lag("new").over(chain))
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))
+    moves = versions.select("run_id", F.explode(sides).alias("m")).select("run_id", "m.sign", "m.v.dt", "m.v.total").where("dt is not null")
+    changes = moves.groupBy("run_id", "dt").agg(
+        F.sum("sign").alias("trips_change"),
+        F.coalesce(F.sum(F.col("total") * F.col("sign")), F.lit(0)).cast("decimal(38,2)").alias("revenue_change"),
+        F.sum(F.when(F.col("total").isNotNull(), F.col("sign")).otherwise(0)).alias("totals_change"),
+    )
+    # One row per run and day from here on.
+    so_far = Window.partitionBy("dt").orderBy(F.col("run_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = changes.withColumns({c: F.sum(f"{c}_change").over(so_far) for c in ("trips", "revenue", "totals")})
+    had_totals, has_totals = F.col("totals") - F.col("totals_change") > 0, F.col("totals") > 0
+    changed = (F.col("trips_change") != 0) | (F.col("revenue_change") != 0) | (had_totals != has_totals)
+    return days.where(F.col("run_id").isNotNull() & changed).select(
+        "run_id", "dt", F.col("trips").cast("long").alias("trips"),
+        F.when(has_totals, F.col("revenue")).cast(MONEY).alias("revenue_total"),
+        F.col("trips_change").cast("long").alias("trips_change"),
+        F.col("revenue_change").cast(MONEY).alias("revenue_change"),
+    )

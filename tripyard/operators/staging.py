@@ -34,7 +34,7 @@ def typed_start(records: DataFrame) -> Column:
 def latest_per_key(
     rows: DataFrame,
     order: Sequence[str],
-    key: str = "trip_id",
+    key: str | Sequence[str] = "trip_id",
     fields: Sequence[str] = schemas.SOURCE_FIELDS,
 ) -> DataFrame:
     """One row per key: the row that is greatest in `order` wins whole.
@@ -45,7 +45,7 @@ def latest_per_key(
     typed or shuffled. `order` should end with a column that tells apart rows that
     are not exact copies; NULL is lowest. `fields` may include order columns.
     """
-    latest = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    latest = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").select(*fields)
 
 

@@ -9,12 +9,14 @@ so a run stopped before that point is simply rerun; the merge absorbs repeats.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.literals import collect_scalar
+from tripyard.operators.quality import minutes_between
 
 LOOKBACK_DAYS = 60
 
@@ -95,5 +97,31 @@ def advance(state: DataFrame, dataset: str, batch_starts: DataFrame, run_ts: Col
     )
 
 
-def empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.STATE_SCHEMA)
+def run_history(runs: DataFrame, starts: dict[str, DataFrame], lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """What each logged run fetched and loaded per dataset, and the watermark it left.
+
+    `starts` maps a dataset id to its records' run_id and typed `start` (NULL where there
+    is none). The runs are strict incremental loads in order of run_id that began without
+    a watermark. A watermark is then the largest start over all finished runs so far, so
+    the whole history comes from one running maximum. A run that never finished loads its
+    batch but leaves the earlier watermark. The log has a row per run.
+    """
+    every = reduce(DataFrame.unionByName, [df.select(F.lit(d).alias("dataset"), "run_id", "start") for d, df in starts.items()])
+    log = runs.select("run_id", "finished_at", F.explode(F.array(*[F.lit(d) for d in starts])).alias("dataset"))
+    newest = every.groupBy("dataset", "run_id").agg(F.max("start").alias("newest"))
+    earlier = Window.partitionBy("dataset").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    committed = F.when(F.col("finished_at").isNotNull(), F.col("newest"))
+    log = log.join(newest, ["dataset", "run_id"], "left").withColumn("before", F.max(committed).over(earlier))
+    log = log.withColumn("after", F.greatest("before", committed))
+    bound = F.coalesce(F.col("before"), F.col("newest") - F.make_dt_interval(F.lit(lookback_days)))
+    bounds = log.select("dataset", "run_id", bound.alias("bound"))
+    counts = every.join(bounds, ["dataset", "run_id"]).groupBy("dataset", "run_id").agg(
+        F.count(F.lit(1)).alias("fetched"), F.count_if(F.col("start") > F.col("bound")).alias("loaded")
+    )
+    return log.join(counts, ["dataset", "run_id"], "left").select(
+        "dataset", "run_id",
+        F.coalesce("fetched", F.lit(0)).cast("long").alias("fetched_records"),
+        F.coalesce("loaded", F.lit(0)).cast("long").alias("batch_records"),
+        F.col("after").alias("watermark_after"),
+        minutes_between(F.col("after"), F.col("finished_at")).alias("lag_minutes"),
+    )

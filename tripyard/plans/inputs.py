@@ -52,6 +52,10 @@ class TripTables:
     def state(self) -> DataFrame:
         return self.table("ingestion_state")
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self.table("load_runs")
+
     def clock(self) -> Column:
         """Replay clock: the newest fetch time of the landed pages."""
         return self._clock

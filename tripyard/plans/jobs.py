@@ -63,6 +63,28 @@ def table_schemas(spark: SparkSession) -> dict[str, StructType]:
     }
 
 
+def stored_tables(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    """The seven tables as loads, refreshes and streams have left them; empty where nothing was written."""
+    found = {}
+    for name, schema in table_schemas(spark).items():
+        if name == "stg_trips":
+            found[name] = current_staging(spark, tables)
+        else:
+            found[name] = current(spark, tables.path(name), None, schema).select(*schema.names)
+    return found
+
+
+def describe_tables(spark: SparkSession, tables: Tables) -> DataFrame:
+    """One row per table and column: table_name, position, column_name, data_type, row_count."""
+    found = stored_tables(spark, tables)
+    columns = [
+        (name, i, f.name, f.dataType.simpleString()) for name, df in found.items() for i, f in enumerate(df.schema, 1)
+    ]
+    listed = spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
+    # One row per table.
+    return listed.join(F.broadcast(kpis.table_counts(found)), "table_name")
+
+
 def set_up_tables(spark: SparkSession, tables: Tables) -> dict[str, str]:
     """Create each table that has no committed snapshot yet, empty and typed; others are left alone.
 
@@ -168,6 +190,8 @@ def incremental_load(
     initial_state: DataFrame | None = None,
     overlap: str | None = None,
     stop_before_state: bool = False,
+    order: list[str] | None = None,
+    archived: bool = False,
 ) -> DataFrame:
     """Merge the landed records after the dataset's bound into staging, then advance its watermark.
 
@@ -176,7 +200,8 @@ def incremental_load(
     commits the state. `overlap` (an interval such as '24 HOURS') re-reads that
     much before the watermark; the merge makes the repeats harmless.
     `stop_before_state` ends the run after the staging write, as a crash would.
-    Returns the staging as written.
+    `order` names the columns that decide which record of a trip is the latest; records
+    that are `archived` already are not landed. Returns the staging as written.
     """
     state = state_ops.register(current(spark, tables.state, initial_state, schemas.STATE_SCHEMA), [dataset])
     # Copies stored twice are identical, so the merge collapses them; no de-duplication shuffle here.
@@ -191,9 +216,10 @@ def incremental_load(
     # Accepted text begins with the date, so this plain filter is safe and reaches the files.
     batch = typed.where((F.col("trip_start_timestamp") >= first_day) & (F.col("_start") > lower))
     # The load's number changes only when the state is committed: a retry replaces its own landing.
-    number = F.lit(snapshots.next_version(spark, tables.state))
-    landing.land(batch.select(number.alias("run_id"), landing.record_line().alias("value")), tables.landing)
-    merge_into_staging(spark, batch.drop("_start"), tables, load_ts, initial_staging)
+    if not archived:
+        number = F.lit(snapshots.next_version(spark, tables.state))
+        landing.land(batch.select(number.alias("run_id"), landing.record_line().alias("value")), tables.landing)
+    merge_into_staging(spark, batch.drop("_start"), tables, load_ts, initial_staging, order)
     if not stop_before_state:
         advanced = state_ops.advance(state, dataset, batch.select(F.col("_start").alias("start")), load_ts)
         snapshots.write(advanced, tables.state, snapshots.next_version(spark, tables.state))

@@ -7,6 +7,8 @@ They compose the operators in `tripyard.operators` over the landed pages
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tripyard.functions.fingerprint import source_hash
 from tripyard.functions.literals import collect_scalar
 from tripyard.operators import kpis, merge, paging, quality, reports, staging
 from tripyard.operators import state as state_ops
-from tripyard.plans import jobs
+from tripyard.plans import jobs, nightly
 from tripyard.plans.inputs import ARCHIVE_DATASET, TRIP_DATASET, TripTables
 from tripyard.session import fresh_dir
 from tripyard.sinks import snapshots
@@ -393,6 +395,39 @@ def rebuild_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rebuild_analytics(spark, t.merged(), fresh_dir(spark, "rebuild_analytics"), t.clock())
 
 
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Both datasets loaded into one staging and the analytics refreshed from it; the daily table."""
+    t = TripTables(spark, folder)
+    tables = jobs.Tables(fresh_dir(spark, "nightly_run"))
+    nightly.nightly_run(spark, (TRIP_DATASET, t.records), (ARCHIVE_DATASET, t.lines), tables, t.clock(), t.snapshot, t.state)
+    return snapshots.read(spark, tables.path("daily_kpis"))
+
+
+RELOADED = dt.date(2026, 4, 1), dt.date(2026, 4, 30)
+
+
+def reload_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after an incremental load and a reload of April's trips."""
+    t = TripTables(spark, folder)
+    tables = jobs.Tables(fresh_dir(spark, "reload_period"))
+    jobs.incremental_load(spark, t.records, tables, TRIP_DATASET, t.clock(), t.snapshot, t.state)
+    return nightly.reload_period(spark, t.records, tables, *RELOADED, t.clock(), t.snapshot)
+
+
+def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, batch, watermark and lag of every load run per dataset."""
+    t = TripTables(spark, folder)
+    starts = t.dataset_starts()
+    starts[TRIP_DATASET] = staging.distinct_records(starts[TRIP_DATASET])
+    return state_ops.run_history(t.runs, starts)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each load run restated the trips and revenue of each day."""
+    t = TripTables(spark, folder)
+    return reports.revenue_restatements(t.snapshot, t.records)
+
+
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record as one JSON line in a folder per run; lines per run."""
     t = TripTables(spark, folder)

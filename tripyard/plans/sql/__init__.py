@@ -44,7 +44,11 @@ def sql_for(name: str) -> str:
     if not steps:
         return body
     ctes = ",\n".join(f"{s} AS (\n{_strip(_text(s, step=True))}\n)" for s in steps)
-    return f"WITH {ctes}\n{_strip(body)}"
+    rest = _strip(body)
+    own = rest.split("\n", 1) if rest.startswith("--") else ["", rest]
+    if own[-1].startswith("WITH"):  # the query has steps of its own
+        return f"WITH {ctes},\n{own[-1][len('WITH'):]}"
+    return f"WITH {ctes}\n{rest}"
 
 
 def _strip(text: str) -> str:

@@ -14,7 +14,7 @@ bounded number of deltas, and a batch costs its own size instead of the table's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,13 +58,15 @@ class KeyedTable:
 
     def read(
         self, spark: SparkSession, initial: DataFrame | None = None, upto: int | None = None,
-        keys: DataFrame | None = None, with_place: bool = False,
+        keys: DataFrame | None = None, with_place: bool = False, since: int | None = None, where: Column | None = None,
     ) -> DataFrame:
         """The table: per key, the row of the newest delta holding it, else the base row.
 
         `upto` reads the table as of that version (deltas up to it); `keys`, a
         frame with the key column, restricts the read to those keys before the
-        versions are compared, so a lookup never shuffles the whole table.
+        versions are compared, so a lookup never shuffles the whole table. `since` keeps
+        rows that came after that version, `where` rows that meet a condition; of the base
+        then only such rows are compared, and those whose key a delta holds.
         """
         fields = [*self.place, *self.schema.names] if with_place else self.schema.names
         version, base = self._base(spark, initial, upto)
@@ -73,13 +75,21 @@ class KeyedTable:
         def restrict(df: DataFrame) -> DataFrame:
             return df if keys is None else df.join(keys, self.key, "left_semi")
 
+        def wanted(df: DataFrame) -> DataFrame:
+            df = df if where is None else df.where(where)
+            return (df if since is None else df.where(F.col("_v") > since)).select(*fields)
+
         if not deltas:
-            return self._placed(restrict(base), version).select(*fields)
+            return wanted(self._placed(restrict(base), version))
+        if where is not None:
+            held = spark.read.parquet(*[f for _, f in deltas]).select(self.key).distinct()
+            others = base.where(~F.coalesce(where, F.lit(False))).join(held, self.key, "left_semi")
+            base = base.where(where).unionByName(others)
         tagged = self._placed(restrict(base), version)
         for v, folder in deltas:
             tagged = tagged.unionByName(self._placed(restrict(spark.read.parquet(folder)), v))
         order = [*self.place, "_v", *[c for c in ("ingested_at",) if c in self.schema.names]]
-        return latest_per_key(tagged, order, key=self.key, fields=fields)
+        return wanted(latest_per_key(tagged, order, key=self.key, fields=["_v", *self.place, *self.schema.names]))
 
     def _placed(self, rows: DataFrame, version: int) -> DataFrame:
         place = [F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c) for c in self.place]

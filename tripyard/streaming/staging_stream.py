@@ -152,7 +152,9 @@ def stream_daily_kpis(
         """The state goes last: until it is there, its other two parts don't count."""
         snapshots.write(hist, hist_root, version)
         snapshots.write(spark.createDataFrame([(includes,)], "version long"), seen_root, version)
-        snapshots.write(state, state_root, version)
+        folder = snapshots.write(state, state_root, version)
+        daily = daily_from_state(spark.read.parquet(folder), part_of(hist_root, version))
+        snapshots.write(daily, tables.path("daily_kpis"), snapshots.next_version(spark, tables.path("daily_kpis")))
 
     if snapshots.latest(spark, state_root) is None:
         at = table.version(spark)
@@ -179,7 +181,5 @@ def stream_daily_kpis(
 
 
 def current_daily_kpis(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The daily KPIs as the stream has left them."""
-    state = snapshots.read(spark, tables.path("daily_state"))
-    hist = snapshots.read(spark, tables.path("daily_totals"))
-    return daily_from_state(state, hist)
+    """The daily KPI table as the stream has left it."""
+    return snapshots.read(spark, tables.path("daily_kpis"))
