@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.sinks import snapshots
-from tripyard.sinks.snapshots import folders_in
 
 
 def record_line(extra_col: str = "extra_fields") -> Column:
@@ -37,16 +36,26 @@ def land(lines: DataFrame, root: str, within: Sequence[str] = ()) -> str:
     # Rebalanced on run_id so each run's folder gets a few evenly sized files.
     out = lines.select("run_id", *within, "value").hint("rebalance", "run_id")
     folder = snapshots.new_folder(root, snapshots.next_version(spark, root))
-    out.write.partitionBy("run_id", *within).text(folder)
+    out.write.partitionBy("run_id", *within).text(folder, lineSep="\n")
     return folder
 
 
+def _newest(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each run as last landed."""
+    return {name: f"{folder}/{name}" for _, folder in snapshots.committed(spark, root) for name in snapshots.folders_in(spark, folder)}
+
+
+def landed_runs(spark: SparkSession, root: str) -> set[int]:
+    """The runs that have been landed completely."""
+    return {int(name.removeprefix("run_id=")) for name in _newest(spark, root)}
+
+
 def landed_lines(spark: SparkSession, root: str, within: Sequence[str] = ()) -> DataFrame:
     """Every landed line (value, run_id and the columns of `within`, as text), each run as last landed."""
-    newest = {name: f"{folder}/{name}" for _, folder in snapshots.committed(spark, root) for name in folders_in(spark, folder)}
+    newest = _newest(spark, root)
     if not newest:
         return spark.createDataFrame([], ", ".join(["value string", "run_id long", *[f"{c} string" for c in within]]))
-    lines = spark.read.option("recursiveFileLookup", "true").text(sorted(newest.values()))
+    lines = spark.read.option("recursiveFileLookup", "true").text(sorted(newest.values()), lineSep="\n")
     named = {c: F.regexp_extract("_metadata.file_path", f"/{c}=([^/]*)/", 1) for c in ("run_id", *within)}
     return lines.select("value", named["run_id"].cast("long").alias("run_id"), *[named[c].alias(c) for c in within])
 
