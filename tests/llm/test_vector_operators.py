@@ -59,3 +59,13 @@ def test_neighbours_reach_the_asked_recall(spark, rows, monkeypatch):
     assert hits >= 0.9 * 400
     assert neighbours.search(spark.createDataFrame(rows[:4], SCHEMA), F.col("vec_id") == 0).count() == 3
     assert neighbours.search(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_vectors_of_several_lengths(spark):
+    """A longer vector comes first; the others keep their links, and so do vectors of a rare length among themselves."""
+    made = [(0, [1.0] * 20, 1, None)] + [(i, [1.0, 2.0, 3.0], 1, None) for i in range(1, 6)] + [(i, [1.0] * 20, 1, None) for i in (6, 7)]
+    rows = spark.createDataFrame(made, SCHEMA).coalesce(1)
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.near_duplicates(rows).collect()}
+    assert got == {0: (2, 0), 6: (2, 0), 7: (2, 0), **{i: (4, 1) for i in range(1, 6)}}
+    found = neighbours.search(rows, F.lit(True)).collect()
+    assert {r["query_id"] for r in found} == set(range(1, 6)) and len(found) == 20

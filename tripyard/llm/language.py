@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 from tripyard.llm.words import WordScores, letters_matrix, mixed, with_text_columns
 from tripyard.session import ship_package
 
-RUN = 24  # characters per forward pass; a longer word is scored in runs
-PIECE = 10  # longest piece used
+TOGETHER = 250_000  # characters, padding included, of words that share a forward pass
+PIECE = 16  # longest piece used; the public vocabularies have no longer ones
 UNKNOWN = 1e-7  # probability of a character that is no piece
 SCALE = 50.0  # per character, keeps products of small probabilities in range
 
-_LETTER = re.compile(r"[^\W\d_]")
+_PLAIN_LETTER = re.compile("[A-Za-z]")
+
+
+def has_letter(text: str) -> bool:
+    return bool(_PLAIN_LETTER.search(text)) or any(map(str.isalpha, text))
 
 
 def _piece_hashes(points: np.ndarray, length: int) -> np.ndarray:
@@ -65,24 +69,39 @@ class PieceModel:
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        runs = [("▁" + w)[i : i + RUN] for w in words for i in range(0, len(w) + 1, RUN)]
-        owner = np.repeat(np.arange(len(words)), [len(w) // RUN + 1 for w in words])
-        points, lengths = letters_matrix(runs, RUN)
+        marked = ["▁" + w for w in words]
+        out, at = np.zeros((len(words), len(self.languages))), np.argsort([len(w) for w in marked], kind="stable")
+        while len(at):  # words of similar length go together; the longest come first
+            longest = len(marked[at[-1]])
+            now, at = at[-max(1, TOGETHER // longest) :], at[: -max(1, TOGETHER // longest)]
+            out[now] = self._forward([marked[i] for i in now], longest)
+        return out
+
+    def _forward(self, words: list[str], longest: int) -> np.ndarray:
+        """Sums over all segmentations; the last rows suffice for the next, so memory doesn't grow with a word."""
+        points, lengths = letters_matrix(words, longest)
         points = points.astype(np.uint64)
-        longest = int(lengths.max())
-        ways = np.zeros((longest + 1, len(runs), len(self.languages)))
-        ways[0] = 1.0
-        found = [self._find(_piece_hashes(points[:, :longest], k)) if k <= longest else None for k in range(1, PIECE + 1)]
+        found = [self._find(_piece_hashes(points, k)) for k in range(1, min(PIECE, longest) + 1)]
+        held = [k for k, f in enumerate(found, 1) if (f >= 0).any()]
+        ways, scale = np.zeros((PIECE + 1, len(words), len(self.languages))), np.zeros((len(words), len(self.languages)))
+        ways[0], out = 1.0, np.zeros((len(words), len(self.languages)))
         for end in range(1, longest + 1):
-            ways[end] = ways[end - 1] * (UNKNOWN * SCALE)
-            for k in range(1, min(PIECE, end) + 1):
+            now = ways[(end - 1) % (PIECE + 1)] * (UNKNOWN * SCALE)
+            for k in held:
+                if k > end:
+                    break
                 piece = found[k - 1][:, end - k]
                 some = np.flatnonzero(piece >= 0)
-                ways[end, some] += ways[end - k, some] * self.probabilities[piece[some]] * SCALE**k
-        last = np.log(ways[lengths, np.arange(len(runs))]) - (lengths * np.log(SCALE))[:, None]
-        out = np.zeros((len(words), len(self.languages)))
-        np.add.at(out, owner, last)
-        return out
+                now[some] += ways[(end - k) % (PIECE + 1), some] * self.probabilities[piece[some]] * SCALE**k
+            ways[end % (PIECE + 1)] = now
+            done = lengths == end
+            if done.any():
+                out[done] = np.log(now[done]) + scale[done]
+            if end % PIECE == 0:  # keeps long products in range
+                most = ways.max(axis=0)
+                ways /= most
+                scale += np.log(most)
+        return out - (lengths * np.log(SCALE))[:, None]
 
 
 def fit(docs: DataFrame, vocabulary_path: str, sample_rows: int = 20_000, smoothing: float = 0.2) -> PieceModel:
@@ -147,7 +166,7 @@ def predict(docs: DataFrame, model: PieceModel, keep: list[str]) -> DataFrame:
         words = WordScores(m.score, len(m.languages))
 
         def compute(texts: list) -> tuple:
-            known = np.array([t is not None and bool(_LETTER.search(t)) for t in texts], bool)
+            known = np.array([t is not None and has_letter(t) for t in texts], bool)
             if not m.languages:
                 return ["und"] * len(texts), np.zeros(len(texts))
             logs = words.sums(texts)

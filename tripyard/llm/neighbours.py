@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import stored, total
-from tripyard.llm.vectors import usable
+from tripyard.llm.vectors import by_length, is_usable
 from tripyard.session import ship_package
 
 TABLES = 4
@@ -93,7 +93,8 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 def search(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.96, sample_rows: int = 20_000, trial_queries: int = 64) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k nearest other rows of every row for which `is_query` holds.
 
-    vectors has vec_id and embedding. Unusable vectors and NULL ids take no part. Rows
+    vectors has vec_id and embedding. Unusable vectors, NULL ids and vectors of another
+    length than most (of equally frequent lengths the smallest counts) take no part. Rows
     that repeat an id and vector count once. A query whose buckets hold fewer than k
     candidates is compared with all buckets of a table. `sample_rows` bounds the rows
     that give the slot width, `trial_queries` the queries that give the number of probes.
@@ -103,17 +104,20 @@ def search(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.96, samp
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            at, x = usable(frame["embedding"])
-            yield pd.DataFrame({"vec_id": frame["vec_id"].to_numpy()[at], "is_query": frame["is_query"].to_numpy()[at], "x": list(x)})
+            for at, x in by_length(frame["embedding"]):
+                yield pd.DataFrame({"vec_id": frame["vec_id"].to_numpy()[at], "is_query": frame["is_query"].to_numpy()[at], "x": list(x)})
 
-    rows = vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), "embedding")
+    rows = vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), "embedding").where(is_usable(F.col("embedding")))
+    length = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    rows = rows.where(F.size("embedding") == (length["length"] if length else 0))
     rows = stored(rows.distinct().mapInPandas(clean, "vec_id long, is_query boolean, x array<double>"), "search-vectors")
     n, n_queries = total(rows, F.count("*"), F.sum(F.col("is_query").cast("long")))
     result = "query_id long, rank int, vec_id long, score double"
     if not n_queries:
         return spark.createDataFrame([], result)
-    chance = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
-    sample = np.stack(rows.where(chance < int(1e6 * min(1.0, sample_rows / n)) + 1).select("x").toPandas()["x"].to_numpy())
+    chance = F.shiftrightunsigned(F.xxhash64("vec_id"), 11)
+    first = rows.where(chance <= rows.agg(F.min(chance)).first()[0])  # never empty, whatever the share
+    sample = np.stack(rows.where(chance < int(2**53 * min(1.0, sample_rows / n))).unionAll(first).select("x").toPandas()["x"].to_numpy())
     projections = int(np.clip(round(np.log(max(n, 2) / BUCKET_ROWS) / np.log(3)), 1, 7))
     rng = np.random.default_rng(11)
     directions = rng.standard_normal((TABLES, projections, sample.shape[1]))

@@ -17,20 +17,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import stored
+from tripyard.llm.tables import stored, total
 from tripyard.llm.words import WordScores, letters_matrix, mixed, with_text_columns
 from tripyard.session import ship_package
 
 GRAMS = (3, 4, 5, 6)
 BITS = 20
-WORD = 40  # a longer word counts as several
+PART = 500_000  # features of the sample that a step of the fit reads together
+WORD = 40  # n-grams of a word that are read in one row; longer words take several rows
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(word number, hashed n-gram) of every n-gram; words get an edge mark before and after."""
-    runs = [f"\x02{w[i : i + WORD]}\x03" for w in words for i in range(0, len(w), WORD)]
-    owner = np.repeat(np.arange(len(words)), [-(-len(w) // WORD) for w in words])
-    points, lengths = letters_matrix(runs, WORD + 2)
+    more = max(GRAMS) - 1  # a row also holds the letters that its last n-grams run into
+    marked = [f"\x02{w}\x03" for w in words]
+    runs = [w[i : i + WORD + more] for w in marked for i in range(0, len(w), WORD)]
+    owner = np.repeat(np.arange(len(words)), [-(-len(w) // WORD) for w in marked])
+    points, lengths = letters_matrix(runs, WORD + more)
     points = points[:, : int(lengths.max(initial=0))].astype(np.uint64)
     rows, grams = [], []
     for k in GRAMS:
@@ -40,7 +43,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         h = np.full((len(runs), n), k, np.uint64)
         for i in range(k):
             h = h * np.uint64(0x9E3779B97F4A7C15) + points[:, i : i + n]
-        run, _ = real = np.nonzero(np.arange(n) < (lengths - k + 1)[:, None])
+        run, _ = real = np.nonzero(np.arange(n) < np.minimum(lengths - k + 1, WORD)[:, None])
         rows.append(owner[run])
         grams.append((mixed(h[real]) >> np.uint64(64 - BITS)).astype(np.int64))
     return (np.concatenate(rows), np.concatenate(grams)) if rows else (np.zeros(0, int), np.zeros(0, int))
@@ -58,15 +61,28 @@ class GramModel:
         return np.bincount(row, self.weights[gram], len(words))[:, None]
 
 
-def _logistic(rows: np.ndarray, values: np.ndarray, features: np.ndarray, y: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge-penalised logistic regression on sparse rows, by Adam steps."""
+def _logistic(ends: np.ndarray, features: np.ndarray, counts: np.ndarray, ratios: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge-penalised logistic regression on sparse rows, by Adam steps.
+
+    Row i holds the features from ends[i - 1] to ends[i], each `counts` times its ratio.
+    A step goes through them in parts, so memory stays near that of the rows.
+    """
+    width, starts = len(ratios), np.concatenate([[0], ends[:-1]])
+    cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(PART, ends[-1], PART)), [len(ends)]]))
     w, m, v = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
     w[-1] = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
     w[:-1] = 0.1
     for step in range(1, 301):
-        z = np.bincount(rows, values * w[features], len(y)) + w[-1]
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
-        g = np.append(np.bincount(features, values * error[rows], width) / len(y) + penalty * w[:-1], error.mean())
+        g, off = np.zeros(width), 0.0
+        for a, b in zip(cuts, cuts[1:]):
+            part = slice(starts[a], ends[b - 1])
+            used, row = features[part], np.repeat(np.arange(b - a), ends[a:b] - starts[a:b])
+            values = counts[part] * ratios[used]
+            z = np.bincount(row, values * w[used], b - a) + w[-1]
+            error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[a:b]
+            g += np.bincount(used, values * error[row], width)
+            off += error.sum()
+        g = np.append(g / len(y) + penalty * w[:-1], off / len(y))
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return w[:-1], float(w[-1])
@@ -82,7 +98,7 @@ def fit(labelled: DataFrame, sample_rows: int = 12_000, features: int = 20_000,
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
     rows = stored(rows, "labelled-texts")
     share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1e6))
+    rows = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 11) < int(share * 2**53))
     texts_of = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not texts_of.get(1) or not texts_of.get(0):
         return GramModel(np.zeros(1 << BITS), -20.0 if texts_of.get(0) or not texts_of else 20.0)
@@ -98,28 +114,32 @@ def fit(labelled: DataFrame, sample_rows: int = 12_000, features: int = 20_000,
         some = np.flatnonzero(seen.sum(axis=0))
         yield pd.DataFrame({"gram": some, "clean": seen[0, some], "toxic": seen[1, some]})
 
-    n = rows.mapInPandas(presence, "gram long, clean long, toxic long").groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
-    toxic, clean = n["toxic"].to_numpy() + 1.0, n["clean"].to_numpy() + 1.0
-    ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    support = np.abs(ratio) / np.sqrt(1 / toxic + 1 / clean)
-    best = np.argsort(-support, kind="stable")[:features]
-    best = best[support[best] > 3]
-    place, scale = np.full(1 << BITS, -1), np.zeros(1 << BITS)
-    place[n["gram"].to_numpy()[best]] = np.arange(len(best))
-    scale[n["gram"].to_numpy()[best]] = ratio[best]
+    n = stored(rows.mapInPandas(presence, "gram long, clean long, toxic long").groupBy("gram").agg(*[(F.sum(c) + 1).alias(c) for c in ("clean", "toxic")]), "gram-counts")
+    all_clean, all_toxic = total(n, F.sum("clean"), F.sum("toxic"))
+    ratio = F.log(F.col("toxic") / F.lit(float(all_toxic))) - F.log(F.col("clean") / F.lit(float(all_clean)))
+    support = F.abs("ratio") / F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
+    best = n.withColumn("ratio", ratio).withColumn("support", support).where("support > 3").orderBy(F.desc("support"), "gram").limit(features)
+    best = best.select("gram", "ratio").toPandas()  # at most `features` rows
+    if not len(best):
+        return GramModel(np.zeros(1 << BITS), float(np.log(texts_of[1] / texts_of[0])))
+    place = np.full(1 << BITS, -1, np.int32)
+    place[best["gram"]] = np.arange(len(best))
     sent = labelled.sparkSession.sparkContext.broadcast(place)
 
     def chosen(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             known = [np.unique(f[f >= 0], return_counts=True) for f in (sent.value[g] for g in grams(frame))]
-            yield pd.DataFrame({"toxic": frame["toxic"], "features": [k[0] for k in known], "n": [k[1] for k in known]})
-
-    sample = rows.mapInPandas(chosen, "toxic int, features array<long>, n array<long>").toPandas()
-    at = np.repeat(np.arange(len(sample)), sample["features"].map(len))
-    used = np.concatenate([np.asarray(x, int) for x in sample["features"]])
-    ratios = ratio[best]
-    weights, intercept = _logistic(at, np.concatenate([np.asarray(x, int) for x in sample["n"]]) * ratios[used], used, (sample["toxic"] > 0).to_numpy(float), len(best), penalty)
-    scale[n["gram"].to_numpy()[best]] *= weights
+            yield pd.DataFrame({
+                "toxic": frame["toxic"], "size": [len(k[0]) for k in known],
+                "features": [k[0].astype("<u4").tobytes() for k in known], "n": [np.minimum(k[1], 65_535).astype("<u2").tobytes() for k in known],
+            })
+
+    sample = rows.mapInPandas(chosen, "toxic int, size int, features binary, n binary").toPandas()
+    used, counts = np.frombuffer(b"".join(sample.pop("features")), "<u4"), np.frombuffer(b"".join(sample.pop("n")), "<u2")
+    ratios = best["ratio"].to_numpy()
+    weights, intercept = _logistic(np.cumsum(sample["size"].to_numpy(np.int64)), used, counts, ratios, (sample["toxic"] > 0).to_numpy(float), penalty)
+    scale = np.zeros(1 << BITS)
+    scale[best["gram"]] = ratios * weights
     return GramModel(scale, intercept)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.tables import stored
-from tripyard.llm.vectors import usable
+from tripyard.llm.vectors import by_length, is_usable
 from tripyard.session import ship_package
 
 CELL_ROWS = 4096  # vectors per cell aimed at
@@ -70,8 +70,9 @@ def link_blocks(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93, sample_rows: int = 20_000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) per row of vectors (vec_id, embedding, label).
 
-    Two vectors link when their labels are equal and not NULL and their cosine is at
-    least `threshold`; unusable vectors link with nothing. Rows repeated in all three
+    Two vectors link when their labels are equal and not NULL, their lengths are equal and
+    their cosine is at least `threshold`; unusable vectors link with nothing. Centroids
+    have the most frequent length; vectors of another one share a cell with their like. Rows repeated in all three
     columns count once; each still gets its row. The representative kept of a
     component is its smallest vec_id. `sample_rows` bounds the vectors that centroids
     are fitted on; it affects speed only.
@@ -79,13 +80,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, sample_rows: in
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
-    able = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()).distinct()
+    able = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("embedding"))).distinct()
     n = able.count()
     share = min(1.0, sample_rows / max(n, 1))
-    chosen = able.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1e6)).select("embedding")
-    _, sample = usable(chosen.toPandas()["embedding"])
-    if not len(sample):
+    chosen = able.where(F.shiftrightunsigned(F.xxhash64("vec_id"), 11) < int(share * 2**53)).select("embedding")
+    lengths = by_length(chosen.toPandas()["embedding"])
+    if not n:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
+    sample = lengths[0][1]
     c = centroids(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(4096, -(-n // CELL_ROWS)))
     sent = spark.sparkContext.broadcast(c)
     reach = float(np.sqrt(1 - threshold**2)) + 1e-9
@@ -93,11 +95,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, sample_rows: in
     def cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = sent.value
         gap = np.linalg.norm(c[:, None] - c[None], axis=2) if len(c) <= 512 else None
-        for frame in frames:
-            at, x = usable(frame["embedding"])
-            if not len(at) or x.shape[1] != c.shape[1]:
-                continue
+        for frame, at, x in ((frame, *group) for frame in frames for group in by_length(frame["embedding"])):
             x /= np.linalg.norm(x, axis=1, keepdims=True)
+            if x.shape[1] != c.shape[1]:
+                yield pd.DataFrame({"vec_id": frame["vec_id"].to_numpy()[at], "label": frame["label"].to_numpy()[at], "cell": -x.shape[1], "own": True, "unit": list(x)})
+                continue
             cosine = x @ c.T
             home = cosine.argmax(axis=1)
             between = gap[home] if gap is not None else np.sqrt(np.maximum(0, 2 - 2 * (c[home] @ c.T)))

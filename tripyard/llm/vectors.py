@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def usable(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, double-precision matrix) of the vectors that can be compared.
+def is_usable(vector: Column) -> Column:
+    """True for vectors that can be compared: not NULL, empty or zero, without NULL or non-finite components."""
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda c: c != 0), F.lit(False))
 
-    Left out are vectors that are NULL, empty, zero, or hold a NULL or non-finite
-    component, and those whose length differs from the first usable one's.
-    """
-    found, at, width = [], [], None
-    for i, v in enumerate(column):
-        if v is None or len(v) == 0:
-            continue
-        x = np.array([np.nan if c is None else c for c in v] if np.asarray(v).dtype == object else v, np.float64)
-        if np.isfinite(x).all() and x.any() and width in (None, len(x)):
-            width = len(x)
-            at.append(i)
-            found.append(x)
-    return np.array(at, int), np.array(found) if found else np.zeros((0, 1))
+
+def by_length(column: pd.Series) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(positions, double-precision matrix) of the usable vectors of each length, most frequent length first."""
+    lengths = column.map(len).to_numpy()
+    values, counts = np.unique(lengths, return_counts=True)
+    groups = [np.flatnonzero(lengths == n) for n in values[np.argsort(-counts, kind="stable")]]
+    return [(at, np.stack(column.iloc[at].to_numpy()).astype(np.float64)) for at in groups]
