@@ -57,10 +57,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.GramModel:
-    """The classifier learnt from the labels of four of five folds."""
+    """The classifier learnt from the labels of four of five folds.
+
+    The labels are cut to the sample that the fit takes before they meet the texts, so
+    they can be sent to every task and no text is shuffled.
+    """
     labels = read_table(spark, folder, "labels").where((_fold(5) != 0) & F.col("toxic").isNotNull())
+    share = min(1.0, toxicity.SAMPLE_ROWS / max(1, labels.count()))
+    drawn = labels.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(share * 2**53)).select("doc_id", "toxic")
     texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit(texts.join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.fit(texts.join(F.broadcast(drawn), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

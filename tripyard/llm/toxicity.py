@@ -23,6 +23,7 @@ from tripyard.session import ship_package
 
 GRAMS = (3, 4, 5, 6)
 BITS = 20
+SAMPLE_ROWS = 12_000  # labelled texts that a model is fitted on
 PART = 500_000  # features of the sample that a step of the fit reads together
 WORD = 40  # n-grams of a word that are read in one row; longer words take several rows
 
@@ -88,7 +89,7 @@ def _logistic(ends: np.ndarray, features: np.ndarray, counts: np.ndarray, ratios
     return w[:-1], float(w[-1])
 
 
-def fit(labelled: DataFrame, sample_rows: int = 12_000, features: int = 20_000, penalty: float = 1e-5) -> GramModel:
+def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, features: int = 20_000, penalty: float = 1e-5) -> GramModel:
     """Learn from labelled (text, toxic 0 or 1); rows with a NULL in either are skipped.
 
     `sample_rows` bounds the rows used (about; chosen by a hash of the text), and
