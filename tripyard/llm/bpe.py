@@ -3,13 +3,14 @@
 A rolling hash over the characters cuts each text where its own content says so,
 hence a passage that many documents share yields the same chunks in all of them.
 A worker encodes a chunk once and reuses its ids. A cut usually falls inside a
-word, which would change the ids there; each join is repaired by moving it to the
-next place where the tokenizer starts afresh (a single space between two words),
-so the broken word is encoded whole and the ids agree exactly with those of the
-undivided text. Inside new chunks the ids of words are reused in the same way.
+word, so the ids next to it are wrong. Each join is repaired by encoding the last
+words before the cut together with the first ones after it. The repair holds when
+its ids agree with those of both chunks at its two ends; a text with a join that
+doesn't agree is encoded undivided. Inside new chunks the ids of words are reused
+in the same way.
 
 The tokenizer file must describe a BPE tokenizer that begins a new piece at every
-white space after a word, as byte-level and word-end vocabularies do.
+single space between two words, as byte-level and word-end vocabularies do.
 """
 
 from __future__ import annotations
@@ -25,14 +26,19 @@ from tokenizers import Tokenizer
 
 from tripyard.session import ship_package
 
-CHUNK_BITS = 9  # a cut every 512 characters on average
+CHUNK_BITS = 10  # a cut every 1,024 characters on average
 CHUNK_MEMORY = 12_000_000  # characters of chunks a worker remembers
-WORD_MEMORY = 500_000  # words a worker remembers
+WORD_MEMORY = 500_000  # words a worker remembers from now, and as many from before
+EDGE = 2  # words on each side of a cut that are encoded again
 
 _UNIT = re.compile(r" ?[^ \n]+|[ \n]")
-_OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_SPACE_RUNS = ("  ", "\n\n", " \n", "\n ")
-_PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_SPACES = (
+    *("  ", "\n\n", " \n", "\n "),
+    *"\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000",
+)
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = "!\"#$%&'()*+,-./:;=?@\\^_`{}~"  # closing punctuation; no special token consists of these alone
 
 
 def _byte_chars() -> dict[int, str]:
@@ -42,7 +48,7 @@ def _byte_chars() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def content_cuts(text: str, bits: int = CHUNK_BITS) -> np.ndarray:
+def content_cuts(text: str, bits: int) -> np.ndarray:
     """Positions where a rolling hash of the 16 characters before ends in `bits` zeros."""
     h = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") * np.uint32(2654435761)
     for step in (1, 2, 4, 8):
@@ -52,6 +58,39 @@ def content_cuts(text: str, bits: int = CHUNK_BITS) -> np.ndarray:
     return np.flatnonzero(h >> np.uint32(32 - bits) == 0)
 
 
+def units(text: str) -> list[str]:
+    """text in pieces that encode alike alone and in place: words with the space before them.
+
+    White space other than single spaces and line breaks stays inside a piece.
+    """
+    if any(space in text for space in _SPACES):
+        return _SINGLE_SPACE.split(text)
+    return _UNIT.findall(text)
+
+
+class WordIds(dict):
+    """The ids of words as bytes, computed when first asked for.
+
+    When WORD_MEMORY words are held they become the older half, from which words
+    still in use return; the rest is forgotten with the next change.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self.compute = compute
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.compute(word)
+        if len(word) <= 64:
+            if len(self) >= WORD_MEMORY:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class ChunkEncoder:
     """Encodes and decodes texts exactly as the tokenizer does; remembers chunks and words."""
 
@@ -59,81 +98,87 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunks: dict[str, bytes] = {}
+        self.chunks: dict[str, tuple | None] = {}
         self.chunk_chars = 0
-        self.words: dict[str, bytes] = {}
+        self.words = WordIds(self._word)
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.byte_chars = _byte_chars()
-        self.marks: dict[str, list[int]] = {}
-        self.plain = None
+        self.plain = False
         for lower, space in ((False, "Ġ"), (True, "")):
             self.lower, self.space = lower, space
-            probe = [" Word", "été,", " ÄÖ!?", " Hello...", "x", " aller"]
-            if all(self._plain_ids(_PLAIN.fullmatch(w)) == self._ids(w) for w in probe):
-                self.plain = _PLAIN
+            probe = [" Word", "été", " ÄÖ", " Hello", "x", " aller"]
+            ends = ["word,", " Hello...", " été!?", " x'", " a\"###", "b)_$"]
+            if all(self._letters(w) == self._ids(w) for w in probe) and all(
+                self._letters(w.rstrip(_MARKS)) + self._ids(w[len(w.rstrip(_MARKS)) :]) == self._ids(w) for w in ends
+            ):
+                self.plain = True
                 break
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _plain_ids(self, m: re.Match) -> list[int]:
-        """Ids of letters and closing punctuation, straight from the merge model."""
-        space, letters, marks = m.groups()
+    def _letters(self, word: str) -> bytes:
+        """Ids of letters after at most one space, straight from the merge model."""
+        letters = word.lstrip(" ")
+        space = self.space if len(letters) < len(word) else ""
         if self.lower:
             letters = letters.lower()
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(self.byte_chars)
-        ids = [t.id for t in self.tokenizer.model.tokenize((self.space if space else "") + letters)]
-        return ids + self._marks(marks) if marks else ids
-
-    def _marks(self, marks: str) -> list[int]:
-        if marks not in self.marks:
-            if len(self.marks) > 1000:
-                self.marks.clear()
-            self.marks[marks] = [t.id for t in self.tokenizer.model.tokenize(marks)]
-        return self.marks[marks]
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(space + letters)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        m = self.plain.fullmatch(word) if self.plain else None
-        ids = array("I", self._plain_ids(m) if m else self._ids(word)).tobytes()
-        if len(word) <= 64:
-            if len(self.words) >= WORD_MEMORY:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
-
-    def _chunk(self, chunk: str) -> bytes:
-        known = self.chunks.get(chunk)
-        if known is not None:
-            return known
-        if any(run in chunk for run in _SPACE_RUNS) or _OTHER_SPACE.search(chunk):
-            ids = array("I", self._ids(chunk)).tobytes()
-        else:
-            get, word = self.words.get, self._word
-            ids = b"".join([get(w) or word(w) for w in _UNIT.findall(chunk)])
+        if self.plain:
+            stem = word.rstrip(_MARKS)
+            letters = stem[1:] if stem[:1] == " " else stem
+            if letters and (letters.isalpha() if letters.isascii() else _LETTERS.fullmatch(letters)):
+                return self.words[stem] + self.words[word[len(stem) :]] if len(stem) < len(word) else self._letters(word)
+        return self._ids(word)
+
+    def _chunk(self, chunk: str) -> tuple[str, bytes, bytes, bytes, str] | None:
+        """A chunk's first words, the ids of the last of them, the ids of its middle, then the same of its last words.
+
+        None if the chunk has too few words to have a middle.
+        """
+        if chunk in self.chunks:
+            return self.chunks[chunk]
+        words = units(chunk)
+        known = None
+        if len(words) > 2 * EDGE + 1:
+            ids = list(map(self.words.__getitem__, words[1:-1]))
+            middle = b"".join(ids[EDGE - 1 : 1 - EDGE])
+            known = "".join(words[:EDGE]), ids[EDGE - 2], middle, ids[1 - EDGE], "".join(words[-EDGE:])
         if self.chunk_chars > CHUNK_MEMORY:
             self.chunks.clear()
             self.chunk_chars = 0
-        self.chunks[chunk] = ids
+        self.chunks[chunk] = known
         self.chunk_chars += len(chunk)
-        return ids
+        return known
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
+        if len(text) <= 1 << CHUNK_BITS:
+            return np.frombuffer(b"".join(map(self.words.__getitem__, units(text))), "<u4")
         out, start = [], 0
-        for cut in content_cuts(text).tolist() if len(text) > 1 << CHUNK_BITS else ():
-            if cut < start:
+        before, edge = "", b""  # text since the last middle, and the ids it must begin with
+        for cut in content_cuts(text, CHUNK_BITS).tolist():
+            if cut - start < 1 << (CHUNK_BITS - 3):
                 continue
-            at = text.find(" ", max(cut, start + 1))
-            while 0 < at < len(text) - 1 and (text[at - 1].isspace() or text[at + 1].isspace()):
-                at = text.find(" ", at + 1)
-            if not 0 < at < len(text) - 1:
-                break
-            out.append(self._chunk(text[start:at]))
-            start = at
-        if start < len(text):
-            out.append(self._chunk(text[start:]))
-        return np.frombuffer(b"".join(out), "<u4")
+            chunk, start = text[start:cut], cut
+            known = self._chunk(chunk)
+            if known is None:
+                before += chunk
+                continue
+            first, first_ids, middle, last_ids, last = known
+            join = self._ids(before + first)
+            if not (join.startswith(edge) and join.endswith(first_ids)):
+                return np.frombuffer(self._ids(text), "<u4")
+            out += (join, middle)
+            before, edge = last, last_ids
+        rest = b"".join(map(self.words.__getitem__, units(before + text[start:])))
+        if not rest.startswith(edge):
+            return np.frombuffer(self._ids(text), "<u4")
+        return np.frombuffer(b"".join([*out, rest]), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included."""
