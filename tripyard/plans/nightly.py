@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.functions.coercion import has_key, wall_clock
 from tripyard.operators import fact as fact_ops
-from tripyard.operators import kpis, staging
+from tripyard.operators import history, kpis, staging
 from tripyard.plans import jobs
 from tripyard.plans.jobs import Tables
 from tripyard.sinks import snapshots
@@ -67,6 +67,17 @@ def reload_period(
     return jobs.current_staging(spark, tables, initial_staging)
 
 
+def keep_history(spark: SparkSession, records: DataFrame, tables: Tables, initial_staging: DataFrame) -> DataFrame:
+    """Add the runs of `records` to the stored trip history and return it.
+
+    The first call begins it with `initial_staging`. The new history appears as a whole,
+    so a stopped call leaves the old one and is simply made again.
+    """
+    root = tables.path("trip_history")
+    stored = snapshots.read(spark, root)
+    return _replace(history.add_runs(history.first_versions(initial_staging) if stored is None else stored, records), root)
+
+
 KPI_TABLES = {"daily_kpis": None, "hourly_kpis": kpis.hourly_kpis, "payment_kpis": kpis.payment_kpis, "zone_kpis": kpis.zone_kpis}
 
 

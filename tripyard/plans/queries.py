@@ -16,7 +16,7 @@ from tripyard import schemas
 from tripyard.functions.coercion import typed_field
 from tripyard.functions.fingerprint import source_hash
 from tripyard.functions.literals import collect_scalar
-from tripyard.operators import kpis, merge, paging, quality, reports, staging
+from tripyard.operators import kpis, merge, occupancy, paging, quality, reports, staging
 from tripyard.operators import state as state_ops
 from tripyard.plans import jobs, nightly
 from tripyard.plans.inputs import ARCHIVE_DATASET, TRIP_DATASET, TripTables
@@ -428,6 +428,17 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_restatements(t.snapshot, t.records)
 
 
+def trip_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every trip with the load runs it was valid for, from a stored history."""
+    t = TripTables(spark, folder)
+    return nightly.keep_history(spark, t.records, jobs.Tables(fresh_dir(spark, "trip_history")), t.snapshot)
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak and average number of trips under way in every hour: the fleet that a shift needs."""
+    return occupancy.trips_under_way(TripTables(spark, folder).fact())
+
+
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record as one JSON line in a folder per run; lines per run."""
     t = TripTables(spark, folder)
