@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripyard.llm import bpe, jaccard_join, language, lines, mixing, passages, token_files, toxicity
+from tripyard.llm import bpe, jaccard_join, language, lines, mixing, passages, token_files, toxicity, words
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, source string, _gone string, component string"
@@ -149,6 +149,27 @@ def test_similar_sets_equal_brute_force(spark, docs, none):
     assert jaccard_join.similar_sets(none).count() == 0
 
 
+def test_sketches_bound_the_difference_of_two_sets():
+    rng = np.random.default_rng(3)
+    for n, m, both in [(300, 260, 250), (300, 300, 0), (40, 600, 10), (5, 5, 5), (3000, 3100, 1000)]:
+        pool = np.unique(rng.integers(0, 2**63, n + m - both, dtype=np.uint64))
+        x, y = pool[:n], pool[n - both :]
+        found = jaccard_join.least_difference(jaccard_join.sketch(x), jaccard_join.sketch(y))
+        assert found <= n + m - 2 * both
+        if both < 0.4 * n:  # far from similar, which the sketches alone must tell
+            assert found * 175 > (n + m) * 25
+
+
+def test_shingles_are_counted_in_all_documents(spark):
+    common = "this line stands in many of the texts"
+    texts = [f"{t} {common}" if i % 40 == 0 else t for i, t in enumerate(made_up(8, 4000, 12))]
+    levels = jaccard_join.shingle_levels(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), 5)
+    counters = words.shingles(words.word_hashes(common)) % np.uint64(jaccard_join.COUNTERS)
+    # 100 texts have the line; a few copies of them too.
+    assert (levels[counters] >= int(4 * np.log2(101))).all()
+    assert np.median(levels) < 4
+
+
 def test_repeated_lines_equal_brute_force(spark, docs, none):
     rng = random.Random(5)
     pool = [t.replace("\n", " ") for t in made_up(6, 80, 14)]
