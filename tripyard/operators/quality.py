@@ -71,27 +71,32 @@ def column_profile(records: DataFrame) -> DataFrame:
 
 
 def trip_versions(records: DataFrame) -> DataFrame:
-    """Per trip id held by at least two distinct records: versions, runs, changed columns, moves."""
+    """Per trip id held by at least two distinct records: versions, runs, changed columns, moves.
+
+    Records are typed first and then meet once, by trip id; copies, versions and
+    trips are told apart where they lie.
+    """
     order = ["run_id", "page_offset", "row_in_page", "page_id"]
-    recs = distinct_records(records).where(has_key(F.col("trip_id")))
     values = [f for f in schemas.SOURCE_FIELDS if f != "trip_id"]
-    typed = recs.select("trip_id", *order, *[typed_field(f).alias(f) for f in values])
-    content = F.struct(*values)
-    ranked = F.struct(*[F.col(c) for c in order], content.alias("c"))
-    g = typed.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(content).alias("versions"),
-        F.min("run_id").alias("first_run"),
-        F.max("run_id").alias("last_run"),
-        F.min(ranked).alias("_first"),
-        F.max(ranked).alias("_last"),
-        F.count_distinct(F.to_date("trip_start_timestamp")).alias("_dates"),
+    typed = records.where(has_key(F.col("trip_id"))).select("trip_id", *order, *[typed_field(f).alias(f) for f in values])
+    recs = distinct_records(typed.repartition("trip_id"), ["trip_id", *schemas.RECORD_KEY])
+    place = F.struct(*order)
+    versions = recs.groupBy("trip_id", *values).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+    content, date = F.struct(*values), F.to_date("trip_start_timestamp")
+    g = versions.groupBy("trip_id").agg(
+        F.sum("n").alias("records"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("low.run_id").alias("first_run"),
+        F.max("high.run_id").alias("last_run"),
+        F.min(F.struct("low", content.alias("c"))).alias("_first"),
+        F.max(F.struct("high", content.alias("c"))).alias("_last"),
+        F.coalesce(F.min(date) < F.max(date), F.lit(False)).alias("moved"),
     ).where(F.col("records") >= 2)
     changed = F.array_compact(F.array(*[
         F.when(~F.col(f"_first.c.{f}").eqNullSafe(F.col(f"_last.c.{f}")), F.lit(f)) for f in sorted(values)
     ]))
     return g.select("trip_id", "records", "versions", "first_run", "last_run",
-                    changed.alias("changed_columns"), (F.col("_dates") > 1).alias("moved"))
+                    changed.alias("changed_columns"), "moved")
 
 
 def normal_label(c: Column) -> Column:
