@@ -25,7 +25,7 @@ def record_line(extra_col: str = "extra_fields") -> Column:
 
 
 def land(lines: DataFrame, root: str, within: Sequence[str] = ()) -> str:
-    """Write column `value` as text, one line per row, under a `run_id=<run>` folder per run.
+    """Write column `value` as compressed text, one line per row, under a `run_id=<run>` folder per run.
 
     `within` names further columns that divide a run's folder. Every call writes a new
     folder, so nothing landed before is touched; for each run readers take the last
@@ -36,7 +36,7 @@ def land(lines: DataFrame, root: str, within: Sequence[str] = ()) -> str:
     # Rebalanced on run_id so each run's folder gets a few evenly sized files.
     out = lines.select("run_id", *within, "value").hint("rebalance", "run_id")
     folder = snapshots.new_folder(root, snapshots.next_version(spark, root))
-    out.write.partitionBy("run_id", *within).text(folder, lineSep="\n")
+    out.write.partitionBy("run_id", *within).text(folder, compression="gzip", lineSep="\n")
     return folder
 
 
