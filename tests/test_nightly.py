@@ -7,6 +7,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.builders import empty_staging, records
 from tests.compare import rows_of
@@ -16,6 +17,7 @@ from tripyard.operators import kpis, merge, reports
 from tripyard.operators import state as state_ops
 from tripyard.plans import jobs, nightly
 from tripyard.sinks import snapshots
+from tripyard.sinks.keyed_table import KeyedTable
 
 NOW = dt.datetime(2024, 2, 1, 6)
 LATER = dt.datetime(2024, 2, 2, 6)
@@ -139,6 +141,25 @@ def test_refreshed_tables_equal_a_full_build(spark, tmp_path, data_root):
         assert rows_of(got[name].drop("refreshed_at").collect()) == rows_of(df.drop("refreshed_at").collect()), name
 
 
+def test_versions_of_changed_trips_when_tables_are_joined_by_shuffles(spark, tmp_path):
+    """Tables too large to be sent to every task: the trips a load changed, as they are now and were before."""
+    kept = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in kept}
+    table = KeyedTable(str(tmp_path / "trips"), "trip_id", T.StructType.fromDDL("trip_id string, total int"))
+    for total, n in ((1, 40), (2, 20), (3, 5)):
+        table.add_delta(spark.range(n).select(F.col("id").cast("string").alias("trip_id"), F.lit(total).alias("total")))
+    try:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+        new = table.read(spark, keys=table.changed_keys(spark, 2_000_000, 3_000_000), since=2_000_000)
+        old = table.read(spark, upto=2_000_000, keys=new.select("trip_id"))
+        totals = sorted(r["total"] for r in new.select("total").unionByName(old.select("total")).distinct().collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert totals == [2, 3]
+
+
 def test_run_history_by_hand(spark):
     """Run 2 stops before its commit, run 3 fetches only an older start, run 4 nothing."""
     day = lambda d, h=0, m=0: dt.datetime(2024, 1, d, h, m)

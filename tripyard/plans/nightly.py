@@ -99,8 +99,9 @@ def refresh_kpis(spark: SparkSession, tables: Tables, refreshed_at: Column, init
     else:
         since = seen.first()["version"]
         new = table.read(spark, initial_staging, upto=now, keys=table.changed_keys(spark, since, now), since=since)
+        new = _replace(new.select("trip_id", start.alias("dt")), tables.path("touched_trips"))
         old = table.read(spark, initial_staging, upto=since, keys=new.select("trip_id"))
-        both = new.select(start.alias("dt")).unionByName(old.select(start.alias("dt")))
+        both = new.select("dt").unionByName(old.select(start.alias("dt")))
         days = _replace(both.where("dt is not null").distinct(), tables.path("touched_days"))
         # At most one value per calendar day.
         touched = [r["dt"] for r in days.collect()]

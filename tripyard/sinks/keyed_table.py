@@ -64,7 +64,7 @@ class KeyedTable:
 
         `upto` reads the table as of that version (deltas up to it); `keys`, a
         frame with the key column, restricts the read to those keys before the
-        versions are compared, so a lookup never shuffles the whole table. `since` keeps
+        versions are compared. `since` keeps
         rows that came after that version, `where` rows that meet a condition; of the base
         then only such rows are compared, and those whose key a delta holds.
         """
@@ -73,23 +73,25 @@ class KeyedTable:
         deltas = self._deltas(spark, version, upto)
 
         def restrict(df: DataFrame) -> DataFrame:
-            return df if keys is None else df.join(keys, self.key, "left_semi")
+            # An inner join takes all parts at once, as the comparison of versions needs them. A semi join
+            # would be planned part by part, and Spark can't always put such parts together again.
+            return df if keys is None else df.join(keys.select(self.key).distinct(), self.key)
 
         def wanted(df: DataFrame) -> DataFrame:
             df = df if where is None else df.where(where)
             return (df if since is None else df.where(F.col("_v") > since)).select(*fields)
 
         if not deltas:
-            return wanted(self._placed(restrict(base), version))
+            return wanted(restrict(self._placed(base, version)))
         if where is not None:
             held = spark.read.parquet(*[f for _, f in deltas]).select(self.key).distinct()
             others = base.where(~F.coalesce(where, F.lit(False))).join(held, self.key, "left_semi")
             base = base.where(where).unionByName(others)
-        tagged = self._placed(restrict(base), version)
+        tagged = self._placed(base, version)
         for v, folder in deltas:
-            tagged = tagged.unionByName(self._placed(restrict(spark.read.parquet(folder)), v))
+            tagged = tagged.unionByName(self._placed(spark.read.parquet(folder), v))
         order = [*self.place, "_v", *[c for c in ("ingested_at",) if c in self.schema.names]]
-        return wanted(latest_per_key(tagged, order, key=self.key, fields=["_v", *self.place, *self.schema.names]))
+        return wanted(latest_per_key(restrict(tagged), order, key=self.key, fields=["_v", *self.place, *self.schema.names]))
 
     def _placed(self, rows: DataFrame, version: int) -> DataFrame:
         place = [F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c) for c in self.place]
