@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripyard.llm import bpe, jaccard_join, language, lines, mixing, passages, token_files, toxicity, words
+from tripyard.session import shared_dir
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, source string, _gone string, component string"
@@ -149,6 +151,16 @@ def test_similar_sets_equal_brute_force(spark, docs, none):
     assert jaccard_join.similar_sets(none).count() == 0
 
 
+def test_large_intermediate_tables_are_removed_once_they_are_read(spark):
+    docs = spark.createDataFrame(list(enumerate(made_up(8))), "doc_id long, text string")
+    kept = lambda purpose: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tripyard/{purpose}/*"))
+    for operator, purposes in ((lines.remove_repeated_lines, ["line-sets", "distinct-line-sets", "line-words"]), (jaccard_join.similar_sets, ["shingle-index"])):
+        before = {p: kept(p) for p in purposes}
+        rows = operator(docs)
+        assert {p: kept(p) for p in purposes} == before
+        assert rows.count() == docs.count()
+
+
 def test_sketches_bound_the_difference_of_two_sets():
     rng = np.random.default_rng(3)
     for n, m, both in [(300, 260, 250), (300, 300, 0), (40, 600, 10), (5, 5, 5), (3000, 3100, 1000)]:
