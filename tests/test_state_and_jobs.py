@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,3 +195,9 @@ def test_staging_can_carry_fingerprints(spark):
     staged, _ = staging.stage_records(records(spark, LANDED), F.lit(dt.datetime(2024, 1, 6)), fill_hash=True)
     hashes = [r.source_hash for r in staged.collect()]
     assert all(h is not None and len(h) == 32 for h in hashes)
+
+
+def test_snapshots_are_compressed_densely(spark, tmp_path):
+    folder = snapshots.write(spark.range(3), str(tmp_path), 1)
+    assert {"".join(f.suffixes) for f in Path(folder).glob("*.parquet")} == {".zstd.parquet"}
+    assert spark.read.parquet(folder).count() == 3

@@ -74,7 +74,7 @@ def write(df: DataFrame, root: str, version: int, partition_by: list[str] | None
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(folder)
+    w.parquet(folder, compression="zstd")  # ids and hashes are hex digits, which the default codec leaves as they are
     return folder
 
 
