@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,30 @@ def test_vectors_of_several_lengths(spark):
     assert got == {0: (2, 0), 6: (2, 0), 7: (2, 0), **{i: (4, 1) for i in range(1, 6)}}
     found = neighbours.search(rows, F.lit(True)).collect()
     assert {r["query_id"] for r in found} == set(range(1, 6)) and len(found) == 20
+
+
+def test_many_labels_need_no_more_cells(spark, monkeypatch):
+    """Vectors without clusters visit most cells, so the cells follow the largest label and not the whole table."""
+    placed, store = [], vector_dedup.stored
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 40)
+    monkeypatch.setattr(vector_dedup, "stored", lambda df, purpose: placed.append((purpose, df.count())) or store(df, purpose))
+    x = np.random.default_rng(8).standard_normal((400, 16))
+    made = [(i, [float(c) for c in v], i % 10, None) for i, v in enumerate(x)]
+    assert vector_dedup.near_duplicates(spark.createDataFrame(made, SCHEMA)).count() == 400
+    assert dict(placed)["vector-cells"] == 400
+
+
+def test_groups_that_only_a_later_tile_joins(monkeypatch):
+    """Links of one block are found in tiles; the rows returned still hold each chain together, and links are counted once."""
+    monkeypatch.setattr(vector_dedup, "TILE", 3)
+    angles = np.random.default_rng(2).permutation(40) * 0.3
+    angles = np.where(angles > 5.5, angles % 5.5 + 0.15, angles)
+    x = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    link = (x @ x.T >= 0.93) & ~np.eye(40, dtype=bool)
+    for block in (np.zeros(40, int), np.arange(40) % 2):
+        frame = pd.DataFrame({"vec_id": np.arange(40), "embedding": list(x), "block": block, "low": 0, "high": block.max()})
+        found = vector_dedup.link_blocks(frame, 0.93)
+        want = link & ((block[:, None] != block) | (block.max() == 0))
+        assert found.groupby("vec_id")["links"].sum().reindex(range(40), fill_value=0).tolist() == want.sum(axis=1).tolist()
+        joined = set(zip(found["vec_id"], found["linked"]))
+        assert groups_of(40, lambda a, b: (a, b) in joined or (b, a) in joined) == groups_of(40, lambda a, b: want[a, b])
