@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -318,3 +319,14 @@ def test_grams_of_long_words_equal_those_of_the_whole_word():
         assert (row == i).sum() == sum(max(0, len(marked) - k + 1) for k in toxicity.GRAMS)
     repeated, _ = np.unique(gram[row == 0], return_counts=True)
     assert len(repeated) == len({(k, f"\x02{words[0]}\x03"[a : a + k]) for k in toxicity.GRAMS for a in range(len(words[0]) + 3 - k)})
+
+
+def test_scoring_frees_what_encoders_remember(spark, monkeypatch):
+    """Jobs that follow each other share workers; the memory of one doesn't add to that of the next."""
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda frame, run, schema: run)
+    run = words.with_text_columns(docs, ["doc_id"], "held int", lambda: lambda texts: ([len(words._REMEMBERED)] * len(texts),))
+    kept = words.remembered("encoder", object)
+    assert words.remembered("encoder", object) is kept
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text_to_read": ["some words"]})
+    assert next(run(iter([batch])))["held"].to_pylist() == [0]
