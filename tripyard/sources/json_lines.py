@@ -33,8 +33,10 @@ def numbers_as_text(line: Column) -> Column:
 
     The pattern steps over whole strings, so digits inside them stay as they are.
     """
+    # Numbers of an object follow a key or lie in an array; most lines have none and skip the slow pattern.
+    some = line.rlike(r'"\s*:\s*-?[0-9]') | line.contains("[")
     outside = r'[^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+'
-    return F.regexp_replace(line, rf"\G({outside})(-?[0-9][0-9.eE+-]*+)", r'$1"$2"')
+    return F.when(some, F.regexp_replace(line, rf"\G({outside})(-?[0-9][0-9.eE+-]*+)", r'$1"$2"')).otherwise(line)
 
 
 def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str = "line") -> DataFrame:
@@ -47,7 +49,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, line_col: str =
             "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
         })
 
-    nested = line.rlike(r"[\[{][^\[{]*[\[{]")
+    nested = line.contains("[") | (F.locate("{", line, 2) > 0)
     parsed = lines.select(
         *keep,
         read(numbers_as_text(line)).alias("_j"),
