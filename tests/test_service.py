@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -138,3 +139,14 @@ def test_archiving_a_run_again_replaces_it(spark, tmp_path):
     got = {tuple(r) for r in service.archived_records(spark, root).collect()}
     assert got == {("2024-01-03", texts[0], 4), ("2024-01-03", texts[1], 2)}
     assert landing.landed_runs(spark, root) == {1, 2}
+
+
+def test_even_slices_are_archived_without_a_shuffle(spark, tmp_path, monkeypatch):
+    """Lines stay in their partitions, and long ones are divided into files that several tasks can read."""
+    monkeypatch.setattr(landing, "FILE_LINES", 10)
+    lines = spark.range(0, 60, 1, 2).selectExpr("7 AS run_id", "cast(id AS string) AS value")
+    root = str(tmp_path / "archive")
+    folder = landing.land(lines, root, balanced=True)
+    files = [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-") and f.endswith(".gz")]
+    assert len(files) == 6 and len({f[:10] for f in files}) == 2
+    assert sorted(int(r["value"]) for r in landing.landed_lines(spark, root).collect()) == list(range(60))

@@ -42,7 +42,8 @@ def archive_service(service: Service, root: str, run: int, bound: dt.datetime, n
     """
     rows = service.records(bound, newest or bound)
     since = F.lit(bound.date().isoformat())
-    landing.land(rows.select(F.lit(run).alias("run_id"), since.alias("since_date"), F.col("record").alias("value")), root, within=["since_date"])
+    lines = rows.select(F.lit(run).alias("run_id"), since.alias("since_date"), F.col("record").alias("value"))
+    landing.land(lines, root, within=["since_date"], balanced=True)  # the service is read in even slices
 
 
 def archived_records(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.sinks import snapshots
 
+FILE_LINES = 250_000  # compressed files are read whole by one task, so large ones are divided
+
 
 def record_line(extra_col: str = "extra_fields") -> Column:
     """One JSON object: the record's non-NULL source fields as text plus its extra-fields entries.
@@ -24,19 +26,21 @@ def record_line(extra_col: str = "extra_fields") -> Column:
     return F.when(has_extra & (base == "{}"), extra).when(has_extra, joined).otherwise(base)
 
 
-def land(lines: DataFrame, root: str, within: Sequence[str] = ()) -> str:
+def land(lines: DataFrame, root: str, within: Sequence[str] = (), balanced: bool = False) -> str:
     """Write column `value` as compressed text, one line per row, under a `run_id=<run>` folder per run.
 
     `within` names further columns that divide a run's folder. Every call writes a new
     folder, so nothing landed before is touched; for each run readers take the last
     complete call that landed it. A run that is landed again is thereby replaced, and
-    other runs stay. Returns the folder.
+    other runs stay. Lines that already lie in few, even partitions (`balanced`) are
+    written from there, without a shuffle. Returns the folder.
     """
     spark = lines.sparkSession
-    # Rebalanced on run_id so each run's folder gets a few evenly sized files.
-    out = lines.select("run_id", *within, "value").hint("rebalance", "run_id")
+    out = lines.select("run_id", *within, "value")
+    if not balanced:
+        out = out.hint("rebalance", "run_id")  # so each run's folder gets a few evenly sized files
     folder = snapshots.new_folder(root, snapshots.next_version(spark, root))
-    out.write.partitionBy("run_id", *within).text(folder, compression="gzip", lineSep="\n")
+    out.write.partitionBy("run_id", *within).option("maxRecordsPerFile", FILE_LINES).text(folder, compression="gzip", lineSep="\n")
     return folder
 
 
