@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripyard.llm import bpe, jaccard_join, language, lines, mixing, passages, token_files, toxicity, words
+from tripyard.llm.tables import stored
 from tripyard.session import shared_dir
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -212,6 +213,39 @@ def test_repeated_lines_equal_brute_force(spark, docs, none):
     assert lines.remove_repeated_lines(none).count() == 0
 
 
+def test_lines_with_other_white_space_and_near_copies_of_all_sizes(spark):
+    """A made-up line loses up to a quarter of its words; blanks may be tabs and other white space."""
+    texts = ["\t".join(f"w{i}" for i in range(n)) + " \v\f\r" for n in (3, 4, 12, 40, 100)]
+    for n in (4, 12, 40, 100):
+        texts += [" ".join(f"w{i}" for i in range(n * 3 // 4)).upper(), " ".join(f"w{i}" for i in range(n * 3 // 4 - 1)) + f" other{n}"]
+    want, earlier = [], []
+    for text in texts:
+        s = set(text.lower().split())
+        want.append("" if any(100 * len(s & e) >= 75 * len(s | e) for e in earlier) else text)
+        earlier.append(s)
+    got = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == want
+
+
+def test_a_set_of_words_is_first_compared_with_one_earlier_set(spark):
+    """Each made-up set shares three min-hashes with three different earlier sets."""
+    rows = [(0, k, 4, 15, 0, [k]) for k in (1, 2, 3)] + [(n, n, 4, 15, 0, [1, 2, 3]) for n in range(4, 40)]
+    sets = spark.createDataFrame(rows, "first long, key long, size int, bits_a long, bits_b long, smallest array<long>")
+    pairs = lines._leader_pairs(sets, 75).collect()
+    assert sorted(p["y"] for p in pairs) == list(range(4, 40))
+
+
+def test_descriptions_of_stored_tables_stay_short(spark):
+    long = spark.range(1).select(*[(F.col("id") + i).alias(f"{'name' * 500}{i}") for i in range(20)])
+    before = spark.conf.get("spark.sql.maxPlanStringLength")
+    assert stored(long, "described").count() == 1
+    assert spark.conf.get("spark.sql.maxPlanStringLength") == before
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    jobs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    kept = [jobs.apply(i).physicalPlanDescription() for i in range(jobs.size())]
+    assert all(len(text) <= 20_000 for text in kept if "/described/" in text) and any("/described/" in text for text in kept)
+
+
 def test_repeated_passages_are_found_and_clean_texts_are_not(spark, docs, none):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
